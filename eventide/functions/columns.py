@@ -75,5 +75,5 @@ def day_first_date(text: Column) -> Column:
     year = F.regexp_extract(text, DAY_FIRST_PATTERN, 3)
     return F.when(
         text.rlike(DAY_FIRST_PATTERN),
-        F.try_to_date(F.concat_ws("-", year, month, day), F.lit("yyyy-M-d")),
+        F.try_to_date(F.concat_ws("-", year, month, day), "yyyy-M-d"),
     )
