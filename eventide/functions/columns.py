@@ -20,8 +20,6 @@ HEADS_PREFIX = "refs/heads/"
 # month, four-digit year, '-' separators; anything after it is ignored.
 DAY_FIRST_PATTERN = r"^(\d{1,2})-(\d{1,2})-(\d{4})"
 
-ONE_HOUR = F.expr("INTERVAL 1 HOUR")
-
 
 def iso_text(moment: datetime) -> str:
     """Interval bound as the loads compare it: ``YYYY-MM-DDTHH:MM:SSZ``."""
@@ -51,7 +49,8 @@ def hour_bucket_of_text(text: Column) -> Column:
     """
     own_hour = hour_of_text(text)
     hour_start_text = F.concat(F.substring(text, 1, 13), F.lit(":00:00Z"))
-    return F.when(text >= hour_start_text, own_hour).otherwise(own_hour - ONE_HOUR)
+    return F.when(text >= hour_start_text, own_hour).otherwise(
+        own_hour - F.expr("INTERVAL 1 HOUR"))
 
 
 def clean_ref(ref: Column) -> Column:

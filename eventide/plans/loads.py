@@ -45,10 +45,11 @@ from eventide.schemas import (
     PULL_REQUEST_FACT_SCHEMA,
     PUSH_FACT_COLUMNS,
     PUSH_FACT_SCHEMA,
+    TABLE_SCHEMAS,
 )
 from eventide.session import run_folder
 from eventide.sources import read_event_docs, read_table
-from eventide.sources.tables import ensure_table, read_published, upsert_by_key
+from eventide.sources.tables import ensure_table, read_parquet, read_published, upsert_by_key
 
 ONE_HOUR = dt.timedelta(hours=1)
 # Span of the scheduled hourly runs: first and last interval start.
@@ -126,8 +127,8 @@ def load_hour(spark: SparkSession, docs: DataFrame, table: str, path: str,
     if batch.where(is_broken()).limit(1).count():
         return "failed", 0
     facts = latest_per_key(_fact_rows(batch, table), FACT_KEY, ["seq"], spec.columns[3:])
-    written = upsert_by_key(spark, with_event_date(facts), path, FACT_KEY, spec.columns,
-                            "event_date")
+    written, _ = upsert_by_key(spark, with_event_date(facts), path, FACT_KEY, spec.columns,
+                               "event_date")
     return "loaded", written
 
 
@@ -219,7 +220,7 @@ def _hourly_load_job(spark: SparkSession, tables_dir: str, table: str,
     folder = run_folder(spark, f"{table}_hourly_load")
     path = _start_tables(spark, tables_dir, folder, [table])[table]
     load_hour(spark, read_event_docs(spark, tables_dir), table, path, start)
-    return read_published(spark, path, FACT_TABLES[table].columns)
+    return read_published(spark, path, FACT_TABLES[table].columns, TABLE_SCHEMAS[table])
 
 
 def push_events_hourly_load(spark: SparkSession, tables_dir: str,
@@ -244,7 +245,8 @@ def event_load_hourly(spark: SparkSession, tables_dir: str,
     for table, path in paths.items():
         status, written = load_hour(spark, docs, table, path, start)
         outcomes.append(
-            spark.read.parquet(path).agg(F.count(F.lit(1)).alias("total_rows")).select(
+            read_parquet(spark, path, TABLE_SCHEMAS[table]).agg(
+                F.count(F.lit(1)).alias("total_rows")).select(
                 F.lit(table).alias("fact_table"), F.lit(status).alias("status"),
                 F.lit(written).cast("long").alias("batch_rows"), "total_rows"))
     return union_padded(*outcomes)
@@ -256,7 +258,7 @@ def _backfill_job(spark: SparkSession, tables_dir: str, table: str,
     path = _start_tables(spark, tables_dir, folder, [table])[table]
     load_hours(spark, read_event_docs(spark, tables_dir), table, path, folder,
                hours_between(first, last))
-    return read_published(spark, path, FACT_TABLES[table].columns)
+    return read_published(spark, path, FACT_TABLES[table].columns, TABLE_SCHEMAS[table])
 
 
 def push_events_backfill(spark: SparkSession, tables_dir: str,
@@ -307,7 +309,7 @@ def catchup_after_stop(spark: SparkSession, tables_dir: str,
 def fact_row_counts(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     """Rows per (table_name, event_date) of fact tables."""
     return union_padded(*[
-        spark.read.parquet(path).groupBy("event_date").count()
+        read_parquet(spark, path, TABLE_SCHEMAS[name]).groupBy("event_date").count()
         .select(F.lit(name).alias("table_name"), "event_date",
                 F.col("count").alias("row_count"))
         for name, path in paths.items()
@@ -371,8 +373,8 @@ def event_backfill_full(spark: SparkSession, tables_dir: str,
     docs = read_event_docs(spark, tables_dir)
     for table, path in paths.items():
         load_hours(spark, docs, table, path, folder, hours_between(first, last))
-    pushes = spark.read.parquet(paths["push_events"])
-    prs = spark.read.parquet(paths["pull_request_events"])
+    pushes = read_parquet(spark, paths["push_events"], TABLE_SCHEMAS["push_events"])
+    prs = read_parquet(spark, paths["pull_request_events"], TABLE_SCHEMAS["pull_request_events"])
     days = days_between(first.date(), last.date())
     mart_paths = {}
     for mart in MART_BUILDERS:
@@ -398,3 +400,85 @@ def failed_load_intervals(spark: SparkSession, tables_dir: str,
              F.count(F.lit(1)).alias("batch_docs"))
         .where(F.col("broken_docs") > 0)
     )
+
+
+# What the loads leave behind, stated in DuckDB SQL.
+_PUSH_MAPPING_SQL = """CAST(substr(created_at, 1, 19) AS TIMESTAMP) AS created_at,
+         actor.login AS actor, repo.name AS repo,
+         replace(coalesce(payload.ref, ''), 'refs/heads/', '') AS ref,
+         CAST(coalesce(len(payload.commits), 0) AS INTEGER) AS commit_count"""
+_PR_MAPPING_SQL = """CAST(substr(created_at, 1, 19) AS TIMESTAMP) AS created_at,
+         actor.login AS actor, repo.name AS repo,
+         payload.number AS pr_number, payload.action AS action"""
+_HOUR_SQL = """CASE WHEN created_at >= substr(created_at, 1, 13) || ':00:00Z'
+              THEN TRY_CAST(substr(created_at, 1, 13) || ':00:00' AS TIMESTAMP)
+              ELSE TRY_CAST(substr(created_at, 1, 13) || ':00:00' AS TIMESTAMP)
+                   - INTERVAL 1 HOUR END"""
+_BROKEN_SQL = "(actor IS NULL OR actor.login IS NULL OR repo IS NULL OR repo.name IS NULL)"
+
+
+def _upsert_sql(stored: str, loaded_sql: str, columns: list[str]) -> str:
+    cols = ", ".join(columns)
+    return f"""
+WITH loaded AS ({loaded_sql})
+SELECT {cols} FROM {stored} s
+WHERE NOT EXISTS (SELECT 1 FROM loaded l WHERE l.created_at = s.created_at
+                  AND l.actor = s.actor AND l.repo = s.repo)
+UNION ALL
+SELECT {cols} FROM loaded
+"""
+
+
+def _hourly_sql(event_type: str, mapping: str, values: list[str], stored: str,
+                columns: list[str], start: str, end: str) -> str:
+    order = ", ".join(f"{v} DESC NULLS LAST" for v in values)
+    loaded = f"""
+  SELECT * FROM (
+    SELECT {mapping}, seq FROM event_docs
+    WHERE type = '{event_type}' AND created_at >= '{start}' AND created_at < '{end}'
+      AND (SELECT count(*) FROM event_docs
+           WHERE type = '{event_type}' AND created_at >= '{start}' AND created_at < '{end}'
+             AND {_BROKEN_SQL}) = 0)
+  QUALIFY row_number() OVER (PARTITION BY created_at, actor, repo ORDER BY seq DESC, {order}) = 1
+"""
+    return _upsert_sql(stored, loaded, columns)
+
+
+def _span_sql(event_type: str, mapping: str, values: list[str], stored: str,
+              columns: list[str], start: str, end: str) -> str:
+    order = ", ".join(f"{v} DESC NULLS LAST" for v in values)
+    loaded = f"""
+  WITH d AS (
+    SELECT *, {_HOUR_SQL} AS h FROM event_docs
+    WHERE type = '{event_type}' AND created_at >= '{start}' AND created_at < '{end}'
+  ), failed AS (SELECT DISTINCT h FROM d WHERE {_BROKEN_SQL})
+  SELECT * FROM (
+    SELECT {mapping}, h, seq FROM d
+    WHERE NOT EXISTS (SELECT 1 FROM failed f WHERE f.h = d.h))
+  QUALIFY row_number() OVER (PARTITION BY created_at, actor, repo
+                             ORDER BY h DESC, seq DESC, {order}) = 1
+"""
+    return _upsert_sql(stored, loaded, columns)
+
+
+PUSH_EVENTS_HOURLY_LOAD_SQL = _hourly_sql(
+    "PushEvent", _PUSH_MAPPING_SQL, ["ref", "commit_count"], "dwh_push_events",
+    PUSH_FACT_COLUMNS, "2015-01-06T14:00:00Z", "2015-01-06T15:00:00Z")
+PULL_REQUEST_EVENTS_HOURLY_LOAD_SQL = _hourly_sql(
+    "PullRequestEvent", _PR_MAPPING_SQL, ["pr_number", "action"], "dwh_pull_request_events",
+    PULL_REQUEST_FACT_COLUMNS, "2015-01-06T14:00:00Z", "2015-01-06T15:00:00Z")
+PUSH_EVENTS_BACKFILL_SQL = _span_sql(
+    "PushEvent", _PUSH_MAPPING_SQL, ["ref", "commit_count"], "dwh_push_events",
+    PUSH_FACT_COLUMNS, "2015-01-01T00:00:00Z", "2015-01-29T00:00:00Z")
+PULL_REQUEST_EVENTS_BACKFILL_SQL = _span_sql(
+    "PullRequestEvent", _PR_MAPPING_SQL, ["pr_number", "action"], "dwh_pull_request_events",
+    PULL_REQUEST_FACT_COLUMNS, "2015-01-01T00:00:00Z", "2015-01-29T00:00:00Z")
+
+FAILED_LOAD_INTERVALS_SQL = f"""
+SELECT type AS event_type, {_HOUR_SQL} AS interval_start,
+       count(*) FILTER (WHERE {_BROKEN_SQL}) AS broken_docs, count(*) AS batch_docs
+FROM event_docs
+WHERE type IN ('PushEvent', 'PullRequestEvent')
+  AND created_at >= '2015-01-01T00:00:00Z' AND created_at < '2015-01-29T00:00:00Z'
+GROUP BY ALL HAVING count(*) FILTER (WHERE {_BROKEN_SQL}) > 0
+"""

@@ -25,12 +25,18 @@ from eventide.operators import union_padded
 from eventide.schemas import (
     REPOSITORY_STATS_COLUMNS,
     REPOSITORY_STATS_SCHEMA,
+    TABLE_SCHEMAS,
     USER_ACTIVITY_COLUMNS,
     USER_ACTIVITY_SCHEMA,
 )
 from eventide.session import run_folder
 from eventide.sources import read_table
-from eventide.sources.tables import ensure_table, read_published, replace_partitions
+from eventide.sources.tables import (
+    ensure_table,
+    read_parquet,
+    read_published,
+    replace_partitions,
+)
 
 # Span of the scheduled runs, first and last day inclusive.
 SPAN_FIRST_DAY = dt.date(2015, 1, 1)
@@ -137,7 +143,7 @@ def ensure_mart(spark: SparkSession, mart: str, path: str, seed: DataFrame | Non
 def mart_row_counts(spark: SparkSession, paths: dict[str, str], label: str = "mart") -> DataFrame:
     """Rows per (mart, event_date) of published marts."""
     return union_padded(*[
-        spark.read.parquet(path).groupBy("event_date").count()
+        read_parquet(spark, path, TABLE_SCHEMAS[name]).groupBy("event_date").count()
         .select(F.lit(name).alias(label), "event_date", F.col("count").alias("row_count"))
         for name, path in paths.items()
     ])
@@ -160,7 +166,7 @@ def user_activity_daily_refresh(spark: SparkSession, tables_dir: str,
     pushes, prs = _stored_facts(spark, tables_dir)
     path = _published_mart(spark, tables_dir, "user_activity", "user_activity_refresh")
     refresh_days(spark, "user_activity", pushes, prs, path, [day])
-    return read_published(spark, path, USER_ACTIVITY_COLUMNS)
+    return read_published(spark, path, USER_ACTIVITY_COLUMNS, TABLE_SCHEMAS["user_activity"])
 
 
 def repository_stats_daily_refresh(spark: SparkSession, tables_dir: str,
@@ -169,7 +175,7 @@ def repository_stats_daily_refresh(spark: SparkSession, tables_dir: str,
     pushes, prs = _stored_facts(spark, tables_dir)
     path = _published_mart(spark, tables_dir, "repository_stats", "repository_stats_refresh")
     refresh_days(spark, "repository_stats", pushes, prs, path, [day])
-    return read_published(spark, path, REPOSITORY_STATS_COLUMNS)
+    return read_published(spark, path, REPOSITORY_STATS_COLUMNS, TABLE_SCHEMAS["repository_stats"])
 
 
 def user_activity_backfill(spark: SparkSession, tables_dir: str,
@@ -179,7 +185,7 @@ def user_activity_backfill(spark: SparkSession, tables_dir: str,
     pushes, prs = _stored_facts(spark, tables_dir)
     path = _published_mart(spark, tables_dir, "user_activity", "user_activity_backfill")
     refresh_days(spark, "user_activity", pushes, prs, path, days_between(first, last))
-    return read_published(spark, path, USER_ACTIVITY_COLUMNS)
+    return read_published(spark, path, USER_ACTIVITY_COLUMNS, TABLE_SCHEMAS["user_activity"])
 
 
 def repository_stats_backfill(spark: SparkSession, tables_dir: str,
@@ -189,7 +195,7 @@ def repository_stats_backfill(spark: SparkSession, tables_dir: str,
     pushes, prs = _stored_facts(spark, tables_dir)
     path = _published_mart(spark, tables_dir, "repository_stats", "repository_stats_backfill")
     refresh_days(spark, "repository_stats", pushes, prs, path, days_between(first, last))
-    return read_published(spark, path, REPOSITORY_STATS_COLUMNS)
+    return read_published(spark, path, REPOSITORY_STATS_COLUMNS, TABLE_SCHEMAS["repository_stats"])
 
 
 def marts_daily(spark: SparkSession, tables_dir: str, day: dt.date = DEFAULT_DAY) -> DataFrame:
@@ -240,7 +246,7 @@ def marts_catchup_after_stop(spark: SparkSession, tables_dir: str,
 def _rows_on_days(spark: SparkSession, path: str, mart: str, days: Sequence[dt.date]) -> DataFrame:
     """Rows per requested day of a published mart, 0 for a day without rows."""
     wanted = spark.createDataFrame([(d,) for d in days], "event_date date")
-    counts = spark.read.parquet(path).where(F.col("event_date").isin(*[F.lit(d) for d in days]))
+    counts = read_parquet(spark, path, TABLE_SCHEMAS[mart]).where(F.col("event_date").isin(*[F.lit(d) for d in days]))
     counts = counts.groupBy("event_date").count()
     return wanted.join(counts, "event_date", "left").select(
         F.lit(mart).alias("mart"), "event_date",

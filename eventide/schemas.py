@@ -101,3 +101,11 @@ REPOSITORY_STATS_COLUMNS = [
 
 QUARANTINE_SCHEMA = "seq bigint, id string, type string, reason string"
 QUARANTINE_COLUMNS = ["seq", "id", "type", "reason"]
+
+# Stored layout of the managed tables, partition column included.
+TABLE_SCHEMAS = {
+    "push_events": PUSH_FACT_SCHEMA + ", event_date date",
+    "pull_request_events": PULL_REQUEST_FACT_SCHEMA + ", event_date date",
+    "user_activity": USER_ACTIVITY_SCHEMA,
+    "repository_stats": REPOSITORY_STATS_SCHEMA,
+}

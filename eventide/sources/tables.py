@@ -24,20 +24,28 @@ from collections.abc import Iterable, Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a Parquet table has been written at ``path``."""
+    """Whether a table folder exists at ``path`` (it may hold no rows)."""
     try:
         spark.read.parquet(path).schema
-    except AnalysisException:
-        return False
+    except AnalysisException as error:
+        return error.getCondition() != "PATH_NOT_FOUND"
     return True
 
 
-def read_published(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+def read_parquet(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+    """A Parquet table; with ``schema`` it also reads a table that holds no rows yet."""
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(path)
+
+
+def read_published(spark: SparkSession, path: str, columns: Sequence[str],
+                   schema: StructType | str | None = None) -> DataFrame:
     """A published table, with its columns in the declared order."""
-    return spark.read.parquet(path).select(*columns)
+    return read_parquet(spark, path, schema).select(*columns)
 
 
 def ensure_table(spark: SparkSession, path: str, schema: str, partition_by: str | None = None,
@@ -137,14 +145,18 @@ def replace_partitions(spark: SparkSession, df: DataFrame, path: str, columns: S
     """
     staging = _staging_path(path)
     try:
-        df.select(*columns).write.mode("overwrite").partitionBy(partition_by).parquet(staging)
-        staged = spark.read.parquet(staging)
+        rows = df.select(*columns)
+        rows.write.mode("overwrite").partitionBy(partition_by).parquet(staging)
+        staged = read_parquet(spark, staging, rows.schema)
         present = [r[0] for r in staged.select(partition_by).distinct().collect()]
         if present:
             (staged.select(*columns).write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic")
              .partitionBy(partition_by).parquet(path))
-        empty = sorted(set(dates or []) - set(present))
+        missing = sorted(set(dates or []) - set(present))
+        empty = [r[0] for r in read_parquet(spark, path, rows.schema)
+                 .where(F.col(partition_by).isin(*[F.lit(v) for v in missing]))
+                 .select(partition_by).distinct().collect()] if missing else []
         if empty:
             _clear_partitions(spark, staged, path, columns, partition_by, empty)
         return present
@@ -160,7 +172,9 @@ def _clear_partitions(spark: SparkSession, like: DataFrame, path: str, columns:
     data_columns = [c for c in columns if c != partition_by]
     like.select(*data_columns).limit(0).createOrReplaceTempView(source)
     quoted = path.replace("'", "\\'")
-    spark.sql(f"CREATE TEMPORARY VIEW {view} USING parquet OPTIONS (path '{quoted}')")
+    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in like.schema.fields)
+    spark.sql(f"CREATE TEMPORARY VIEW {view} ({ddl}) USING parquet "
+              f"OPTIONS (path '{quoted}')")
     try:
         select_list = ", ".join(f"`{c}`" for c in data_columns)
         for value in values:
@@ -174,31 +188,32 @@ def _clear_partitions(spark: SparkSession, like: DataFrame, path: str, columns:
 
 
 def upsert_by_key(spark: SparkSession, batch: DataFrame, path: str, keys: Sequence[str],
-                  columns: Sequence[str], partition_by: str) -> int:
+                  columns: Sequence[str], partition_by: str) -> tuple[int, list]:
     """Insert new keys and overwrite every column of existing ones; never delete.
 
     ``batch`` must hold one row per key and the partition column. Only the
     partitions it touches are read (partition pruning) and rewritten. Returns
-    the number of batch rows written.
+    the number of batch rows written and the partition values touched.
     """
     staging = _staging_path(path)
     try:
-        batch.select(*columns, partition_by).write.mode("overwrite").parquet(staging)
-        staged = spark.read.parquet(staging)
+        rows = batch.select(*columns, partition_by)
+        rows.write.mode("overwrite").parquet(staging)
+        staged = read_parquet(spark, staging, rows.schema)
         stats = staged.agg(
             F.count(F.lit(1)).alias("rows"),
             F.collect_set(partition_by).alias("parts"),
         ).first()
         if not stats["rows"]:
-            return 0
+            return 0, []
         touched = stats["parts"]
-        stored = spark.read.parquet(path).where(F.col(partition_by).isin(touched))
+        stored = read_parquet(spark, path, rows.schema).where(F.col(partition_by).isin(touched))
         merged = (
             stored.join(staged.select(*keys), list(keys), "left_anti")
             .select(*columns, partition_by)
             .unionByName(staged.select(*columns, partition_by))
         )
         replace_partitions(spark, merged, path, [*columns, partition_by], partition_by, touched)
-        return int(stats["rows"])
+        return int(stats["rows"]), sorted(touched)
     finally:
         _remove_own_folder(spark, staging)
