@@ -1,0 +1,121 @@
+"""Each query against its DuckDB statement, on the sf0.01 tables and on the odd-row tables."""
+
+from __future__ import annotations
+
+import collections
+import datetime as dt
+import decimal
+import importlib
+import os
+
+import duckdb
+import pytest
+
+TABLES = ["event_docs", "dwh_push_events", "dwh_pull_request_events", "dm_user_activity",
+          "dm_repository_stats", "sensor_readings", "task_runs"]
+
+# (module, query function, statement) triples.
+CASES = [
+    ("facts", "push_events_extract", "PUSH_EVENTS_EXTRACT_SQL"),
+    ("facts", "pull_request_events_extract", "PULL_REQUEST_EVENTS_EXTRACT_SQL"),
+    ("facts", "flatten_event_documents", "FLATTEN_EVENT_DOCUMENTS_SQL"),
+    ("facts", "bad_document_quarantine", "BAD_DOCUMENT_QUARANTINE_SQL"),
+    ("loads", "push_events_hourly_load", "PUSH_EVENTS_HOURLY_LOAD_SQL"),
+    ("loads", "pull_request_events_hourly_load", "PULL_REQUEST_EVENTS_HOURLY_LOAD_SQL"),
+    ("loads", "push_events_backfill", "PUSH_EVENTS_BACKFILL_SQL"),
+    ("loads", "pull_request_events_backfill", "PULL_REQUEST_EVENTS_BACKFILL_SQL"),
+    ("loads", "failed_load_intervals", "FAILED_LOAD_INTERVALS_SQL"),
+    ("marts", "user_activity_daily_refresh", "USER_ACTIVITY_DAILY_REFRESH_SQL"),
+    ("marts", "repository_stats_daily_refresh", "REPOSITORY_STATS_DAILY_REFRESH_SQL"),
+    ("documents", "event_counts_by_hour", "EVENT_COUNTS_BY_HOUR_SQL"),
+    ("documents", "daily_distinct_actors", "DAILY_DISTINCT_ACTORS_SQL"),
+    ("documents", "actor_event_share", "ACTOR_EVENT_SHARE_SQL"),
+    ("documents", "redelivered_documents", "REDELIVERED_DOCUMENTS_SQL"),
+    ("documents", "late_event_detection", "LATE_EVENT_DETECTION_SQL"),
+    ("activity", "actor_activity_summary", "ACTOR_ACTIVITY_SUMMARY_SQL"),
+    ("activity", "repository_activity_summary", "REPOSITORY_ACTIVITY_SUMMARY_SQL"),
+    ("activity", "commits_by_branch", "COMMITS_BY_BRANCH_SQL"),
+    ("activity", "daily_top_actors", "DAILY_TOP_ACTORS_SQL"),
+    ("activity", "daily_top_repositories", "DAILY_TOP_REPOSITORIES_SQL"),
+    ("activity", "pull_request_close_times", "PULL_REQUEST_CLOSE_TIMES_SQL"),
+    ("activity", "new_contributors_per_day", "NEW_CONTRIBUTORS_PER_DAY_SQL"),
+    ("activity", "weekly_user_activity", "WEEKLY_USER_ACTIVITY_SQL"),
+    ("activity", "pull_request_daily_actions", "PULL_REQUEST_DAILY_ACTIONS_SQL"),
+    ("quality", "fact_contract_check", "FACT_CONTRACT_CHECK_SQL"),
+    ("quality", "natural_key_collisions", "NATURAL_KEY_COLLISIONS_SQL"),
+    ("quality", "push_upsert_changes", "PUSH_UPSERT_CHANGES_SQL"),
+    ("quality", "pr_upsert_changes", "PR_UPSERT_CHANGES_SQL"),
+    ("quality", "mart_cross_check", "MART_CROSS_CHECK_SQL"),
+    ("quality", "mart_fact_reconciliation", "MART_FACT_RECONCILIATION_SQL"),
+    ("operations", "task_run_summary", "TASK_RUN_SUMMARY_SQL"),
+    ("operations", "late_arrival_days", "LATE_ARRIVAL_DAYS_SQL"),
+    ("operations", "late_events_missed_by_load", "LATE_EVENTS_MISSED_BY_LOAD_SQL"),
+    ("sensors", "temperature_percentile_bounds", "TEMPERATURE_PERCENTILE_BOUNDS_SQL"),
+    ("sensors", "sensor_temp_cleaned", "SENSOR_TEMP_CLEANED_SQL"),
+    ("sensors", "sensor_yearly_extreme_days", "SENSOR_YEARLY_EXTREME_DAYS_SQL"),
+    ("sensors", "sensor_yearly_extreme_days_by_room", "SENSOR_YEARLY_EXTREME_DAYS_BY_ROOM_SQL"),
+    ("sensors", "sensor_daily_min_max", "SENSOR_DAILY_MIN_MAX_SQL"),
+    ("sensors", "sensor_duplicate_readings", "SENSOR_DUPLICATE_READINGS_SQL"),
+    ("sensors", "sensor_monthly_profile", "SENSOR_MONTHLY_PROFILE_SQL"),
+    ("sensors", "sensor_band_outliers", "SENSOR_BAND_OUTLIERS_SQL"),
+    ("sensors", "room_temperature_percentiles", "ROOM_TEMPERATURE_PERCENTILES_SQL"),
+]
+
+STREAM_CASES = [
+    ("eventide.streaming.events", "streaming_push_events_upsert",
+     "STREAMING_PUSH_EVENTS_UPSERT_SQL"),
+    ("eventide.streaming.events", "streaming_pull_request_events_upsert",
+     "STREAMING_PULL_REQUEST_EVENTS_UPSERT_SQL"),
+    ("eventide.streaming.events", "streaming_hourly_event_counts",
+     "STREAMING_HOURLY_EVENT_COUNTS_SQL"),
+    ("eventide.streaming.sensors", "streaming_room_daily_temperatures",
+     "ROOM_DAILY_TEMPERATURES_SQL"),
+]
+
+
+def _normalise(value):
+    if isinstance(value, float):
+        return round(value, 6)
+    if isinstance(value, decimal.Decimal):
+        return round(float(value), 6)
+    if isinstance(value, dt.datetime) and value.tzinfo is not None:
+        return value.replace(tzinfo=None)
+    return value
+
+
+def _rows(rows):
+    return collections.Counter(tuple(_normalise(v) for v in row) for row in rows)
+
+
+def _duck(tables_dir: str):
+    con = duckdb.connect()
+    for table in TABLES:
+        con.execute(f"CREATE VIEW {table} AS SELECT * FROM "
+                    f"read_parquet('{tables_dir}/{table}.parquet')")
+    return con
+
+
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def tables(request, data_root):
+    folder = os.path.join(data_root, request.param)
+    return folder, _duck(folder)
+
+
+def _check(spark, tables, module_name, function, statement):
+    folder, con = tables
+    module = importlib.import_module(module_name)
+    got = _rows(getattr(module, function)(spark, folder).collect())
+    want = _rows(con.execute(getattr(module, statement)).fetchall())
+    assert got == want, (list((got - want).items())[:3], list((want - got).items())[:3])
+
+
+@pytest.mark.parametrize("module,function,statement", CASES,
+                         ids=[case[1] for case in CASES])
+def test_query_matches_statement(spark, tables, module, function, statement):
+    _check(spark, tables, f"eventide.plans.{module}", function, statement)
+
+
+@pytest.mark.parametrize("module,function,statement", STREAM_CASES,
+                         ids=[case[1] for case in STREAM_CASES])
+def test_stream_final_state_matches_statement(spark, tables, module, function, statement):
+    _check(spark, tables, module, function, statement)
