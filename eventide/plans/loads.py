@@ -482,3 +482,133 @@ WHERE type IN ('PushEvent', 'PullRequestEvent')
   AND created_at >= '2015-01-01T00:00:00Z' AND created_at < '2015-01-29T00:00:00Z'
 GROUP BY ALL HAVING count(*) FILTER (WHERE {_BROKEN_SQL}) > 0
 """
+
+
+def _fact_counts_sql(table: str, facts_sql: str) -> str:
+    return (f"SELECT '{table}' AS table_name, CAST(created_at AS DATE) AS event_date, "
+            f"count(*) AS row_count FROM ({facts_sql}) GROUP BY ALL")
+
+
+def _mart_counts_sql(mart: str, rows_sql: str) -> str:
+    return (f"SELECT '{mart}' AS table_name, event_date, count(*) AS row_count "
+            f"FROM ({rows_sql}) GROUP BY ALL")
+
+
+def _event_backfill_full_sql() -> str:
+    from eventide.plans.marts import SPAN_SQL, repo_days_sql, user_days_sql
+    outside = "WHERE event_date NOT BETWEEN DATE '2015-01-01' AND DATE '2015-01-28'"
+    users = (user_days_sql("bp", "br", *SPAN_SQL)
+             + f" UNION ALL SELECT * FROM dm_user_activity {outside}")
+    repos = (repo_days_sql("bp", "br", *SPAN_SQL)
+             + f" UNION ALL SELECT * FROM dm_repository_stats {outside}")
+    return f"""
+WITH bp AS ({PUSH_EVENTS_BACKFILL_SQL}), br AS ({PULL_REQUEST_EVENTS_BACKFILL_SQL})
+{_fact_counts_sql("push_events", "SELECT * FROM bp")}
+UNION ALL {_fact_counts_sql("pull_request_events", "SELECT * FROM br")}
+UNION ALL {_mart_counts_sql("user_activity", users)}
+UNION ALL {_mart_counts_sql("repository_stats", repos)}
+"""
+
+
+EVENT_BACKFILL_FULL_SQL = _event_backfill_full_sql()
+
+
+def _hour_stats_sql(event_type: str, mapping: str) -> str:
+    """Per hour of the span: broken documents and distinct keys of the good ones."""
+    return f"""
+SELECT h, count(*) FILTER (WHERE broken) AS broken_docs,
+       count(DISTINCT (created_at, actor, repo)) FILTER (WHERE NOT broken) AS keys
+FROM (SELECT {_HOUR_SQL} AS h, {_BROKEN_SQL} AS broken, {mapping} FROM event_docs
+      WHERE type = '{event_type}' AND created_at >= '2015-01-01T00:00:00Z'
+        AND created_at < '2015-01-29T00:00:00Z')
+GROUP BY h
+"""
+
+
+_SPAN_HOURS_SQL = """SELECT range AS h FROM range(TIMESTAMP '2015-01-01 00:00:00',
+                                 TIMESTAMP '2015-01-29 00:00:00', INTERVAL 1 HOUR)"""
+
+
+def _catchup_sql() -> str:
+    parts = []
+    for table, (event_type, task, mapping) in {
+        "push_events": ("PushEvent", "load_push_events", _PUSH_MAPPING_SQL),
+        "pull_request_events": ("PullRequestEvent", "load_pull_request_events",
+                                _PR_MAPPING_SQL),
+    }.items():
+        parts.append(f"""
+SELECT '{table}' AS fact_table, hours.h AS interval_start,
+       CASE WHEN coalesce(s.broken_docs, 0) > 0 THEN 'failed' ELSE 'loaded' END AS status,
+       CASE WHEN coalesce(s.broken_docs, 0) > 0 THEN 0 ELSE coalesce(s.keys, 0) END
+         AS rows_loaded
+FROM ({_SPAN_HOURS_SQL}) hours
+LEFT JOIN ({_hour_stats_sql(event_type, mapping)}) s ON s.h = hours.h
+WHERE hours.h NOT IN (SELECT data_interval_start FROM task_runs
+                      WHERE dag_id = 'event_load_hourly' AND task_id = '{task}'
+                        AND state = 'success')
+""")
+    return " UNION ALL ".join(parts)
+
+
+CATCHUP_AFTER_STOP_SQL = _catchup_sql()
+
+
+def _event_load_hourly_sql() -> str:
+    parts = []
+    for table, (event_type, mapping, total_sql) in {
+        "push_events": ("PushEvent", _PUSH_MAPPING_SQL, PUSH_EVENTS_HOURLY_LOAD_SQL),
+        "pull_request_events": ("PullRequestEvent", _PR_MAPPING_SQL,
+                                PULL_REQUEST_EVENTS_HOURLY_LOAD_SQL),
+    }.items():
+        parts.append(f"""
+SELECT '{table}' AS fact_table,
+       CASE WHEN broken > 0 THEN 'failed' ELSE 'loaded' END AS status,
+       CASE WHEN broken > 0 THEN 0 ELSE keys END AS batch_rows,
+       (SELECT count(*) FROM ({total_sql})) AS total_rows
+FROM (SELECT count(*) FILTER (WHERE {_BROKEN_SQL}) AS broken,
+             count(DISTINCT (CAST(substr(created_at, 1, 19) AS TIMESTAMP), actor.login,
+                             repo.name)) FILTER (WHERE NOT {_BROKEN_SQL}) AS keys
+      FROM event_docs
+      WHERE type = '{event_type}' AND created_at >= '2015-01-06T14:00:00Z'
+        AND created_at < '2015-01-06T15:00:00Z')
+""")
+    return " UNION ALL ".join(parts)
+
+
+EVENT_LOAD_HOURLY_SQL = _event_load_hourly_sql()
+
+
+def _replay_sql() -> str:
+    sides = {}
+    for table, (event_type, mapping, stored) in {
+        "push": ("PushEvent", _PUSH_MAPPING_SQL, "dwh_push_events"),
+        "pr": ("PullRequestEvent", _PR_MAPPING_SQL, "dwh_pull_request_events"),
+    }.items():
+        sides[table] = f"""
+SELECT hours.h,
+       CASE WHEN coalesce(s.broken_docs, 0) > 0 THEN 'failed' ELSE 'loaded' END AS status,
+       (SELECT count(*) FROM {stored})
+         + sum(coalesce(n.new_keys, 0)) OVER (ORDER BY hours.h) AS total
+FROM ({_SPAN_HOURS_SQL}) hours
+LEFT JOIN ({_hour_stats_sql(event_type, mapping)}) s ON s.h = hours.h
+LEFT JOIN (
+  SELECT first_h, count(*) AS new_keys FROM (
+    SELECT created_at, actor, repo, min(h) AS first_h FROM (
+      SELECT {_HOUR_SQL} AS h, {_BROKEN_SQL} AS broken, {mapping} FROM event_docs
+      WHERE type = '{event_type}' AND created_at >= '2015-01-01T00:00:00Z'
+        AND created_at < '2015-01-29T00:00:00Z') d
+    WHERE NOT broken AND h NOT IN (
+      SELECT h FROM ({_hour_stats_sql(event_type, mapping)}) WHERE broken_docs > 0)
+    GROUP BY ALL) k
+  WHERE NOT EXISTS (SELECT 1 FROM {stored} st WHERE st.created_at = k.created_at
+                    AND st.actor = k.actor AND st.repo = k.repo)
+  GROUP BY first_h) n ON n.first_h = hours.h
+"""
+    return f"""
+SELECT p.h AS interval_start, p.status AS push_status, r.status AS pr_status,
+       CAST(p.total AS BIGINT) AS push_rows, CAST(r.total AS BIGINT) AS pr_rows
+FROM ({sides["push"]}) p JOIN ({sides["pr"]}) r ON p.h = r.h
+"""
+
+
+SEQUENTIAL_HOURLY_REPLAY_SQL = _replay_sql()

@@ -317,3 +317,90 @@ LEFT JOIN o ON repos.repo = o.repo LEFT JOIN c ON repos.repo = c.repo
 UNION ALL
 SELECT * FROM dm_repository_stats WHERE event_date <> DATE '2015-01-06'
 """
+
+
+def user_days_sql(pushes: str, prs: str, first: str, end: str) -> str:
+    """DuckDB statement of the per-user rows of every day in ``[first, end)``.
+
+    ``pushes`` and ``prs`` name tables or CTEs of facts. Written with a full
+    outer join, independent of the union-and-aggregate plan.
+    """
+    where = f"created_at >= TIMESTAMP '{first}' AND created_at < TIMESTAMP '{end}'"
+    return f"""
+SELECT coalesce(p.d, r.d) AS event_date, coalesce(p.actor, r.actor) AS actor,
+       CAST(p.n AS INTEGER) AS push_count, CAST(r.n AS INTEGER) AS pr_count,
+       CAST(p.c AS INTEGER) AS total_commits, greatest(p.t, r.t) AS last_activity
+FROM (SELECT CAST(created_at AS DATE) AS d, actor, count(*) AS n, sum(commit_count) AS c,
+             max(created_at) AS t FROM {pushes} WHERE {where} GROUP BY ALL) p
+FULL OUTER JOIN (SELECT CAST(created_at AS DATE) AS d, actor, count(*) AS n,
+                        max(created_at) AS t FROM {prs} WHERE {where} GROUP BY ALL) r
+  ON p.d = r.d AND p.actor = r.actor
+"""
+
+
+def repo_days_sql(pushes: str, prs: str, first: str, end: str) -> str:
+    """DuckDB statement of the per-repository rows of every day in ``[first, end)``."""
+    where = f"created_at >= TIMESTAMP '{first}' AND created_at < TIMESTAMP '{end}'"
+    return f"""
+SELECT k.d AS event_date, k.repo,
+       CAST(p.n AS INTEGER) AS total_pushes, CAST(p.c AS INTEGER) AS total_commits,
+       p.t AS last_push, CAST(p.u AS INTEGER) AS unique_contributors,
+       CAST(o.n AS INTEGER) AS total_pr_opened, o.num AS last_pr_opened_number,
+       o.t AS last_pr_opened_at,
+       CAST(c.n AS INTEGER) AS total_pr_closed, c.num AS last_pr_closed_number,
+       c.t AS last_pr_closed_at
+FROM (SELECT DISTINCT CAST(created_at AS DATE) AS d, repo FROM {pushes} WHERE {where}
+      UNION SELECT DISTINCT CAST(created_at AS DATE), repo FROM {prs} WHERE {where}) k
+LEFT JOIN (SELECT CAST(created_at AS DATE) AS d, repo, count(*) AS n, sum(commit_count) AS c,
+                  max(created_at) AS t, count(DISTINCT actor) AS u
+           FROM {pushes} WHERE {where} GROUP BY ALL) p ON p.d = k.d AND p.repo = k.repo
+LEFT JOIN (SELECT CAST(created_at AS DATE) AS d, repo, count(*) AS n, max(pr_number) AS num,
+                  max(created_at) AS t
+           FROM {prs} WHERE {where} AND action = 'opened' GROUP BY ALL) o
+  ON o.d = k.d AND o.repo = k.repo
+LEFT JOIN (SELECT CAST(created_at AS DATE) AS d, repo, count(*) AS n, max(pr_number) AS num,
+                  max(created_at) AS t
+           FROM {prs} WHERE {where} AND action = 'closed' GROUP BY ALL) c
+  ON c.d = k.d AND c.repo = k.repo
+"""
+
+
+SPAN_SQL = ("2015-01-01", "2015-01-29")
+
+USER_ACTIVITY_BACKFILL_SQL = (
+    user_days_sql("dwh_push_events", "dwh_pull_request_events", *SPAN_SQL)
+    + " UNION ALL SELECT * FROM dm_user_activity "
+      "WHERE event_date NOT BETWEEN DATE '2015-01-01' AND DATE '2015-01-28'"
+)
+
+REPOSITORY_STATS_BACKFILL_SQL = (
+    repo_days_sql("dwh_push_events", "dwh_pull_request_events", *SPAN_SQL)
+    + " UNION ALL SELECT * FROM dm_repository_stats "
+      "WHERE event_date NOT BETWEEN DATE '2015-01-01' AND DATE '2015-01-28'"
+)
+
+MARTS_DAILY_SQL = f"""
+SELECT 'user_activity' AS mart, event_date, count(*) AS row_count
+FROM ({USER_ACTIVITY_DAILY_REFRESH_SQL}) GROUP BY ALL
+UNION ALL
+SELECT 'repository_stats', event_date, count(*)
+FROM ({REPOSITORY_STATS_DAILY_REFRESH_SQL}) GROUP BY ALL
+"""
+
+MARTS_CATCHUP_AFTER_STOP_SQL = f"""
+WITH days AS (
+  SELECT CAST(range AS DATE) AS d
+  FROM range(TIMESTAMP '2015-01-01', TIMESTAMP '2015-01-29', INTERVAL 1 DAY)
+), built AS (
+  SELECT DISTINCT CAST(data_interval_start AS DATE) AS d FROM task_runs
+  WHERE dag_id = 'marts_daily' AND task_id = 'build_marts' AND state = 'success'
+    AND data_interval_start = CAST(CAST(data_interval_start AS DATE) AS TIMESTAMP)
+), pending AS (SELECT d FROM days WHERE d NOT IN (SELECT d FROM built)),
+u AS ({user_days_sql("dwh_push_events", "dwh_pull_request_events", *SPAN_SQL)}),
+r AS ({repo_days_sql("dwh_push_events", "dwh_pull_request_events", *SPAN_SQL)})
+SELECT 'user_activity' AS mart, p.d AS event_date, count(u.actor) AS row_count
+FROM pending p LEFT JOIN u ON u.event_date = p.d GROUP BY ALL
+UNION ALL
+SELECT 'repository_stats', p.d, count(r.repo)
+FROM pending p LEFT JOIN r ON r.event_date = p.d GROUP BY ALL
+"""

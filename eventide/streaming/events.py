@@ -250,3 +250,36 @@ SELECT CAST(substr(created_at, 1, 13) || ':00:00' AS TIMESTAMP) AS window_start,
 FROM event_docs WHERE created_at IS NOT NULL
 GROUP BY ALL
 """
+
+
+def _touched_marts_sql(kind: str) -> str:
+    """The mart after every day holding an arriving fact is rebuilt from the final facts."""
+    from eventide.plans.marts import repo_days_sql, user_days_sql
+    build = user_days_sql if kind == "user_activity" else repo_days_sql
+    return f"""
+WITH fp AS ({STREAMING_PUSH_EVENTS_UPSERT_SQL}), fr AS ({STREAMING_PULL_REQUEST_EVENTS_UPSERT_SQL}),
+touched AS (SELECT DISTINCT CAST(created_at AS DATE) AS d FROM ({_extract("PUSH_EVENTS_EXTRACT_SQL")})
+            UNION SELECT DISTINCT CAST(created_at AS DATE)
+            FROM ({_extract("PULL_REQUEST_EVENTS_EXTRACT_SQL")}))
+SELECT * FROM ({build("fp", "fr", "1900-01-01", "2100-01-01")}) b
+WHERE b.event_date IN (SELECT d FROM touched)
+UNION ALL
+SELECT * FROM dm_{kind} WHERE event_date NOT IN (SELECT d FROM touched)
+"""
+
+
+STREAMING_USER_ACTIVITY_REFRESH_SQL = _touched_marts_sql("user_activity")
+STREAMING_REPOSITORY_STATS_REFRESH_SQL = _touched_marts_sql("repository_stats")
+
+INCREMENTAL_EVENT_LOAD_SQL = f"""
+SELECT 'push_events' AS table_name, CAST(created_at AS DATE) AS event_date, count(*) AS row_count
+FROM ({STREAMING_PUSH_EVENTS_UPSERT_SQL}) GROUP BY ALL
+UNION ALL
+SELECT 'pull_request_events', CAST(created_at AS DATE), count(*)
+FROM ({STREAMING_PULL_REQUEST_EVENTS_UPSERT_SQL}) GROUP BY ALL
+UNION ALL
+SELECT 'user_activity', event_date, count(*) FROM ({STREAMING_USER_ACTIVITY_REFRESH_SQL}) GROUP BY ALL
+UNION ALL
+SELECT 'repository_stats', event_date, count(*)
+FROM ({STREAMING_REPOSITORY_STATS_REFRESH_SQL}) GROUP BY ALL
+"""

@@ -59,6 +59,15 @@ CASES = [
     ("sensors", "sensor_monthly_profile", "SENSOR_MONTHLY_PROFILE_SQL"),
     ("sensors", "sensor_band_outliers", "SENSOR_BAND_OUTLIERS_SQL"),
     ("sensors", "room_temperature_percentiles", "ROOM_TEMPERATURE_PERCENTILES_SQL"),
+    ("export", "time_ordered_push_export", "TIME_ORDERED_PUSH_EXPORT_SQL"),
+    ("loads", "event_load_hourly", "EVENT_LOAD_HOURLY_SQL"),
+    ("loads", "catchup_after_stop", "CATCHUP_AFTER_STOP_SQL"),
+    ("loads", "sequential_hourly_replay", "SEQUENTIAL_HOURLY_REPLAY_SQL"),
+    ("loads", "event_backfill_full", "EVENT_BACKFILL_FULL_SQL"),
+    ("marts", "user_activity_backfill", "USER_ACTIVITY_BACKFILL_SQL"),
+    ("marts", "repository_stats_backfill", "REPOSITORY_STATS_BACKFILL_SQL"),
+    ("marts", "marts_daily", "MARTS_DAILY_SQL"),
+    ("marts", "marts_catchup_after_stop", "MARTS_CATCHUP_AFTER_STOP_SQL"),
 ]
 
 STREAM_CASES = [
@@ -70,6 +79,11 @@ STREAM_CASES = [
      "STREAMING_HOURLY_EVENT_COUNTS_SQL"),
     ("eventide.streaming.sensors", "streaming_room_daily_temperatures",
      "ROOM_DAILY_TEMPERATURES_SQL"),
+    ("eventide.streaming.events", "streaming_user_activity_refresh",
+     "STREAMING_USER_ACTIVITY_REFRESH_SQL"),
+    ("eventide.streaming.events", "streaming_repository_stats_refresh",
+     "STREAMING_REPOSITORY_STATS_REFRESH_SQL"),
+    ("eventide.streaming.events", "incremental_event_load", "INCREMENTAL_EVENT_LOAD_SQL"),
 ]
 
 
