@@ -61,8 +61,11 @@ def clean_ref(ref: Column) -> Column:
 def commit_count(commits: Column) -> Column:
     """Number of commits listed in the document, 0 when the list is missing.
 
-    ``F.size`` is avoided on purpose: it returns -1 or NULL for a NULL array
-    depending on the ANSI setting.
+    Pass a single narrow leaf of the commit structs (the boolean
+    ``payload.commits.distinct``): the array length is the same, and Parquet
+    then reads one bit per commit instead of every field. ``F.size`` is
+    avoided on purpose: it returns -1 or NULL for a NULL array depending on
+    the ANSI setting.
     """
     return F.coalesce(F.array_size(commits), F.lit(0))
 

@@ -55,7 +55,7 @@ def push_rows(docs: DataFrame) -> DataFrame:
             F.col("actor.login").alias("actor"),
             F.col("repo.name").alias("repo"),
             clean_ref(F.col("payload.ref")).alias("ref"),
-            commit_count(F.col("payload.commits.sha")).alias("commit_count"),
+            commit_count(F.col("payload.commits.distinct")).alias("commit_count"),
             "seq",
         )
     )
@@ -108,7 +108,7 @@ def flatten(docs: DataFrame) -> DataFrame:
         F.col("repo.id").alias("repo_id"),
         F.col("repo.name").alias("repo_name"),
         F.col("payload.ref").alias("ref"),
-        F.array_size(F.col("payload.commits.sha")).alias("commit_count"),
+        F.array_size(F.col("payload.commits.distinct")).alias("commit_count"),
         F.col("payload.action").alias("action"),
         F.col("payload.number").alias("pr_number"),
     )

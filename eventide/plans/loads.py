@@ -22,7 +22,7 @@ import datetime as dt
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.functions import (
@@ -74,7 +74,7 @@ class FactTable:
 
 def _push_values() -> list:
     return [clean_ref(F.col("payload.ref")).alias("ref"),
-            commit_count(F.col("payload.commits.sha")).alias("commit_count")]
+            commit_count(F.col("payload.commits.distinct")).alias("commit_count")]
 
 
 def _pull_request_values() -> list:
@@ -186,6 +186,7 @@ def load_hours(spark: SparkSession, docs: DataFrame, table: str, path: str, work
         F.count_distinct(F.when(~F.col("_broken"), F.struct(*FACT_KEY))).alias("_keys"),
     )
     report_path = f"{work}/{table}_load_report"
+    failures = Observation(f"failed_hours_{table}")
     (wanted.join(per_hour, "_hour", "left")
      .select(
          F.col("_hour").alias("interval_start"),
@@ -196,9 +197,11 @@ def load_hours(spark: SparkSession, docs: DataFrame, table: str, path: str, work
          F.coalesce("broken_docs", F.lit(0)).alias("broken_docs"),
          F.coalesce("batch_docs", F.lit(0)).alias("batch_docs"),
      )
+     .observe(failures, F.collect_set(F.when(F.col("status") == "failed",
+                                             F.col("interval_start"))).alias("failed"))
      .write.mode("overwrite").parquet(report_path))
     report = spark.read.parquet(report_path)
-    failed = [r[0] for r in report.where("status = 'failed'").select("interval_start").collect()]
+    failed = failures.get["failed"]
     good = staged.where(~F.col("_hour").isin(*[F.lit(h) for h in failed])) if failed else staged
     facts = latest_per_key(good, FACT_KEY, ["_hour", "seq"], spec.columns[3:])
     upsert_by_key(spark, with_event_date(facts), path, FACT_KEY, spec.columns, "event_date")

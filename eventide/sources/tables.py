@@ -22,13 +22,26 @@ import uuid
 from collections.abc import Iterable, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
+def _hadoop_path(spark: SparkSession, path: str):
+    """The Hadoop path and file system of ``path``, or ``None`` without a JVM gateway."""
+    jvm = getattr(spark.sparkContext, "_jvm", None)
+    if jvm is None:
+        return None
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     """Whether a table folder exists at ``path`` (it may hold no rows)."""
+    located = _hadoop_path(spark, path)
+    if located is not None:
+        hadoop_path, fs = located
+        return bool(fs.exists(hadoop_path))
     try:
         spark.read.parquet(path).schema
     except AnalysisException as error:
@@ -114,10 +127,10 @@ def _staging_path(path: str) -> str:
 def _remove_own_folder(spark: SparkSession, path: str) -> None:
     """Remove a staging folder this process created (best effort)."""
     try:
-        jvm = spark.sparkContext._jvm
-        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        fs.delete(hadoop_path, True)
+        located = _hadoop_path(spark, path)
+        if located is not None:
+            hadoop_path, fs = located
+            fs.delete(hadoop_path, True)
     except Exception:
         # Staging folders are unique per write; one left behind is harmless.
         pass
@@ -133,6 +146,24 @@ def _partition_literal(value) -> str:
     return "'" + str(value).replace("'", "''") + "'"
 
 
+def _stage(df: DataFrame, path: str, partition_by: str,
+           partitioned: bool = True) -> tuple[int, list]:
+    """Write ``df`` to ``path``; its row count and ``partition_by`` values come as a by-product.
+
+    The values are gathered by an observation on the write itself, so no
+    extra job scans the staged rows; they are partition values (days), a
+    bounded list.
+    """
+    metrics = Observation(f"stage_{uuid.uuid4().hex[:8]}")
+    measures = [F.count(F.lit(1)).alias("rows"), F.collect_set(partition_by).alias("parts")]
+    writer = df.observe(metrics, *measures).write.mode("overwrite")
+    if partitioned:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(path)
+    result = metrics.get
+    return int(result["rows"]), list(result.get("parts", []))
+
+
 def replace_partitions(spark: SparkSession, df: DataFrame, path: str, columns: Sequence[str],
                        partition_by: str, dates: Iterable | None = None) -> list:
     """Publish ``df`` in place of its partitions of the table at ``path``.
@@ -146,9 +177,8 @@ def replace_partitions(spark: SparkSession, df: DataFrame, path: str, columns: S
     staging = _staging_path(path)
     try:
         rows = df.select(*columns)
-        rows.write.mode("overwrite").partitionBy(partition_by).parquet(staging)
+        _, present = _stage(rows, staging, partition_by)
         staged = read_parquet(spark, staging, rows.schema)
-        present = [r[0] for r in staged.select(partition_by).distinct().collect()]
         if present:
             (staged.select(*columns).write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic")
@@ -198,22 +228,17 @@ def upsert_by_key(spark: SparkSession, batch: DataFrame, path: str, keys: Sequen
     staging = _staging_path(path)
     try:
         rows = batch.select(*columns, partition_by)
-        rows.write.mode("overwrite").parquet(staging)
-        staged = read_parquet(spark, staging, rows.schema)
-        stats = staged.agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.collect_set(partition_by).alias("parts"),
-        ).first()
-        if not stats["rows"]:
+        written, touched = _stage(rows, staging, partition_by, partitioned=False)
+        if not written:
             return 0, []
-        touched = stats["parts"]
+        staged = read_parquet(spark, staging, rows.schema)
         stored = read_parquet(spark, path, rows.schema).where(F.col(partition_by).isin(touched))
         merged = (
             stored.join(staged.select(*keys), list(keys), "left_anti")
             .select(*columns, partition_by)
             .unionByName(staged.select(*columns, partition_by))
         )
-        replace_partitions(spark, merged, path, [*columns, partition_by], partition_by, touched)
-        return int(stats["rows"]), sorted(touched)
+        replace_partitions(spark, merged, path, [*columns, partition_by], partition_by)
+        return written, sorted(touched)
     finally:
         _remove_own_folder(spark, staging)
