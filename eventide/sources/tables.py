@@ -71,6 +71,8 @@ def ensure_table(spark: SparkSession, path: str, schema: str, partition_by: str
     if table_exists(spark, path):
         return False
     rows = seed if seed is not None else spark.createDataFrame([], schema)
+    if partition_by:
+        rows = clustered(rows, partition_by)
     writer = rows.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(partition_by)
@@ -78,6 +80,17 @@ def ensure_table(spark: SparkSession, path: str, schema: str, partition_by: str
     return True
 
 
+def clustered(df: DataFrame, partition_by: str) -> DataFrame:
+    """Rows grouped by partition value before a partitioned write.
+
+    The rebalance hint shuffles on the partition column and lets adaptive
+    execution merge small partitions and split oversized ones, so each day
+    gets a few well-sized files instead of one file per task and day, and a
+    very large day is still written by many tasks.
+    """
+    return df.hint("rebalance", partition_by)
+
+
 def write_partitioned(df: DataFrame, path: str, columns: Sequence[str], by: str,
                       mode: str = "append") -> None:
     """Write by column name (never by position) into a table partitioned by ``by``."""
@@ -156,7 +169,10 @@ def _stage(df: DataFrame, path: str, partition_by: str,
     """
     metrics = Observation(f"stage_{uuid.uuid4().hex[:8]}")
     measures = [F.count(F.lit(1)).alias("rows"), F.collect_set(partition_by).alias("parts")]
-    writer = df.observe(metrics, *measures).write.mode("overwrite")
+    observed = df.observe(metrics, *measures)
+    if partitioned:
+        observed = clustered(observed, partition_by)
+    writer = observed.write.mode("overwrite")
     if partitioned:
         writer = writer.partitionBy(partition_by)
     writer.parquet(path)
