@@ -7,7 +7,7 @@ full load would produce.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.operators import top_k_per_group, union_padded
@@ -93,18 +93,27 @@ def daily_top_repositories(spark: SparkSession, tables_dir: str, top: int = 10)
 
 
 def pull_request_close_times(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per pull request: first opening, first closing at or after it, and hours between."""
+    """Per pull request: first opening, first closing at or after it, and hours between.
+
+    The opening time is a grouped minimum (combined before the shuffle); the
+    closings are then joined to it by pull request, a join that adaptive
+    execution can split when one pull request holds a large share of rows.
+    """
     _, prs = _facts(spark, tables_dir)
-    per_pr = Window.partitionBy("repo", "pr_number")
-    opened_at = F.min(F.when(F.col("action") == "opened", F.col("created_at"))).over(per_pr)
+    numbered = prs.where(F.col("pr_number").isNotNull())
+    opened = (
+        numbered.where(F.col("action") == "opened")
+        .groupBy("repo", "pr_number").agg(F.min("created_at").alias("opened_at"))
+    )
+    first_close = (
+        numbered.where(F.col("action") == "closed")
+        .select("repo", "pr_number", F.col("created_at").alias("closed_at"))
+        .join(opened, ["repo", "pr_number"])
+        .where(F.col("closed_at") >= F.col("opened_at"))
+        .groupBy("repo", "pr_number").agg(F.min("closed_at").alias("closed_at"))
+    )
     return (
-        prs.where(F.col("pr_number").isNotNull() & F.col("action").isin("opened", "closed"))
-        .withColumn("opened_at", opened_at)
-        .where(F.col("opened_at").isNotNull())
-        .groupBy("repo", "pr_number", "opened_at")
-        .agg(F.min(F.when((F.col("action") == "closed")
-                          & (F.col("created_at") >= F.col("opened_at")),
-                          F.col("created_at"))).alias("closed_at"))
+        opened.join(first_close, ["repo", "pr_number"], "left")
         .withColumn(
             "hours_to_close",
             F.timestamp_diff("SECOND", F.col("opened_at"), F.col("closed_at")) / F.lit(3600.0),

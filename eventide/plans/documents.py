@@ -120,7 +120,8 @@ def late_event_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
     within = Window.partitionBy("_block").orderBy("seq").rangeBetween(
         Window.unboundedPreceding, -1)
     framed = (
-        rows.join(before_block, "_block")
+        # One row per block of 2**20 sequence numbers: small and broadcast.
+        rows.join(F.broadcast(before_block), "_block")
         .withColumn("_inside", F.max("event_hour").over(within))
         .withColumn("frontier_hour", F.greatest("_carried", "_inside"))
     )

@@ -45,7 +45,8 @@ def number_in_order(spark: SparkSession, df: DataFrame, order_by: Sequence[str],
             Window.unboundedPreceding, -1)), F.lit(0)),
     ).select("_range", "_offset")
     return (
-        staged.join(offsets, "_range")
+        # One row per range (bounded by the partition count): broadcast.
+        staged.join(F.broadcast(offsets), "_range")
         .withColumn(position_col, F.col("_offset") + F.col("_row") + 1)
         .drop("_range", "_row", "_offset")
     )

@@ -165,7 +165,8 @@ def load_hours(spark: SparkSession, docs: DataFrame, table: str, path: str, work
                    & text_in_interval(F.col("created_at"), iso_text(first),
                                       iso_text(last + ONE_HOUR)))
         .withColumn("_hour", hour_bucket_of_text(F.col("created_at")))
-        .join(wanted, "_hour", "left_semi")
+        # One row per requested hour (bounded by the span): broadcast.
+        .join(F.broadcast(wanted), "_hour", "left_semi")
         .select(
             "_hour",
             is_broken().alias("_broken"),
