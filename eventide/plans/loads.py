@@ -616,3 +616,40 @@ FROM ({sides["push"]}) p JOIN ({sides["pr"]}) r ON p.h = r.h
 
 
 SEQUENTIAL_HOURLY_REPLAY_SQL = _replay_sql()
+
+
+REPLAY_PROGRESS_SCHEMA = (
+    "interval_start timestamp_ntz, push_status string, pr_status string, push_rows bigint, "
+    "pr_rows bigint"
+)
+
+
+def replay_hours(spark: SparkSession, docs: DataFrame, paths: dict[str, str],
+                 hours: Sequence[dt.datetime], progress_path: str) -> DataFrame:
+    """Load hours strictly one after another, writing both fact tables after each hour.
+
+    For callers that need every intermediate state (for example to publish
+    after each hour). Each finished hour appends one row to the progress
+    table at ``progress_path``; a rerun skips the hours already recorded, so a
+    stopped replay resumes after the last finished hour. An hour interrupted
+    before its progress row is simply loaded again, which upserts cannot
+    double. ``paths`` maps ``push_events`` and ``pull_request_events`` to
+    their tables. Returns the progress table.
+    """
+    from eventide.sources.tables import table_exists
+
+    done = set()
+    if table_exists(spark, progress_path):
+        done = {r[0] for r in read_parquet(spark, progress_path, REPLAY_PROGRESS_SCHEMA)
+                .select("interval_start").collect()}
+    for hour in sorted(set(hours) - done):
+        statuses = {table: load_hour(spark, docs, table, path, hour)[0]
+                    for table, path in paths.items()}
+        rows = {table: read_parquet(spark, path, TABLE_SCHEMAS[table]).count()
+                for table, path in paths.items()}
+        spark.createDataFrame(
+            [(hour, statuses["push_events"], statuses["pull_request_events"],
+              rows["push_events"], rows["pull_request_events"])],
+            REPLAY_PROGRESS_SCHEMA,
+        ).write.mode("append").parquet(progress_path)
+    return read_parquet(spark, progress_path, REPLAY_PROGRESS_SCHEMA)

@@ -175,3 +175,32 @@ def test_backfill_in_one_pass_equals_hour_by_hour(spark, tmp_path):
         assert results[("one_pass", table)] == results[("hourly", table)]
     assert (dt.datetime(2015, 1, 1, 2), "ann", "org/a", "x/y", 1) in \
         results[("one_pass", "push_events")]
+
+
+def test_sequential_replay_resumes_and_matches_the_one_pass_report(spark, tmp_path):
+    from eventide.plans.loads import replay_hours
+
+    docs = docs_frame(spark, golden_docs() + [
+        # A made-up broken pull request that fails its hour.
+        doc(51, "PullRequestEvent", "2015-01-01T03:10:00Z", None, "org/a", action="opened",
+            number=1),
+    ])
+    hours = [dt.datetime(2015, 1, 1, h) for h in range(0, 6)]
+    paths = {t: f"{tmp_path}/seq/{t}" for t in ("push_events", "pull_request_events")}
+    for table, path in paths.items():
+        ensure_fact_table(spark, table, path)
+    progress = f"{tmp_path}/seq/progress"
+    replay_hours(spark, docs, paths, hours[:3], progress)     # stops after three hours
+    report = replay_hours(spark, docs, paths, hours, progress)  # resumes
+    rows = sorted(tuple(r) for r in report.collect())
+    assert [r[0] for r in rows] == hours
+    assert [r[2] for r in rows] == ["loaded"] * 3 + ["failed"] + ["loaded"] * 2
+    assert [r[3] for r in rows] == [2, 3, 4, 4, 4, 4]
+    assert [r[4] for r in rows] == [0, 0, 0, 0, 1, 2]
+    one_pass = {}
+    for table in paths:
+        path = f"{tmp_path}/one/{table}"
+        ensure_fact_table(spark, table, path)
+        load_hours(spark, docs, table, path, f"{tmp_path}/one", hours)
+        one_pass[table] = rows_of(spark, path, table)
+        assert rows_of(spark, paths[table], table) == one_pass[table]
