@@ -1,16 +1,17 @@
 """Telling indoor from outdoor sensors by temperature and time of reading.
 
-Readings whose placement is exactly ``In`` or ``Out`` train a gradient-boosted
-tree classifier on the temperature, the hour of day and the month of the
+Readings whose placement is exactly ``In`` or ``Out`` train a random-forest
+classifier on the temperature, the hour of day and the month of the
 reading; readings whose placement label is anything else (another case, extra
 spaces, missing) are then labelled by the model. Training and scoring are
-Spark ML pipelines, so both run distributed over the whole table.
+Spark ML pipelines, so both run distributed over the whole table; the forest's
+trees are grown together, one pass over the data per tree level.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import Imputer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -41,8 +42,8 @@ def train_placement_model(labelled: DataFrame, seed: int = 7) -> PipelineModel:
     imputer = Imputer(inputCols=FEATURES, outputCols=[f"{c}_i" for c in FEATURES],
                       strategy="median")
     assembler = VectorAssembler(inputCols=[f"{c}_i" for c in FEATURES], outputCol="features")
-    trees = GBTClassifier(featuresCol="features", labelCol="label", maxDepth=4, maxIter=20,
-                          seed=seed)
+    trees = RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=30,
+                                   maxDepth=6, seed=seed)
     return Pipeline(stages=[imputer, assembler, trees]).fit(labelled)
 
 
