@@ -172,6 +172,46 @@ def approx_unique_contributors(spark: SparkSession, tables_dir: str,
             "contributors_estimate"))
 
 
+def repository_weekly_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per Monday week and repo: pushes, commits, distinct pushers, PRs opened and closed.
+
+    Distinct pushers are counted over the week itself; summing the daily
+    mart's ``unique_contributors`` would count a person once per active day.
+    """
+    pushes, prs = _facts(spark, tables_dir)
+    facts = _both(pushes, prs)
+    return facts.groupBy(
+        F.to_date(F.date_trunc("week", F.col("created_at"))).alias("week_start"), "repo"
+    ).agg(
+        _zero("_push").alias("pushes"),
+        _zero("commit_count").alias("commits"),
+        F.count_distinct(F.when(F.col("_push") == 1, F.col("actor"))).alias("contributors"),
+        F.count(F.when(F.col("action") == "opened", 1)).alias("prs_opened"),
+        F.count(F.when(F.col("action") == "closed", 1)).alias("prs_closed"),
+    )
+
+
+def daily_contributor_sketches(pushes: DataFrame, lg_config_k: int = 12) -> DataFrame:
+    """One HLL sketch of pushing actors per (day, repo), small enough to store beside the mart."""
+    return pushes.groupBy(F.to_date("created_at").alias("event_date"), "repo").agg(
+        F.hll_sketch_agg("actor", lg_config_k).alias("contributors_sketch"))
+
+
+def repository_contributors_over_span(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct pushers per repo over the whole span, merged from daily sketches.
+
+    Daily sketches are unioned per repo instead of rescanning the facts, so a
+    dashboard can answer any span from one small row per day and repo.
+    """
+    pushes, _ = _facts(spark, tables_dir)
+    return daily_contributor_sketches(pushes).groupBy("repo").agg(
+        F.min("event_date").alias("first_day"),
+        F.max("event_date").alias("last_day"),
+        F.hll_sketch_estimate(F.hll_union_agg("contributors_sketch")).alias(
+            "contributors_estimate"),
+    )
+
+
 # What these analyses return, stated in DuckDB SQL; each reads the facts
 # through the same statements as the extraction.
 def _facts_sql() -> str:
@@ -264,3 +304,15 @@ SELECT CAST(created_at AS DATE) AS event_date, action, count(*) AS facts,
        count(DISTINCT repo) AS repos, count(DISTINCT actor) AS actors
 FROM pr_facts GROUP BY ALL
 """
+
+REPOSITORY_WEEKLY_STATS_SQL = _facts_sql() + """
+, b AS (SELECT created_at, repo, actor, commit_count, 1 AS is_push, NULL AS action FROM push_facts
+        UNION ALL SELECT created_at, repo, actor, NULL, 0, action FROM pr_facts)
+SELECT CAST(date_trunc('week', created_at) AS DATE) AS week_start, repo,
+       CAST(sum(is_push) AS BIGINT) AS pushes,
+       CAST(coalesce(sum(commit_count), 0) AS BIGINT) AS commits,
+       count(DISTINCT actor) FILTER (WHERE is_push = 1) AS contributors,
+       count(*) FILTER (WHERE action = 'opened') AS prs_opened,
+       count(*) FILTER (WHERE action = 'closed') AS prs_closed
+FROM b GROUP BY ALL
+"""

@@ -67,3 +67,16 @@ def test_temperature_band_within_one_percent_of_rank(spark, folder):
         rank = -(-pct * n // 100)
         window = temps[max(0, math.floor(rank - 0.01 * n) - 1):math.ceil(rank + 0.01 * n)]
         assert value in window
+
+
+def test_span_contributors_from_daily_sketches_within_ten_percent(spark, folder):
+    pushes = push_facts(read_event_docs(spark, folder))
+    exact = {r[0]: (r[1], r[2], r[3]) for r in pushes.groupBy("repo").agg(
+        F.min(F.to_date("created_at")), F.max(F.to_date("created_at")),
+        F.count_distinct("actor")).collect()}
+    estimate = {r[0]: tuple(r)[1:] for r in
+                activity.repository_contributors_over_span(spark, folder).collect()}
+    assert set(estimate) == set(exact)
+    for repo, (first, last, n) in exact.items():
+        assert estimate[repo][:2] == (first, last)
+        assert abs(estimate[repo][2] - n) <= math.ceil(0.10 * n)

@@ -41,6 +41,7 @@ CASES = [
     ("activity", "new_contributors_per_day", "NEW_CONTRIBUTORS_PER_DAY_SQL"),
     ("activity", "weekly_user_activity", "WEEKLY_USER_ACTIVITY_SQL"),
     ("activity", "pull_request_daily_actions", "PULL_REQUEST_DAILY_ACTIONS_SQL"),
+    ("activity", "repository_weekly_stats", "REPOSITORY_WEEKLY_STATS_SQL"),
     ("quality", "fact_contract_check", "FACT_CONTRACT_CHECK_SQL"),
     ("quality", "natural_key_collisions", "NATURAL_KEY_COLLISIONS_SQL"),
     ("quality", "push_upsert_changes", "PUSH_UPSERT_CHANGES_SQL"),
