@@ -12,8 +12,9 @@ is done in one pass rather than a loop over hours: every document is assigned
 to the hourly interval whose text bounds hold it, hours with a broken document
 are dropped whole, and within a key the later hour and then the higher ``seq``
 wins, which is exactly what loading the hours one after another would leave.
-Fact tables are Parquet folders partitioned by ``event_date``; only touched
-dates are rewritten.
+Fact tables are Parquet folders partitioned by the day of ``created_at``, or by
+its hour for large tables; a load rewrites only the partitions its keys fall
+in.
 """
 
 from __future__ import annotations
@@ -45,7 +46,9 @@ from eventide.schemas import (
     PULL_REQUEST_FACT_SCHEMA,
     PUSH_FACT_COLUMNS,
     PUSH_FACT_SCHEMA,
+    FACT_GRANULARITY,
     TABLE_SCHEMAS,
+    fact_table_schema,
 )
 from eventide.session import run_folder
 from eventide.sources import read_event_docs, read_table
@@ -98,9 +101,29 @@ def hours_between(first: dt.datetime, last: dt.datetime) -> list[dt.datetime]:
     return [first + i * ONE_HOUR for i in range(count)]
 
 
-def with_event_date(facts: DataFrame) -> DataFrame:
-    """Facts with the ``event_date`` partition column derived from ``created_at``."""
-    return facts.withColumn("event_date", F.to_date("created_at"))
+def with_partition(facts: DataFrame, partition: str) -> DataFrame:
+    """Facts with their partition column (``event_date`` or ``event_hour``) of ``created_at``."""
+    if partition == "event_date":
+        return facts.withColumn("event_date", F.to_date("created_at"))
+    text = F.col("created_at").cast("string")
+    return facts.withColumn(partition, F.concat(F.substring(text, 1, 10), F.lit("T"),
+                                                F.substring(text, 12, 2)))
+
+
+def day_of_partition(value) -> dt.date:
+    """The day of a fact partition value (a date, or an 'YYYY-MM-DDTHH' hour)."""
+    return value if isinstance(value, dt.date) else dt.date.fromisoformat(str(value)[:10])
+
+
+def fact_partition(spark: SparkSession, path: str) -> str:
+    """The partition column a fact table was created with (day unless it has hour folders)."""
+    from eventide.sources.tables import partition_columns
+    return "event_hour" if "event_hour" in partition_columns(spark, path) else "event_date"
+
+
+def read_facts(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """A fact table with its stored layout; reads also when it holds no rows yet."""
+    return read_parquet(spark, path, fact_table_schema(table, fact_partition(spark, path)))
 
 
 def fact_path(folder: str, table: str) -> str:
@@ -108,13 +131,17 @@ def fact_path(folder: str, table: str) -> str:
 
 
 def ensure_fact_table(spark: SparkSession, table: str, path: str,
-                      seed: DataFrame | None = None) -> bool:
-    """Create a fact table if it is missing, starting from ``seed`` facts when given."""
+                      seed: DataFrame | None = None, granularity: str = "day") -> bool:
+    """Create a fact table if it is missing, starting from ``seed`` facts when given.
+
+    ``granularity`` is ``day`` or ``hour``: choose hour partitions when one day
+    of facts is large, so an hourly load rewrites an hour rather than a day.
+    """
     spec = FACT_TABLES[table]
-    rows = with_event_date(seed.select(*spec.columns)) if seed is not None else None
-    if rows is None:
-        rows = with_event_date(spark.createDataFrame([], spec.schema))
-    return ensure_table(spark, path, spec.schema, "event_date", rows)
+    partition = FACT_GRANULARITY[granularity]
+    rows = seed.select(*spec.columns) if seed is not None else spark.createDataFrame(
+        [], spec.schema)
+    return ensure_table(spark, path, spec.schema, partition, with_partition(rows, partition))
 
 
 def load_hour(spark: SparkSession, docs: DataFrame, table: str, path: str,
@@ -127,8 +154,9 @@ def load_hour(spark: SparkSession, docs: DataFrame, table: str, path: str,
     if batch.where(is_broken()).limit(1).count():
         return "failed", 0
     facts = latest_per_key(_fact_rows(batch, table), FACT_KEY, ["seq"], spec.columns[3:])
-    written, _ = upsert_by_key(spark, with_event_date(facts), path, FACT_KEY, spec.columns,
-                               "event_date")
+    partition = fact_partition(spark, path)
+    written, _ = upsert_by_key(spark, with_partition(facts, partition), path, FACT_KEY,
+                               spec.columns, partition)
     return "loaded", written
 
 
@@ -205,7 +233,9 @@ def load_hours(spark: SparkSession, docs: DataFrame, table: str, path: str, work
     failed = failures.get["failed"]
     good = staged.where(~F.col("_hour").isin(*[F.lit(h) for h in failed])) if failed else staged
     facts = latest_per_key(good, FACT_KEY, ["_hour", "seq"], spec.columns[3:])
-    upsert_by_key(spark, with_event_date(facts), path, FACT_KEY, spec.columns, "event_date")
+    partition = fact_partition(spark, path)
+    upsert_by_key(spark, with_partition(facts, partition), path, FACT_KEY, spec.columns,
+                  partition)
     return report
 
 
@@ -224,7 +254,7 @@ def _hourly_load_job(spark: SparkSession, tables_dir: str, table: str,
     folder = run_folder(spark, f"{table}_hourly_load")
     path = _start_tables(spark, tables_dir, folder, [table])[table]
     load_hour(spark, read_event_docs(spark, tables_dir), table, path, start)
-    return read_published(spark, path, FACT_TABLES[table].columns, TABLE_SCHEMAS[table])
+    return read_facts(spark, path, table).select(*FACT_TABLES[table].columns)
 
 
 def push_events_hourly_load(spark: SparkSession, tables_dir: str,
@@ -249,7 +279,7 @@ def event_load_hourly(spark: SparkSession, tables_dir: str,
     for table, path in paths.items():
         status, written = load_hour(spark, docs, table, path, start)
         outcomes.append(
-            read_parquet(spark, path, TABLE_SCHEMAS[table]).agg(
+            read_facts(spark, path, table).agg(
                 F.count(F.lit(1)).alias("total_rows")).select(
                 F.lit(table).alias("fact_table"), F.lit(status).alias("status"),
                 F.lit(written).cast("long").alias("batch_rows"), "total_rows"))
@@ -262,7 +292,7 @@ def _backfill_job(spark: SparkSession, tables_dir: str, table: str,
     path = _start_tables(spark, tables_dir, folder, [table])[table]
     load_hours(spark, read_event_docs(spark, tables_dir), table, path, folder,
                hours_between(first, last))
-    return read_published(spark, path, FACT_TABLES[table].columns, TABLE_SCHEMAS[table])
+    return read_facts(spark, path, table).select(*FACT_TABLES[table].columns)
 
 
 def push_events_backfill(spark: SparkSession, tables_dir: str,
@@ -311,9 +341,17 @@ def catchup_after_stop(spark: SparkSession, tables_dir: str,
 
 
 def fact_row_counts(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
-    """Rows per (table_name, event_date) of fact tables."""
+    """Rows per (table_name, event_date) of fact or mart tables, from partition values."""
+    def table(name: str, path: str) -> DataFrame:
+        if name not in FACT_TABLES:
+            return read_parquet(spark, path, TABLE_SCHEMAS[name])
+        facts = read_facts(spark, path, name)
+        if "event_hour" in facts.columns:
+            facts = facts.withColumn("event_date", F.to_date(F.substring("event_hour", 1, 10)))
+        return facts
+
     return union_padded(*[
-        read_parquet(spark, path, TABLE_SCHEMAS[name]).groupBy("event_date").count()
+        table(name, path).groupBy("event_date").count()
         .select(F.lit(name).alias("table_name"), "event_date",
                 F.col("count").alias("row_count"))
         for name, path in paths.items()
@@ -377,8 +415,8 @@ def event_backfill_full(spark: SparkSession, tables_dir: str,
     docs = read_event_docs(spark, tables_dir)
     for table, path in paths.items():
         load_hours(spark, docs, table, path, folder, hours_between(first, last))
-    pushes = read_parquet(spark, paths["push_events"], TABLE_SCHEMAS["push_events"])
-    prs = read_parquet(spark, paths["pull_request_events"], TABLE_SCHEMAS["pull_request_events"])
+    pushes = read_facts(spark, paths["push_events"], "push_events")
+    prs = read_facts(spark, paths["pull_request_events"], "pull_request_events")
     days = days_between(first.date(), last.date())
     mart_paths = {}
     for mart in MART_BUILDERS:
@@ -645,7 +683,7 @@ def replay_hours(spark: SparkSession, docs: DataFrame, paths: dict[str, str],
     for hour in sorted(set(hours) - done):
         statuses = {table: load_hour(spark, docs, table, path, hour)[0]
                     for table, path in paths.items()}
-        rows = {table: read_parquet(spark, path, TABLE_SCHEMAS[table]).count()
+        rows = {table: read_facts(spark, path, table).count()
                 for table, path in paths.items()}
         spark.createDataFrame(
             [(hour, statuses["push_events"], statuses["pull_request_events"],

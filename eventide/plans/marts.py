@@ -53,8 +53,9 @@ def days_between(first: dt.date, last: dt.date) -> list[dt.date]:
 def facts_on_days(facts: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
     """Facts with ``first <= created_at < last + 1 day``.
 
-    The time range reaches the Parquet scan; when the facts carry the
-    ``event_date`` partition column, it also prunes partitions.
+    The time range reaches the Parquet scan; when the facts carry an
+    ``event_date`` or ``event_hour`` partition column, it also prunes
+    partitions to those days.
     """
     start = dt.datetime.combine(first, dt.time())
     end = dt.datetime.combine(last + dt.timedelta(days=1), dt.time())
@@ -62,6 +63,9 @@ def facts_on_days(facts: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
                           & (F.col("created_at") < F.lit(end).cast("timestamp_ntz")))
     if "event_date" in facts.columns:
         bounded = bounded.where(F.col("event_date").between(F.lit(first), F.lit(last)))
+    if "event_hour" in facts.columns:
+        bounded = bounded.where(F.col("event_hour").between(
+            F.lit(f"{first.isoformat()}T00"), F.lit(f"{last.isoformat()}T23")))
     return bounded
 
 

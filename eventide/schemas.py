@@ -102,10 +102,24 @@ REPOSITORY_STATS_COLUMNS = [
 QUARANTINE_SCHEMA = "seq bigint, id string, type string, reason string"
 QUARANTINE_COLUMNS = ["seq", "id", "type", "reason"]
 
-# Stored layout of the managed tables, partition column included.
+# Fact tables are partitioned by the day (``event_date``) or, for large
+# tables, the hour (``event_hour``, 'YYYY-MM-DDTHH') of ``created_at``. A key
+# never changes hour, so with hour partitions an hourly load rewrites one or
+# two hours instead of a whole day; a day is then read as 24 partitions.
+FACT_PARTITION_TYPES = {"event_date": "date", "event_hour": "string"}
+FACT_GRANULARITY = {"day": "event_date", "hour": "event_hour"}
+
+
+def fact_table_schema(table: str, partition: str = "event_date") -> str:
+    """Stored layout of a fact table with the given partition column."""
+    base = PUSH_FACT_SCHEMA if table == "push_events" else PULL_REQUEST_FACT_SCHEMA
+    return f"{base}, {partition} {FACT_PARTITION_TYPES[partition]}"
+
+
+# Stored layout of the managed tables, partition column included (day-partitioned facts).
 TABLE_SCHEMAS = {
-    "push_events": PUSH_FACT_SCHEMA + ", event_date date",
-    "pull_request_events": PULL_REQUEST_FACT_SCHEMA + ", event_date date",
+    "push_events": fact_table_schema("push_events"),
+    "pull_request_events": fact_table_schema("pull_request_events"),
     "user_activity": USER_ACTIVITY_SCHEMA,
     "repository_stats": REPOSITORY_STATS_SCHEMA,
 }

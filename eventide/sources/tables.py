@@ -36,6 +36,20 @@ def _hadoop_path(spark: SparkSession, path: str):
     return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def partition_columns(spark: SparkSession, path: str) -> list[str]:
+    """Names of the top-level partition folders (``name=value``) of the table at ``path``."""
+    located = _hadoop_path(spark, path)
+    if located is None:
+        return []
+    hadoop_path, fs = located
+    if not fs.exists(hadoop_path):
+        return []
+    names = {status.getPath().getName().split("=", 1)[0]
+             for status in fs.listStatus(hadoop_path)
+             if status.isDirectory() and "=" in status.getPath().getName()}
+    return sorted(names)
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     """Whether a table folder exists at ``path`` (it may hold no rows)."""
     located = _hadoop_path(spark, path)

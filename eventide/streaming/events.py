@@ -10,9 +10,22 @@ from pyspark.sql import functions as F
 from eventide.functions import hour_of_text
 from eventide.operators import latest_per_key
 from eventide.plans.facts import pull_request_rows, push_rows, quarantined
-from eventide.plans.loads import FACT_TABLES, ensure_fact_table, fact_row_counts, with_event_date
+from eventide.plans.loads import (
+    FACT_TABLES,
+    day_of_partition,
+    ensure_fact_table,
+    fact_partition,
+    fact_row_counts,
+    read_facts,
+    with_partition,
+)
 from eventide.plans.marts import MART_BUILDERS, ensure_mart, refresh_days
-from eventide.schemas import EVENT_DOC_SCHEMA, FACT_KEY, QUARANTINE_COLUMNS, TABLE_SCHEMAS
+from eventide.schemas import (
+    EVENT_DOC_SCHEMA,
+    FACT_KEY,
+    QUARANTINE_COLUMNS,
+    TABLE_SCHEMAS,
+)
 from eventide.session import run_folder
 from eventide.sources import read_table, stream_files
 from eventide.sources.tables import read_parquet, read_published, upsert_by_key
@@ -55,14 +68,14 @@ class EventBatchLoader:
                 spec = FACT_TABLES[table]
                 rows = latest_per_key(FACT_ROWS[table](batch), FACT_KEY, ["seq"],
                                       spec.columns[3:])
-                _, days = upsert_by_key(spark, with_event_date(rows), path, FACT_KEY,
-                                        spec.columns, "event_date")
-                touched.update(days)
+                partition = fact_partition(spark, path)
+                _, parts = upsert_by_key(spark, with_partition(rows, partition), path, FACT_KEY,
+                                         spec.columns, partition)
+                touched.update(day_of_partition(p) for p in parts)
             if self.marts and touched:
-                pushes = read_parquet(spark, self.facts["push_events"],
-                                      TABLE_SCHEMAS["push_events"])
-                prs = read_parquet(spark, self.facts["pull_request_events"],
-                                   TABLE_SCHEMAS["pull_request_events"])
+                pushes = read_facts(spark, self.facts["push_events"], "push_events")
+                prs = read_facts(spark, self.facts["pull_request_events"],
+                                 "pull_request_events")
                 for mart, path in self.marts.items():
                     refresh_days(spark, mart, pushes, prs, path, sorted(touched))
         finally:
@@ -99,8 +112,8 @@ def streaming_push_events_upsert(spark: SparkSession, tables_dir: str) -> DataFr
     folder = run_folder(spark, "stream_push_events")
     facts = _seeded_facts(spark, tables_dir, folder, ["push_events"])
     _run_loader(spark, tables_dir, folder, EventBatchLoader(facts))
-    return read_published(spark, facts["push_events"], FACT_TABLES["push_events"].columns,
-                          TABLE_SCHEMAS["push_events"])
+    return read_facts(spark, facts["push_events"], "push_events").select(
+        *FACT_TABLES["push_events"].columns)
 
 
 def streaming_pull_request_events_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -108,9 +121,8 @@ def streaming_pull_request_events_upsert(spark: SparkSession, tables_dir: str) -
     folder = run_folder(spark, "stream_pull_request_events")
     facts = _seeded_facts(spark, tables_dir, folder, ["pull_request_events"])
     _run_loader(spark, tables_dir, folder, EventBatchLoader(facts))
-    return read_published(spark, facts["pull_request_events"],
-                          FACT_TABLES["pull_request_events"].columns,
-                          TABLE_SCHEMAS["pull_request_events"])
+    return read_facts(spark, facts["pull_request_events"], "pull_request_events").select(
+        *FACT_TABLES["pull_request_events"].columns)
 
 
 def _streaming_mart(spark: SparkSession, tables_dir: str, mart: str) -> DataFrame:

@@ -63,6 +63,19 @@ def test_day_refresh_prunes_fact_partitions(spark, folder, tmp_path):
     assert "2015-01-06" in plan
 
 
+def test_day_refresh_prunes_hour_partitions(spark, folder, tmp_path):
+    path = f"{tmp_path}/push_events"
+    ensure_fact_table(spark, "push_events", path, read_table(spark, folder, "dwh_push_events"),
+                      granularity="hour")
+    from eventide.plans.loads import read_facts
+    pushes = read_facts(spark, path, "push_events")
+    day = dt.date(2015, 1, 6)
+    plan = plan_of(user_activity(facts_on_days(pushes, day, day),
+                                 facts_on_days(pushes.limit(0), day, day)))
+    assert "PartitionFilters: [isnotnull(event_hour" in plan
+    assert "2015-01-06T00" in plan and "2015-01-06T23" in plan
+
+
 def test_daily_top_lists_limit_groups_before_the_shuffle(spark, folder):
     assert "WindowGroupLimit" in plan_of(activity.daily_top_actors(spark, folder))
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from eventide.plans.loads import (
     ensure_fact_table,
+    read_facts,
     hours_between,
     load_hour,
     load_hours,
@@ -29,7 +30,10 @@ DAY1, DAY2 = dt.date(2015, 1, 1), dt.date(2015, 1, 2)
 def rows_of(spark, path, table):
     columns = {"push_events": PUSH_FACT_COLUMNS, "pull_request_events": PULL_REQUEST_FACT_COLUMNS,
                "user_activity": USER_ACTIVITY_COLUMNS}[table]
-    frame = read_parquet(spark, path, TABLE_SCHEMAS[table]).select(*columns)
+    if table in ("push_events", "pull_request_events"):
+        frame = read_facts(spark, path, table).select(*columns)
+    else:
+        frame = read_parquet(spark, path, TABLE_SCHEMAS[table]).select(*columns)
     return sorted(tuple(r) for r in frame.collect())
 
 
@@ -145,7 +149,8 @@ def test_failed_publish_leaves_the_old_partition_readable(spark, loaded):
     assert rows_of(spark, marts["user_activity"], "user_activity") == before
 
 
-def test_backfill_in_one_pass_equals_hour_by_hour(spark, tmp_path):
+@pytest.mark.parametrize("granularity", ["day", "hour"])
+def test_backfill_in_one_pass_equals_hour_by_hour(spark, tmp_path, granularity):
     docs = docs_frame(spark, golden_docs() + [
         # Made-up edge rows: an on-the-hour '+00:00' time loads with the previous hour,
         # and a broken pull request fails its hour.
@@ -160,7 +165,7 @@ def test_backfill_in_one_pass_equals_hour_by_hour(spark, tmp_path):
     for mode in ("one_pass", "hourly"):
         for table in ("push_events", "pull_request_events"):
             path = f"{tmp_path}/{mode}/{table}"
-            ensure_fact_table(spark, table, path)
+            ensure_fact_table(spark, table, path, granularity=granularity)
             if mode == "one_pass":
                 report = load_hours(spark, docs, table, path, f"{tmp_path}/{mode}", hours)
                 if table == "pull_request_events":
