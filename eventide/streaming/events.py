@@ -32,6 +32,8 @@ from eventide.sources.tables import read_parquet, read_published, upsert_by_key
 from eventide.streaming.runner import run_available
 
 FACT_ROWS = {"push_events": push_rows, "pull_request_events": pull_request_rows}
+# Files per micro-batch: bounds what one batch persists and rewrites.
+FILES_PER_BATCH = 1000
 
 
 def document_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
@@ -103,7 +105,7 @@ def _seeded_marts(spark: SparkSession, tables_dir: str, folder: str,
 
 def _run_loader(spark: SparkSession, tables_dir: str, folder: str,
                 loader: EventBatchLoader) -> None:
-    run_available(document_stream(spark, tables_dir, "event_docs.parquet"),
+    run_available(document_stream(spark, tables_dir, "event_docs.parquet", FILES_PER_BATCH),
                   f"{folder}/checkpoint", loader)
 
 
@@ -210,7 +212,8 @@ def streaming_hourly_event_counts(spark: SparkSession, tables_dir: str) -> DataF
     from eventide.sources.tables import ensure_table
     ensure_table(spark, target, "window_start timestamp_ntz, type string, events bigint, "
                                 "_day date", "_day")
-    counts = hourly_event_counts_stream(document_stream(spark, tables_dir, "event_docs.parquet"))
+    counts = hourly_event_counts_stream(
+        document_stream(spark, tables_dir, "event_docs.parquet", FILES_PER_BATCH))
     run_available(counts, f"{folder}/checkpoint",
                   KeyedMerge(target, ["window_start", "type"], HOURLY_COUNT_COLUMNS, "_day"),
                   output_mode="update")
