@@ -44,7 +44,11 @@ def train_placement_model(labelled: DataFrame, seed: int = 7) -> PipelineModel:
     assembler = VectorAssembler(inputCols=[f"{c}_i" for c in FEATURES], outputCol="features")
     trees = RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=30,
                                    maxDepth=6, seed=seed)
-    return Pipeline(stages=[imputer, assembler, trees]).fit(labelled)
+    fitted = Pipeline(stages=[imputer, assembler, trees]).fit(labelled)
+    # A copied model carries no training summary; the summary keeps a reference
+    # to the session, which cannot be shipped to executors once the session
+    # has tracked observed metrics.
+    return PipelineModel(stages=[*fitted.stages[:-1], fitted.stages[-1].copy()])
 
 
 def predict_placement(model: PipelineModel, rows: DataFrame) -> DataFrame:

@@ -32,3 +32,14 @@ def test_labels_every_misspelled_placement(spark, data_root):
     raw = read_table(spark, folder, "sensor_readings")
     assert out.count() == raw.where(~F.col("out_in").isin("In", "Out")).count()
     assert {r[0] for r in out.select("predicted_placement").distinct().collect()} <= {"In", "Out"}
+
+
+def test_scoring_works_after_observed_metrics_in_the_session(spark, data_root, tmp_path):
+    from pyspark.sql import Observation
+
+    folder = os.path.join(data_root, "sf0.001")
+    metrics = Observation("rows_written")
+    read_table(spark, folder, "sensor_readings").observe(
+        metrics, F.count(F.lit(1)).alias("rows")).write.parquet(str(tmp_path / "copy"))
+    assert metrics.get["rows"] > 0
+    sensor_placement_classifier(spark, folder).write.format("noop").mode("overwrite").save()
