@@ -5,6 +5,7 @@ from eventide.functions.columns import (
     commit_count,
     day_first_date,
     event_time,
+    format_time,
     hour_bucket_of_text,
     hour_of_text,
     iso_text,
@@ -16,6 +17,7 @@ __all__ = [
     "commit_count",
     "day_first_date",
     "event_time",
+    "format_time",
     "hour_bucket_of_text",
     "hour_of_text",
     "iso_text",

@@ -26,6 +26,18 @@ def iso_text(moment: datetime) -> str:
     return moment.strftime("%Y-%m-%dT%H:%M:%SZ")
 
 
+def format_time(moment: Column, unit: str = "second") -> Column:
+    """A ``timestamp_ntz`` as ISO text: ``YYYY-MM-DDTHH:MM:SSZ`` (``second``) or ``YYYY-MM-DD`` (``day``).
+
+    Built from the value's own text rather than ``date_format``, which passes
+    the value through the session time zone.
+    """
+    text = moment.cast("string")
+    if unit == "day":
+        return F.substring(text, 1, 10)
+    return F.concat(F.substring(text, 1, 10), F.lit("T"), F.substring(text, 12, 8), F.lit("Z"))
+
+
 def event_time(text: Column) -> Column:
     """Event time from ISO text: the first 19 characters as ``timestamp_ntz``."""
     return F.substring(text, 1, 19).cast("timestamp_ntz")

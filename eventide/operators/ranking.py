@@ -23,6 +23,14 @@ def top_k_per_group(df: DataFrame, partition_by: Sequence[str | Column],
     )
 
 
+def first_document(df: DataFrame, order_by: Sequence[str | Column]) -> DataFrame:
+    """The first row in ``order_by`` order (none for an empty input), as a repeatable sample.
+
+    Plans as a per-task top-1 merged into one row, never a full sort.
+    """
+    return df.orderBy(*order_by).limit(1)
+
+
 def tag_first_k(df: DataFrame, partition_by: Sequence[str | Column],
                 orderings: Mapping[str, Sequence[Column]], k: int,
                 tag_col: str) -> DataFrame:

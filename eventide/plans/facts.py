@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.functions import clean_ref, commit_count, event_time
+from eventide.functions import clean_ref, commit_count, event_time, text_in_interval
 from eventide.operators import latest_per_key
 from eventide.schemas import (
     FACT_KEY,
@@ -90,6 +90,16 @@ def pull_request_facts(docs: DataFrame) -> DataFrame:
     ).select(*PULL_REQUEST_FACT_COLUMNS)
 
 
+def push_events(docs: DataFrame, start: str, end: str) -> DataFrame:
+    """Push facts of the documents whose ``created_at`` text lies in ``[start, end)``."""
+    return push_facts(docs.where(text_in_interval(F.col("created_at"), start, end)))
+
+
+def pull_request_events(docs: DataFrame, start: str, end: str) -> DataFrame:
+    """Pull-request facts of the documents whose ``created_at`` text lies in ``[start, end)``."""
+    return pull_request_facts(docs.where(text_in_interval(F.col("created_at"), start, end)))
+
+
 def quarantined(docs: DataFrame) -> DataFrame:
     """Push and pull-request documents that cannot become facts, with the reason."""
     return (
