@@ -52,7 +52,7 @@ from eventide.schemas import (
 )
 from eventide.session import run_folder
 from eventide.sources import read_event_docs, read_table
-from eventide.sources.tables import ensure_table, read_parquet, read_published, upsert_by_key
+from eventide.sources.tables import ensure_table, read_parquet, upsert_by_key
 
 ONE_HOUR = dt.timedelta(hours=1)
 # Span of the scheduled hourly runs: first and last interval start.

@@ -24,11 +24,12 @@ from eventide.schemas import (
     EVENT_DOC_SCHEMA,
     FACT_KEY,
     QUARANTINE_COLUMNS,
+    QUARANTINE_SCHEMA,
     TABLE_SCHEMAS,
 )
 from eventide.session import run_folder
 from eventide.sources import read_table, stream_files
-from eventide.sources.tables import read_parquet, read_published, upsert_by_key
+from eventide.sources.tables import ensure_table, read_published, table_exists, upsert_by_key
 from eventide.streaming.runner import run_available
 
 FACT_ROWS = {"push_events": push_rows, "pull_request_events": pull_request_rows}
@@ -164,13 +165,10 @@ def streaming_bad_document_quarantine(spark: SparkSession, tables_dir: str) -> D
     folder = run_folder(spark, "stream_quarantine")
     target = f"{folder}/quarantine"
     _run_loader(spark, tables_dir, folder, EventBatchLoader({}, {}, target))
-    return read_published(spark, target, QUARANTINE_COLUMNS) if _exists(spark, target) else \
-        spark.createDataFrame([], "seq bigint, id string, type string, reason string")
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    from eventide.sources.tables import table_exists
-    return table_exists(spark, path)
+    if not table_exists(spark, target):
+        # No micro-batch ran, so nothing was quarantined.
+        return spark.createDataFrame([], QUARANTINE_SCHEMA)
+    return read_published(spark, target, QUARANTINE_COLUMNS)
 
 
 @dataclass
@@ -209,7 +207,6 @@ def streaming_hourly_event_counts(spark: SparkSession, tables_dir: str) -> DataF
     """Distinct events per one-hour window and type from the document stream, late ones included."""
     folder = run_folder(spark, "stream_hourly_counts")
     target = f"{folder}/hourly_event_counts"
-    from eventide.sources.tables import ensure_table
     ensure_table(spark, target, "window_start timestamp_ntz, type string, events bigint, "
                                 "_day date", "_day")
     counts = hourly_event_counts_stream(
