@@ -103,12 +103,15 @@ def late_event_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
     ``seq``. It is a running maximum over the whole arrival order, computed
     without a single global window: rows are cut into blocks of ``seq``, the
     per-block maxima are combined into a running maximum over blocks (one row
-    per block), and each block then orders only its own rows.
+    per block), and each block then orders only its own rows. Exact copies
+    share ``seq``; they are counted into one row first (so a much-copied
+    document cannot swell a block) and each late row is emitted once per copy.
     """
     docs = read_event_docs(spark, tables_dir)
     rows = (
         docs.where(F.col("created_at").isNotNull())
-        .select("seq", "id", hour_of_text(F.col("created_at")).alias("event_hour"))
+        .groupBy("seq", "id", hour_of_text(F.col("created_at")).alias("event_hour"))
+        .agg(F.count(F.lit(1)).alias("_copies"))
         .withColumn("_block", F.floor(F.col("seq") / FRONTIER_BLOCK))
     )
     block_max = rows.groupBy("_block").agg(F.max("event_hour").alias("_block_max"))
@@ -127,6 +130,7 @@ def late_event_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     return (
         framed.where(F.col("event_hour") < F.col("frontier_hour"))
+        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
         .select(
             "seq", "id", "event_hour", "frontier_hour",
             F.timestamp_diff("HOUR", F.col("event_hour"), F.col("frontier_hour"))
