@@ -29,7 +29,13 @@ from eventide.schemas import (
 )
 from eventide.session import run_folder
 from eventide.sources import read_table, stream_files
-from eventide.sources.tables import ensure_table, read_published, table_exists, upsert_by_key
+from eventide.sources.tables import (
+    ensure_table,
+    read_parquet,
+    read_published,
+    table_exists,
+    upsert_by_key,
+)
 from eventide.streaming.runner import run_available
 
 FACT_ROWS = {"push_events": push_rows, "pull_request_events": pull_request_rows}
@@ -186,42 +192,70 @@ class KeyedMerge:
 
 
 HOURLY_COUNT_COLUMNS = ["window_start", "type", "events"]
+SEEN_ID_SCHEMA = "window_start timestamp_ntz, type string, id string, batch_id bigint, _day date"
+HOURLY_COUNT_SCHEMA = "window_start timestamp_ntz, type string, events bigint, _day date"
 
 
-def hourly_event_counts_stream(docs: DataFrame) -> DataFrame:
-    """Distinct ids per event-time hour and type, updated as documents arrive.
-
-    Deduplication state holds every (hour, type, id) seen, so redeliveries
-    and repeated rows count once however late they arrive.
+@dataclass
+class HourlyCountLoader:
+    """Keeps distinct events per event-time hour and type current, one micro-batch at a time.
+
+    The ids already counted live in a table partitioned by day (``seen``), not
+    in stream state. A batch is first reduced to its distinct (hour, type, id)
+    rows, which combines repeated and redelivered documents before any
+    shuffle; ids not seen in an earlier batch are inserted; then every hour
+    the batch touched is recounted from the table. A replayed batch finds the
+    same earlier batches and rewrites the same rows, so it cannot count twice.
     """
-    return (
-        docs.where(F.col("created_at").isNotNull())
-        .select(hour_of_text(F.col("created_at")).alias("window_start"), "type", "id")
-        .dropDuplicates(["window_start", "type", "id"])
-        .groupBy("window_start", "type").agg(F.count(F.lit(1)).alias("events"))
-        .withColumn("_day", F.to_date("window_start"))
-    )
+
+    seen: str
+    counts: str
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        arrived = (
+            batch.where(F.col("created_at").isNotNull())
+            .select(hour_of_text(F.col("created_at")).alias("window_start"), "type", "id")
+            .distinct()
+            .withColumn("_day", F.to_date("window_start"))
+        )
+        keys = ["window_start", "type", "id"]
+        earlier = read_parquet(spark, self.seen, SEEN_ID_SCHEMA).where(
+            F.col("batch_id") < batch_id)
+        first_seen = (
+            arrived.join(earlier.select(*keys), keys, "left_anti")
+            .withColumn("batch_id", F.lit(batch_id).cast("long"))
+        )
+        _, days = upsert_by_key(spark, first_seen, self.seen, keys,
+                                ["window_start", "type", "id", "batch_id"], "_day")
+        if not days:
+            return
+        recount = (
+            read_parquet(spark, self.seen, SEEN_ID_SCHEMA)
+            .where(F.col("_day").isin(*[F.lit(d) for d in days]))
+            .groupBy("window_start", "type").agg(F.count(F.lit(1)).alias("events"))
+            .withColumn("_day", F.to_date("window_start"))
+        )
+        upsert_by_key(spark, recount, self.counts, ["window_start", "type"],
+                      HOURLY_COUNT_COLUMNS, "_day")
 
 
 def streaming_hourly_event_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct events per one-hour window and type from the document stream, late ones included."""
     folder = run_folder(spark, "stream_hourly_counts")
-    target = f"{folder}/hourly_event_counts"
-    ensure_table(spark, target, "window_start timestamp_ntz, type string, events bigint, "
-                                "_day date", "_day")
-    counts = hourly_event_counts_stream(
-        document_stream(spark, tables_dir, "event_docs.parquet", FILES_PER_BATCH))
-    run_available(counts, f"{folder}/checkpoint",
-                  KeyedMerge(target, ["window_start", "type"], HOURLY_COUNT_COLUMNS, "_day"),
-                  output_mode="update")
-    return read_published(spark, target, HOURLY_COUNT_COLUMNS)
+    loader = HourlyCountLoader(f"{folder}/seen_ids", f"{folder}/hourly_event_counts")
+    ensure_table(spark, loader.seen, SEEN_ID_SCHEMA, "_day")
+    ensure_table(spark, loader.counts, HOURLY_COUNT_SCHEMA, "_day")
+    run_available(document_stream(spark, tables_dir, "event_docs.parquet", FILES_PER_BATCH),
+                  f"{folder}/checkpoint", loader)
+    return read_published(spark, loader.counts, HOURLY_COUNT_COLUMNS, HOURLY_COUNT_SCHEMA)
 
 
 __all__ = [
     "EventBatchLoader",
+    "HourlyCountLoader",
     "KeyedMerge",
     "document_stream",
-    "hourly_event_counts_stream",
     "incremental_event_load",
     "streaming_bad_document_quarantine",
     "streaming_hourly_event_counts",

@@ -69,3 +69,44 @@ def test_replaying_a_batch_writes_quarantine_once(spark, tmp_path):
     parked = read_parquet(spark, f"{tmp_path}/quarantine").select("seq", "id", "type", "reason")
     assert sorted(tuple(r) for r in parked.collect()) == sorted(
         tuple(r) for r in quarantined(batch).collect())
+
+
+def test_hourly_counts_across_batches_with_redelivery_and_replay(spark, tmp_path):
+    from eventide.sources.tables import ensure_table, read_parquet
+    from eventide.streaming.events import (
+        HOURLY_COUNT_SCHEMA,
+        SEEN_ID_SCHEMA,
+        HourlyCountLoader,
+    )
+
+    # Made-up documents: id 1000+seq, a redelivery of seq 1's id in a later file,
+    # exact copies, and a late document for an hour already counted.
+    rows = golden_docs() + [
+        doc(12, "PushEvent", "2015-01-01T00:00:00Z", "ann", "org/a", doc_id="1001"),
+        doc(13, "PushEvent", "2015-01-01T00:10:00Z", "eve", "org/a", doc_id="1013"),
+        doc(13, "PushEvent", "2015-01-01T00:10:00Z", "eve", "org/a", doc_id="1013"),
+    ]
+    docs = docs_frame(spark, rows)
+    inbox = f"{tmp_path}/inbox"
+    loader = HourlyCountLoader(f"{tmp_path}/seen", f"{tmp_path}/counts")
+    ensure_table(spark, loader.seen, SEEN_ID_SCHEMA, "_day")
+    ensure_table(spark, loader.counts, HOURLY_COUNT_SCHEMA, "_day")
+    checkpoint = f"{tmp_path}/checkpoint"
+    for part, (lo, hi) in enumerate([(1, 6), (7, 11), (12, 13)]):
+        (docs.where(F.col("seq").between(lo, hi)).coalesce(1)
+         .write.mode("overwrite").parquet(f"{inbox}/part={part}"))
+        if part == 1:
+            run_available(document_stream(spark, inbox, max_files_per_trigger=1), checkpoint,
+                          loader)
+    run_available(document_stream(spark, inbox, max_files_per_trigger=1), checkpoint, loader)
+    loader(docs.where(F.col("seq") >= 12), 2)  # the last batch again, as after a crash
+
+    got = {(r[0], r[1]): r[2] for r in read_parquet(spark, loader.counts, HOURLY_COUNT_SCHEMA)
+           .select("window_start", "type", "events").collect()}
+    want = {}
+    for r in docs.where(F.col("created_at").isNotNull()).select(
+            F.substring("created_at", 1, 13).alias("h"), "type", "id").distinct().collect():
+        key = (dt.datetime.fromisoformat(r["h"] + ":00:00"), r["type"])
+        want[key] = want.get(key, 0) + 1
+    assert got == want
+    assert got[(dt.datetime(2015, 1, 1, 0), "PushEvent")] == 4
