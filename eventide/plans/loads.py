@@ -52,7 +52,7 @@ from eventide.schemas import (
 )
 from eventide.session import run_folder
 from eventide.sources import read_event_docs, read_table
-from eventide.sources.tables import ensure_table, read_parquet, upsert_by_key
+from eventide.sources.tables import enforce_contract, ensure_table, read_parquet, upsert_by_key
 
 ONE_HOUR = dt.timedelta(hours=1)
 # Span of the scheduled hourly runs: first and last interval start.
@@ -139,8 +139,11 @@ def ensure_fact_table(spark: SparkSession, table: str, path: str,
     """
     spec = FACT_TABLES[table]
     partition = FACT_GRANULARITY[granularity]
-    rows = seed.select(*spec.columns) if seed is not None else spark.createDataFrame(
-        [], spec.schema)
+    if seed is not None:
+        # Stored facts must be keyable: a NULL key column fails the write itself.
+        rows = enforce_contract(seed.select(*spec.columns), FACT_KEY, table=table)
+    else:
+        rows = spark.createDataFrame([], spec.schema)
     return ensure_table(spark, path, spec.schema, partition, with_partition(rows, partition))
 
 

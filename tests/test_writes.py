@@ -209,3 +209,12 @@ def test_sequential_replay_resumes_and_matches_the_one_pass_report(spark, tmp_pa
         load_hours(spark, docs, table, path, f"{tmp_path}/one", hours)
         one_pass[table] = rows_of(spark, path, table)
         assert rows_of(spark, paths[table], table) == one_pass[table]
+
+
+def test_taking_over_facts_with_a_null_key_fails(spark, tmp_path):
+    # Made-up stored facts with a NULL actor.
+    stored = spark.createDataFrame(
+        [(dt.datetime(2015, 1, 1), None, "org/a", "main", 1)],
+        "created_at timestamp_ntz, actor string, repo string, ref string, commit_count int")
+    with pytest.raises(Exception, match="NULL in actor"):
+        ensure_fact_table(spark, "push_events", f"{tmp_path}/push_events", stored)
