@@ -9,6 +9,7 @@ from eventide.functions.columns import (
     hour_bucket_of_text,
     hour_of_text,
     iso_text,
+    ntz,
     text_in_interval,
 )
 
@@ -21,5 +22,6 @@ __all__ = [
     "hour_bucket_of_text",
     "hour_of_text",
     "iso_text",
+    "ntz",
     "text_in_interval",
 ]

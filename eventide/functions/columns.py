@@ -21,6 +21,15 @@ HEADS_PREFIX = "refs/heads/"
 DAY_FIRST_PATTERN = r"^(\d{1,2})-(\d{1,2})-(\d{4})"
 
 
+def ntz(moment: datetime) -> Column:
+    """A wall-clock ``timestamp_ntz`` literal, independent of any time zone.
+
+    ``F.lit`` of a Python datetime makes a zoned timestamp, which shifts when
+    the session zone differs from the Python process's zone.
+    """
+    return F.lit(moment.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def iso_text(moment: datetime) -> str:
     """Interval bound as the loads compare it: ``YYYY-MM-DDTHH:MM:SSZ``."""
     return moment.strftime("%Y-%m-%dT%H:%M:%SZ")

@@ -32,6 +32,7 @@ from eventide.functions import (
     event_time,
     hour_bucket_of_text,
     iso_text,
+    ntz,
     text_in_interval,
 )
 from eventide.operators import latest_per_key, union_padded
@@ -234,7 +235,7 @@ def load_hours(spark: SparkSession, docs: DataFrame, table: str, path: str, work
      .write.mode("overwrite").parquet(report_path))
     report = spark.read.parquet(report_path)
     failed = failures.get["failed"]
-    good = staged.where(~F.col("_hour").isin(*[F.lit(h) for h in failed])) if failed else staged
+    good = staged.where(~F.col("_hour").isin(*[ntz(h) for h in failed])) if failed else staged
     facts = latest_per_key(good, FACT_KEY, ["_hour", "seq"], spec.columns[3:])
     partition = fact_partition(spark, path)
     upsert_by_key(spark, with_partition(facts, partition), path, FACT_KEY, spec.columns,
@@ -320,7 +321,7 @@ def pending_load_hours(task_runs: DataFrame, table: str, first: dt.datetime,
         r[0] for r in task_runs.where(
             (F.col("dag_id") == "event_load_hourly") & (F.col("task_id") == spec.task_id)
             & (F.col("state") == "success")
-            & F.col("data_interval_start").between(F.lit(first), F.lit(last))
+            & F.col("data_interval_start").between(ntz(first), ntz(last))
         ).select("data_interval_start").distinct().collect()
     }
     return [h for h in hours_between(first, last) if h not in succeeded]

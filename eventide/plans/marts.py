@@ -21,6 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.functions import ntz
 from eventide.operators import union_padded
 from eventide.schemas import (
     REPOSITORY_STATS_COLUMNS,
@@ -59,8 +60,7 @@ def facts_on_days(facts: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
     """
     start = dt.datetime.combine(first, dt.time())
     end = dt.datetime.combine(last + dt.timedelta(days=1), dt.time())
-    bounded = facts.where((F.col("created_at") >= F.lit(start).cast("timestamp_ntz"))
-                          & (F.col("created_at") < F.lit(end).cast("timestamp_ntz")))
+    bounded = facts.where((F.col("created_at") >= ntz(start)) & (F.col("created_at") < ntz(end)))
     if "event_date" in facts.columns:
         bounded = bounded.where(F.col("event_date").between(F.lit(first), F.lit(last)))
     if "event_hour" in facts.columns:
