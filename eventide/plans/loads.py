@@ -20,6 +20,7 @@ in.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -53,7 +54,13 @@ from eventide.schemas import (
 )
 from eventide.session import run_folder
 from eventide.sources import read_event_docs, read_table
-from eventide.sources.tables import enforce_contract, ensure_table, read_parquet, upsert_by_key
+from eventide.sources.tables import (
+    enforce_contract,
+    ensure_table,
+    partition_columns,
+    read_parquet,
+    upsert_by_key,
+)
 
 ONE_HOUR = dt.timedelta(hours=1)
 # Span of the scheduled hourly runs: first and last interval start.
@@ -118,7 +125,6 @@ def day_of_partition(value) -> dt.date:
 
 def fact_partition(spark: SparkSession, path: str) -> str:
     """The partition column a fact table was created with (day unless it has hour folders)."""
-    from eventide.sources.tables import partition_columns
     return "event_hour" if "event_hour" in partition_columns(spark, path) else "event_date"
 
 
@@ -219,7 +225,7 @@ def load_hours(spark: SparkSession, docs: DataFrame, table: str, path: str, work
         F.count_distinct(F.when(~F.col("_broken"), F.struct(*FACT_KEY))).alias("_keys"),
     )
     report_path = f"{work}/{table}_load_report"
-    failures = Observation(f"failed_hours_{table}")
+    failures = Observation(f"failed_hours_{table}_{uuid.uuid4().hex[:8]}")
     (wanted.join(per_hour, "_hour", "left")
      .select(
          F.col("_hour").alias("interval_start"),
