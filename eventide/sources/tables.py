@@ -251,9 +251,11 @@ def upsert_by_key(spark: SparkSession, batch: DataFrame, path: str, keys: Sequen
                   columns: Sequence[str], partition_by: str) -> tuple[int, list]:
     """Insert new keys and overwrite every column of existing ones; never delete.
 
-    ``batch`` must hold one row per key and the partition column. Only the
-    partitions it touches are read (partition pruning) and rewritten. Returns
-    the number of batch rows written and the partition values touched.
+    ``batch`` must hold one row per key and the partition column. It is
+    staged first (cutting its lineage and yielding the touched partitions as
+    a by-product); only those partitions are then read (partition pruning),
+    merged and rewritten. Returns the number of batch rows written and the
+    partition values touched.
     """
     staging = _staging_path(path)
     try:
@@ -268,7 +270,12 @@ def upsert_by_key(spark: SparkSession, batch: DataFrame, path: str, keys: Sequen
             .select(*columns, partition_by)
             .unionByName(staged.select(*columns, partition_by))
         )
-        replace_partitions(spark, merged, path, [*columns, partition_by], partition_by)
+        # Dynamic overwrite writes into its own staging folder and swaps the
+        # touched partitions in at job commit, after every task has finished
+        # reading them; a failed job leaves the old partitions in place.
+        (clustered(merged, partition_by).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic")
+         .partitionBy(partition_by).parquet(path))
         return written, sorted(touched)
     finally:
         _remove_own_folder(spark, staging)
