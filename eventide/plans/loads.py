@@ -161,12 +161,18 @@ def load_hour(spark: SparkSession, docs: DataFrame, table: str, path: str,
     end = end or start + ONE_HOUR
     batch = docs.where((F.col("type") == spec.event_type)
                        & text_in_interval(F.col("created_at"), iso_text(start), iso_text(end)))
-    if batch.where(is_broken()).limit(1).count():
-        return "failed", 0
-    facts = latest_per_key(_fact_rows(batch, table), FACT_KEY, ["seq"], spec.columns[3:])
+    # Broken documents are counted on the same pass that stages the facts;
+    # the upsert stops before merging when any were seen.
+    broken = Observation(f"broken_{table}_{uuid.uuid4().hex[:8]}")
+    observed = batch.observe(broken, F.count_if(is_broken()).alias("docs"))
+    facts = latest_per_key(_fact_rows(observed.where(~is_broken()), table), FACT_KEY, ["seq"],
+                           spec.columns[3:])
     partition = fact_partition(spark, path)
     written, _ = upsert_by_key(spark, with_partition(facts, partition), path, FACT_KEY,
-                               spec.columns, partition)
+                               spec.columns, partition,
+                               abort_if=lambda: broken.get["docs"] > 0)
+    if broken.get["docs"] > 0:
+        return "failed", 0
     return "loaded", written
 
 

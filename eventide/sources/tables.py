@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -248,20 +248,23 @@ def _clear_partitions(spark: SparkSession, like: DataFrame, path: str, columns:
 
 
 def upsert_by_key(spark: SparkSession, batch: DataFrame, path: str, keys: Sequence[str],
-                  columns: Sequence[str], partition_by: str) -> tuple[int, list]:
+                  columns: Sequence[str], partition_by: str,
+                  abort_if: Callable[[], bool] | None = None) -> tuple[int, list]:
     """Insert new keys and overwrite every column of existing ones; never delete.
 
     ``batch`` must hold one row per key and the partition column. It is
     staged first (cutting its lineage and yielding the touched partitions as
     a by-product); only those partitions are then read (partition pruning),
     merged and rewritten. Returns the number of batch rows written and the
-    partition values touched.
+    partition values touched. ``abort_if`` is asked once the batch is staged
+    (for example about metrics observed while staging); when it answers true
+    nothing is written and ``(0, [])`` is returned.
     """
     staging = _staging_path(path)
     try:
         rows = batch.select(*columns, partition_by)
         written, touched = _stage(rows, staging, partition_by, partitioned=False)
-        if not written:
+        if not written or (abort_if is not None and abort_if()):
             return 0, []
         staged = read_parquet(spark, staging, rows.schema)
         stored = read_parquet(spark, path, rows.schema).where(F.col(partition_by).isin(touched))
