@@ -14,9 +14,10 @@ from eventide.functions import hour_of_text
 from eventide.operators import top_k_per_group
 from eventide.sources import read_event_docs
 
-# Sequence numbers per block when the arrival frontier is computed; bounds the
-# rows one window task orders.
-FRONTIER_BLOCK = 1 << 20
+# Most blocks the arrival order is cut into when the frontier is computed: the
+# running maximum over blocks orders at most this many rows in one task, and
+# each block holds about 1/FRONTIER_BLOCKS of the documents.
+FRONTIER_BLOCKS = 1 << 16
 
 
 def event_day(text) -> F.Column:
@@ -108,12 +109,14 @@ def late_event_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
     document cannot swell a block) and each late row is emitted once per copy.
     """
     docs = read_event_docs(spark, tables_dir)
-    rows = (
+    distinct_rows = (
         docs.where(F.col("created_at").isNotNull())
         .groupBy("seq", "id", hour_of_text(F.col("created_at")).alias("event_hour"))
         .agg(F.count(F.lit(1)).alias("_copies"))
-        .withColumn("_block", F.floor(F.col("seq") / FRONTIER_BLOCK))
     )
+    low, high = docs.agg(F.min("seq"), F.max("seq")).first()
+    width = max(1, -(-((high or 0) - (low or 0) + 1) // FRONTIER_BLOCKS))
+    rows = distinct_rows.withColumn("_block", F.floor((F.col("seq") - F.lit(low or 0)) / width))
     block_max = rows.groupBy("_block").agg(F.max("event_hour").alias("_block_max"))
     before_block = block_max.withColumn(
         "_carried",
@@ -123,7 +126,7 @@ def late_event_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
     within = Window.partitionBy("_block").orderBy("seq").rangeBetween(
         Window.unboundedPreceding, -1)
     framed = (
-        # One row per block of 2**20 sequence numbers: small and broadcast.
+        # At most FRONTIER_BLOCKS rows, one per block: broadcast.
         rows.join(F.broadcast(before_block), "_block")
         .withColumn("_inside", F.max("event_hour").over(within))
         .withColumn("frontier_hour", F.greatest("_carried", "_inside"))
