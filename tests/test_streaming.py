@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from eventide.plans.facts import pull_request_facts, push_facts, quarantined
-from eventide.plans.loads import ensure_fact_table
+from eventide.plans.loads import ensure_fact_table, read_facts
 from eventide.plans.marts import ensure_mart, user_activity
 from eventide.schemas import (
     PUSH_FACT_COLUMNS,
@@ -20,7 +21,8 @@ from eventide.streaming.runner import run_available
 from tests.eventdocs import doc, docs_frame, golden_docs
 
 
-def test_stream_resumes_after_stop_and_equals_batch(spark, tmp_path):
+@pytest.mark.parametrize("granularity", ["day", "hour"])
+def test_stream_resumes_after_stop_and_equals_batch(spark, tmp_path, granularity):
     # Made-up documents, plus a broken one and a later redelivery of seq 1's key.
     rows = golden_docs() + [
         doc(12, "PushEvent", "2015-01-01T08:00:00Z", None, "org/a", "refs/heads/m", 1),
@@ -31,7 +33,7 @@ def test_stream_resumes_after_stop_and_equals_batch(spark, tmp_path):
     folder = str(tmp_path)
     facts = {t: f"{folder}/{t}" for t in ("push_events", "pull_request_events")}
     for table, path in facts.items():
-        ensure_fact_table(spark, table, path)
+        ensure_fact_table(spark, table, path, granularity=granularity)
     marts = {"user_activity": f"{folder}/user_activity"}
     ensure_mart(spark, "user_activity", marts["user_activity"])
     loader = EventBatchLoader(facts, marts, f"{folder}/quarantine")
@@ -46,7 +48,7 @@ def test_stream_resumes_after_stop_and_equals_batch(spark, tmp_path):
                           loader)
     run_available(document_stream(spark, inbox, max_files_per_trigger=1), checkpoint, loader)
 
-    stored = read_parquet(spark, facts["push_events"], TABLE_SCHEMAS["push_events"])
+    stored = read_facts(spark, facts["push_events"], "push_events")
     expected = push_facts(docs)
     assert sorted(stored.select(*PUSH_FACT_COLUMNS).collect()) == sorted(expected.collect())
     assert (dt.datetime(2015, 1, 1), "ann", "org/a", "late", 9) in [
