@@ -14,6 +14,8 @@ Layout:
 * ``sources``    readers, table writers, upsert and partition publishing
 * ``plans``      the jobs themselves, each a function of ``(spark, tables_dir)``
 * ``streaming``  incremental loads driven by Structured Streaming
+* ``jobs``       discovery of every ``(spark, tables_dir)`` job, used by
+  ``python -m eventide``
 """
 
 __version__ = "0.1.0"
