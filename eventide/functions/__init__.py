@@ -11,6 +11,7 @@ from eventide.functions.columns import (
     iso_text,
     ntz,
     text_in_interval,
+    to_int,
 )
 
 __all__ = [
@@ -24,4 +25,5 @@ __all__ = [
     "iso_text",
     "ntz",
     "text_in_interval",
+    "to_int",
 ]

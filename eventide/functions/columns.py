@@ -47,6 +47,19 @@ def format_time(moment: Column, unit: str = "second") -> Column:
     return F.concat(F.substring(text, 1, 10), F.lit("T"), F.substring(text, 12, 8), F.lit("Z"))
 
 
+INT_MIN, INT_MAX = -(2 ** 31), 2 ** 31 - 1
+
+
+def to_int(value: Column, what: str) -> Column:
+    """``value`` as ``int``; a value outside the 32-bit range fails the job.
+
+    The marts keep 32-bit counts. Without ANSI mode a narrowing cast would
+    wrap silently, so the range is checked explicitly whatever the setting.
+    """
+    return F.when(value.isNull() | value.between(INT_MIN, INT_MAX), value.cast("int")).otherwise(
+        F.raise_error(F.lit(f"{what} does not fit in a 32-bit integer")).cast("int"))
+
+
 def event_time(text: Column) -> Column:
     """Event time from ISO text: the first 19 characters as ``timestamp_ntz``."""
     return F.substring(text, 1, 19).cast("timestamp_ntz")

@@ -21,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.functions import ntz
+from eventide.functions import ntz, to_int
 from eventide.operators import union_padded
 from eventide.schemas import (
     REPOSITORY_STATS_COLUMNS,
@@ -78,9 +78,9 @@ def user_activity(pushes: DataFrame, prs: DataFrame) -> DataFrame:
     return (
         facts.groupBy(F.to_date("created_at").alias("event_date"), "actor")
         .agg(
-            F.sum("_push").cast("int").alias("push_count"),
-            F.sum("_pr").cast("int").alias("pr_count"),
-            F.sum("commit_count").cast("int").alias("total_commits"),
+            to_int(F.sum("_push"), "push_count").alias("push_count"),
+            to_int(F.sum("_pr"), "pr_count").alias("pr_count"),
+            to_int(F.sum("commit_count"), "total_commits").alias("total_commits"),
             F.max("created_at").alias("last_activity"),
         )
         .select(*USER_ACTIVITY_COLUMNS)
@@ -99,15 +99,16 @@ def repository_stats(pushes: DataFrame, prs: DataFrame) -> DataFrame:
     return (
         facts.groupBy(F.to_date("created_at").alias("event_date"), "repo")
         .agg(
-            F.sum(F.when(push, 1)).cast("int").alias("total_pushes"),
-            F.sum(F.when(push, F.col("commit_count"))).cast("int").alias("total_commits"),
+            to_int(F.sum(F.when(push, 1)), "total_pushes").alias("total_pushes"),
+            to_int(F.sum(F.when(push, F.col("commit_count"))), "total_commits")
+            .alias("total_commits"),
             F.max(F.when(push, F.col("created_at"))).alias("last_push"),
-            F.nullif(F.count_distinct(F.when(push, F.col("actor"))), F.lit(0))
-            .cast("int").alias("unique_contributors"),
-            F.sum(F.when(opened, 1)).cast("int").alias("total_pr_opened"),
+            to_int(F.nullif(F.count_distinct(F.when(push, F.col("actor"))), F.lit(0)),
+                   "unique_contributors").alias("unique_contributors"),
+            to_int(F.sum(F.when(opened, 1)), "total_pr_opened").alias("total_pr_opened"),
             F.max(F.when(opened, F.col("pr_number"))).alias("last_pr_opened_number"),
             F.max(F.when(opened, F.col("created_at"))).alias("last_pr_opened_at"),
-            F.sum(F.when(closed, 1)).cast("int").alias("total_pr_closed"),
+            to_int(F.sum(F.when(closed, 1)), "total_pr_closed").alias("total_pr_closed"),
             F.max(F.when(closed, F.col("pr_number"))).alias("last_pr_closed_number"),
             F.max(F.when(closed, F.col("created_at"))).alias("last_pr_closed_at"),
         )

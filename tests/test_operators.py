@@ -89,3 +89,19 @@ def test_enforce_contract_rejects_null_and_repeated_keys(spark):
                          ["id"], None, "t").collect()
     with pytest.raises(ValueError, match="held by several rows"):
         enforce_contract(frame.union(frame), ["id"], ["id"], "t")
+
+
+def test_mart_counts_that_overflow_fail_instead_of_wrapping(spark):
+    from eventide.functions import to_int
+
+    # Made-up totals: one fits in 32 bits, one does not.
+    frame = spark.createDataFrame([(2 ** 31 - 1,), (None,)], "v long")
+    assert [r[0] for r in frame.select(to_int(F.col("v"), "v")).collect()] == [2 ** 31 - 1, None]
+    too_big = spark.createDataFrame([(2 ** 31,)], "v long")
+    original = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        with pytest.raises(Exception, match="does not fit"):
+            too_big.select(to_int(F.col("v"), "v")).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", original)
