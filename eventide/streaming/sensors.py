@@ -10,7 +10,7 @@ from eventide.schemas import SENSOR_READING_SCHEMA
 from eventide.session import run_folder
 from eventide.sources import stream_files
 from eventide.sources.tables import ensure_table, read_published
-from eventide.streaming.events import KeyedMerge
+from eventide.streaming.events import FILES_PER_BATCH, KeyedMerge
 from eventide.streaming.runner import run_available
 
 ROOM_DAY_COLUMNS = ["room_id", "noted_date_dt", "readings", "min_temp", "max_temp"]
@@ -32,7 +32,8 @@ def streaming_room_daily_temperatures(spark: SparkSession, tables_dir: str) -> D
     target = f"{folder}/room_daily_temperatures"
     ensure_table(spark, target, "room_id string, noted_date_dt date, readings bigint, "
                                 "min_temp int, max_temp int, _month date", "_month")
-    stream = stream_files(spark, tables_dir, SENSOR_READING_SCHEMA, "sensor_readings.parquet")
+    stream = stream_files(spark, tables_dir, SENSOR_READING_SCHEMA, "sensor_readings.parquet",
+                          max_files_per_trigger=FILES_PER_BATCH)
     run_available(room_daily_temperatures_stream(stream), f"{folder}/checkpoint",
                   KeyedMerge(target, ["room_id", "noted_date_dt"], ROOM_DAY_COLUMNS, "_month"),
                   output_mode="update")
