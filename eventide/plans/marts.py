@@ -51,12 +51,13 @@ def days_between(first: dt.date, last: dt.date) -> list[dt.date]:
     return [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
 
 
-def facts_on_days(facts: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
-    """Facts with ``first <= created_at < last + 1 day``.
+def facts_on_days(facts: DataFrame, first: dt.date, last: dt.date,
+                  days: Sequence[dt.date] | None = None) -> DataFrame:
+    """Facts with ``first <= created_at < last + 1 day``, and on ``days`` when given.
 
     The time range reaches the Parquet scan; when the facts carry an
-    ``event_date`` or ``event_hour`` partition column, it also prunes
-    partitions to those days.
+    ``event_date`` or ``event_hour`` partition column, partitions are pruned
+    to those days, so refreshing a few scattered days reads only them.
     """
     start = dt.datetime.combine(first, dt.time())
     end = dt.datetime.combine(last + dt.timedelta(days=1), dt.time())
@@ -66,6 +67,15 @@ def facts_on_days(facts: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
     if "event_hour" in facts.columns:
         bounded = bounded.where(F.col("event_hour").between(
             F.lit(f"{first.isoformat()}T00"), F.lit(f"{last.isoformat()}T23")))
+    if days is not None and len(set(days)) < (last - first).days + 1:
+        wanted = [F.lit(d) for d in sorted(set(days))]
+        if "event_date" in facts.columns:
+            day = F.col("event_date")
+        elif "event_hour" in facts.columns:
+            day = F.to_date(F.substring("event_hour", 1, 10))
+        else:
+            day = F.to_date("created_at")
+        bounded = bounded.where(day.isin(*wanted))
     return bounded
 
 
@@ -133,8 +143,8 @@ def refresh_days(spark: SparkSession, mart: str, pushes: DataFrame, prs: DataFra
     build, columns, _ = MART_BUILDERS[mart]
     first, last = min(days), max(days)
     wanted = [F.lit(d) for d in days]
-    rows = build(facts_on_days(pushes, first, last), facts_on_days(prs, first, last)).where(
-        F.col("event_date").isin(*wanted))
+    rows = build(facts_on_days(pushes, first, last, days),
+                 facts_on_days(prs, first, last, days)).where(F.col("event_date").isin(*wanted))
     return replace_partitions(spark, rows, mart_path, columns, "event_date", days)
 
 

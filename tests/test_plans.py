@@ -89,3 +89,14 @@ def test_daily_top_lists_limit_groups_before_the_shuffle(spark, folder):
 def test_no_python_evaluation(spark, folder, query):
     plan = plan_of(query(spark, folder))
     assert "EvalPython" not in plan and "PythonUDF" not in plan
+
+
+def test_scattered_day_refresh_reads_only_those_days(spark, folder, tmp_path):
+    path = f"{tmp_path}/push_events"
+    ensure_fact_table(spark, "push_events", path, read_table(spark, folder, "dwh_push_events"))
+    pushes = read_parquet(spark, path, TABLE_SCHEMAS["push_events"])
+    days = [dt.date(2015, 1, 2), dt.date(2015, 1, 9)]
+    plan = plan_of(facts_on_days(pushes, days[0], days[1], days))
+    partition_filters = [line for line in plan.splitlines() if "PartitionFilters" in line][0]
+    assert "2015-01-02" in partition_filters and "2015-01-09" in partition_filters
+    assert " IN " in partition_filters.upper() or "INSET" in partition_filters.upper()
