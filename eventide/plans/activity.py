@@ -7,6 +7,8 @@ full load would produce.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -197,6 +199,33 @@ def daily_contributor_sketches(pushes: DataFrame, lg_config_k: int = 12) -> Data
         F.hll_sketch_agg("actor", lg_config_k).alias("contributors_sketch"))
 
 
+SKETCH_COLUMNS = ["repo", "contributors_sketch", "event_date"]
+
+
+def publish_contributor_sketches(spark: SparkSession, pushes: DataFrame, path: str,
+                                 days: list[dt.date]) -> list:
+    """Store the daily contributor sketches of ``days`` in a date-partitioned table at ``path``.
+
+    Days are replaced whole, like the marts, so the table can be refreshed
+    alongside them; returns the days that got rows.
+    """
+    from eventide.plans.marts import facts_on_days
+    from eventide.sources.tables import replace_partitions
+
+    rows = daily_contributor_sketches(facts_on_days(pushes, min(days), max(days), days))
+    return replace_partitions(spark, rows, path, SKETCH_COLUMNS, "event_date", days)
+
+
+def contributors_from_sketches(spark: SparkSession, path: str, first: dt.date,
+                               last: dt.date) -> DataFrame:
+    """Estimated distinct pushers per repo over ``[first, last]`` from the stored sketches."""
+    sketches = spark.read.parquet(path).where(F.col("event_date").between(F.lit(first),
+                                                                          F.lit(last)))
+    return sketches.groupBy("repo").agg(
+        F.hll_sketch_estimate(F.hll_union_agg("contributors_sketch")).alias(
+            "contributors_estimate"))
+
+
 def repository_contributors_over_span(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct pushers per repo over the whole span, merged from daily sketches.
 

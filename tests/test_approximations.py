@@ -80,3 +80,23 @@ def test_span_contributors_from_daily_sketches_within_ten_percent(spark, folder)
     for repo, (first, last, n) in exact.items():
         assert estimate[repo][:2] == (first, last)
         assert abs(estimate[repo][2] - n) <= math.ceil(0.10 * n)
+
+
+def test_stored_daily_sketches_answer_any_span(spark, data_root, tmp_path):
+    import datetime as dt
+
+    from eventide.plans.marts import days_between
+
+    folder = os.path.join(data_root, "sf0.01")
+    pushes = push_facts(read_event_docs(spark, folder))
+    days = days_between(dt.date(2015, 1, 1), dt.date(2015, 1, 28))
+    path = str(tmp_path / "sketches")
+    activity.publish_contributor_sketches(spark, pushes, path, days)
+    first, last = dt.date(2015, 1, 5), dt.date(2015, 1, 18)
+    estimate = {r[0]: r[1] for r in
+                activity.contributors_from_sketches(spark, path, first, last).collect()}
+    window = pushes.where(F.to_date("created_at").between(F.lit(first), F.lit(last)))
+    exact = {r[0]: r[1] for r in window.groupBy("repo").agg(F.count_distinct("actor")).collect()}
+    assert set(estimate) == set(exact)
+    for repo, n in exact.items():
+        assert abs(estimate[repo] - n) <= math.ceil(0.10 * n)
