@@ -63,7 +63,8 @@ def word_hashes(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     return starts, mix((sums[ends] - sums[starts]) * inverse[starts])
 
 
-def _groups(texts: Iterable[str | None]) -> Iterator[list[bytes]]:
+def text_groups(texts: Iterable[str | None]) -> Iterator[list[bytes]]:
+    """The texts as UTF-8, in groups of about ``GROUP_BYTES``; null counts as empty."""
     group, size = [], 0
     for text in texts:
         data = b"" if text is None else text.encode("utf-8", "surrogatepass")
@@ -79,7 +80,7 @@ def _groups(texts: Iterable[str | None]) -> Iterator[list[bytes]]:
 def shingle_sets(texts: Iterable[str | None], width: int = 5) -> Iterator[np.ndarray]:
     """For each text, the sorted distinct hashes of its runs of ``width`` words."""
     factors = constants(width + 1, 2)
-    for group in _groups(texts):
+    for group in text_groups(texts):
         starts, words = word_hashes(b"\n".join(group))
         offsets = np.cumsum([0] + [len(data) + 1 for data in group])
         bounds = np.searchsorted(starts, offsets)
