@@ -35,7 +35,8 @@ def misra_gries(values: Iterator[pd.Series], k: int = TRACKED) -> Counter:
 
 def _frequent(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     counts = misra_gries(frame["text_sha256"] for frame in frames)
-    yield pd.DataFrame({"text_sha256": list(counts), "n": list(counts.values())})
+    if counts:
+        yield pd.DataFrame({"text_sha256": list(counts), "n": list(counts.values())})
 
 
 def exact_duplicates(docs: DataFrame) -> DataFrame:
