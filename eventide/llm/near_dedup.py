@@ -100,10 +100,10 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataF
     input row: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id reachable over
     links) and ``kept`` (whether that is the row's own id).
 
-    Documents with equal sets are collapsed first, so thousands of copies cost one sketch. In each
-    band bucket every document is compared with the bucket's smallest id; afterwards only pairs that are still
-    in different components are compared, so a large group never yields all its pairs and no
-    candidate is left out. Null or empty texts and texts of white space have no shingles and stand alone;
+    Documents with equal sets are collapsed first, so thousands of copies cost one sketch. Every document is
+    compared with the smallest id in its band buckets, then with the smallest id of each bucket whose component
+    it isn't in yet; last, only pairs still in different components are compared. So a large group never yields all
+    its pairs, and no candidate is left out. Null or empty texts and texts of white space have no shingles and stand alone;
     a null id stands alone with a null component and is kept; an empty table gives an empty result.
     """
     spark, folder = docs.sparkSession, run_folder(docs.sparkSession, "near-duplicates")
@@ -130,25 +130,36 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataF
     similar = (_estimate("bits_a", "bits_b") >= percent / 100 - MARGIN) \
         & (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
 
-    leads = members.where("doc_id <> lead").select(F.col("doc_id").alias("a"), F.col("lead").alias("b")).distinct()
-    pairs = leads.join(left, "a").join(right, "b").where(similar).select("a", "b")
-    _linked(pairs, texts, width, percent).write.parquet(f"{folder}/links-lead")
-    links = spark.read.parquet(f"{folder}/links-lead")
-    labels = connected_components(links)
-
-    placed = members.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left") \
-        .withColumn("component", F.coalesce("component", "doc_id"))
-    mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                         F.count("*").alias("n")).where("low < high and n > 2").select("bucket")
-    placed.join(mixed.hint("rebalance"), "bucket").where("doc_id <> lead").join(bits, "doc_id") \
+    def confirm(pairs: DataFrame, name: str) -> DataFrame:
+        _linked(pairs, texts, width, percent).write.parquet(f"{folder}/links-{name}")
+        return spark.read.parquet(f"{folder}/links-{name}")
+
+    def placed(links: DataFrame) -> DataFrame:
+        """Bucket members with the component they are in so far."""
+        labels = connected_components(links).withColumnRenamed("node", "doc_id")
+        return members.join(labels, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+
+    leads = members.where("doc_id <> lead").groupBy("doc_id").agg(F.min("lead").alias("lead"))
+    pairs = leads.select(F.col("doc_id").alias("a"), F.col("lead").alias("b")).join(left, "a").join(right, "b")
+    links = confirm(pairs.where(similar).select("a", "b"), "lowest")
+
+    now = placed(links).where("doc_id <> lead").select("doc_id", "lead", "component").distinct()
+    of_lead = placed(links).where("doc_id = lead").select("lead", F.col("component").alias("lead_component")).distinct()
+    apart = now.join(of_lead, "lead").where("component <> lead_component").join(
+        leads, ["doc_id", "lead"], "left_anti").select(F.col("doc_id").alias("a"), F.col("lead").alias("b"))
+    links = links.union(confirm(apart.join(left, "a").join(right, "b").where(similar).select("a", "b"), "leads"))
+
+    now = placed(links)
+    mixed = now.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                      F.count("*").alias("n")).where("low < high and n > 2").select("bucket")
+    now.join(mixed.hint("rebalance"), "bucket").where("doc_id <> lead").join(bits, "doc_id") \
         .write.parquet(f"{folder}/unsettled")
     rest = spark.read.parquet(f"{folder}/unsettled")
     left, right = (rest.select("bucket", *(F.col(c).alias(f"{n}{x}") for c, n in (
         ("doc_id", ""), ("component", "component_"), ("bits", "bits_"), ("n_shingles", "n_")))) for x in "ab")
     pairs = left.join(right, "bucket").where("a > b and component_a <> component_b").where(similar) \
         .select("a", "b").distinct()
-    _linked(pairs, texts, width, percent).write.parquet(f"{folder}/links-rest")
-    labels = connected_components(links.union(spark.read.parquet(f"{folder}/links-rest")))
+    labels = connected_components(links.union(confirm(pairs, "rest")))
 
     labels = copies.distinct().join(labels.withColumnRenamed("node", "first_id"), "first_id", "left") \
         .groupBy("doc_id").agg(F.min(F.coalesce("component", "first_id")).alias("component_id"))
