@@ -61,8 +61,8 @@ def to_int(value: Column, what: str) -> Column:
 
 
 def event_time(text: Column) -> Column:
-    """Event time from ISO text: the first 19 characters as ``timestamp_ntz``."""
-    return F.substring(text, 1, 19).cast("timestamp_ntz")
+    """Event time from ISO text: the first 19 characters as ``timestamp_ntz``, or NULL if unreadable."""
+    return F.substring(text, 1, 19).try_cast("timestamp_ntz")
 
 
 def text_in_interval(text: Column, start: str, end: str) -> Column:

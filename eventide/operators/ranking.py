@@ -23,12 +23,13 @@ def top_k_per_group(df: DataFrame, partition_by: Sequence[str | Column],
     )
 
 
-def first_document(df: DataFrame, order_by: Sequence[str | Column]) -> DataFrame:
+def first_document(df: DataFrame, order_by: Sequence[str | Column] = ()) -> DataFrame:
     """The first row in ``order_by`` order (none for an empty input), as a repeatable sample.
 
-    Plans as a per-task top-1 merged into one row, never a full sort.
+    Plans as a per-task top-1 merged into one row, never a full sort. Without an
+    order it is any row, and reading stops at the first one found.
     """
-    return df.orderBy(*order_by).limit(1)
+    return (df.orderBy(*order_by) if order_by else df).limit(1)
 
 
 def tag_first_k(df: DataFrame, partition_by: Sequence[str | Column],

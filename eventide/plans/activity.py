@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.operators import top_k_per_group, union_padded
-from eventide.plans.facts import pull_request_facts, push_facts
+from eventide.plans.facts import pull_request_facts, push_facts, push_rows
 from eventide.sources import read_event_docs
 
 
@@ -168,7 +168,8 @@ def approx_unique_contributors(spark: SparkSession, tables_dir: str,
     ``hll_union_agg``; small groups are counted exactly by the sketch's
     coupon mode.
     """
-    pushes, _ = _facts(spark, tables_dir)
+    # copies of a fact change no distinct count, so nothing is deduplicated first
+    pushes = push_rows(read_event_docs(spark, tables_dir))
     return pushes.groupBy(F.to_date("created_at").alias("event_date"), "repo").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("actor", lg_config_k)).alias(
             "contributors_estimate"))
@@ -232,7 +233,7 @@ def repository_contributors_over_span(spark: SparkSession, tables_dir: str) -> D
     Daily sketches are unioned per repo instead of rescanning the facts, so a
     dashboard can answer any span from one small row per day and repo.
     """
-    pushes, _ = _facts(spark, tables_dir)
+    pushes = push_rows(read_event_docs(spark, tables_dir))
     return daily_contributor_sketches(pushes).groupBy("repo").agg(
         F.min("event_date").alias("first_day"),
         F.max("event_date").alias("last_day"),

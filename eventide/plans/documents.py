@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.functions import hour_of_text
-from eventide.operators import top_k_per_group
+from eventide.operators import first_document, top_k_per_group
 from eventide.sources import read_event_docs
 
 # Most blocks the arrival order is cut into when the frontier is computed: the
@@ -25,6 +25,13 @@ def event_day(text) -> F.Column:
     return F.substring(text, 1, 10).try_cast("date")
 
 
+def source_document_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fetch one document, of any type, to see that the collection can be read before loads start."""
+    return first_document(read_event_docs(spark, tables_dir)).select(
+        "seq", "id", "type", "created_at", F.col("actor.login").alias("actor_login"),
+        F.col("repo.name").alias("repo_name"))
+
+
 def event_counts_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct events per hour of event time and event type."""
     docs = read_event_docs(spark, tables_dir)

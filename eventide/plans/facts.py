@@ -10,6 +10,8 @@ their hour on them, and the quarantine job sets them aside with a reason.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,35 +48,45 @@ def quarantine_reason() -> Column:
     )
 
 
-def push_rows(docs: DataFrame) -> DataFrame:
-    """Push documents as fact-shaped rows with their ``seq``, before collapsing keys."""
+def event_fields(docs: DataFrame, *extra: Column) -> DataFrame:
+    """The few document fields that facts and quarantine use, flat, with ``extra`` columns.
+
+    ``reason`` is NULL unless the document cannot become a fact. Selecting these before a
+    stream starts or an observation is attached keeps the scan off all other fields.
+    """
+    return docs.select(
+        "seq", "id", "type", "created_at", quarantine_reason().alias("reason"),
+        F.col("actor.login").alias("actor"),
+        F.col("repo.name").alias("repo"),
+        clean_ref(F.col("payload.ref")).alias("ref"),
+        commit_count(F.col("payload.commits.distinct")).alias("commit_count"),
+        F.col("payload.number").alias("pr_number"),
+        F.col("payload.action").alias("action"),
+        *extra,
+    )
+
+
+def fact_rows(fields: DataFrame, event_type: str, columns: Sequence[str]) -> DataFrame:
+    """Fact-shaped rows of one event type with their ``seq``, before collapsing keys.
+
+    Broken documents and those without a readable time are left out.
+    """
     return (
-        docs.where((F.col("type") == PUSH_EVENT) & F.col("created_at").isNotNull() & ~is_broken())
-        .select(
-            event_time(F.col("created_at")).alias("created_at"),
-            F.col("actor.login").alias("actor"),
-            F.col("repo.name").alias("repo"),
-            clean_ref(F.col("payload.ref")).alias("ref"),
-            commit_count(F.col("payload.commits.distinct")).alias("commit_count"),
-            "seq",
-        )
+        fields.where((F.col("type") == event_type) & F.col("reason").isNull())
+        .withColumn("created_at", event_time(F.col("created_at")))
+        .where(F.col("created_at").isNotNull())
+        .select(*columns, "seq")
     )
 
 
+def push_rows(docs: DataFrame) -> DataFrame:
+    """Push documents as fact-shaped rows with their ``seq``, before collapsing keys."""
+    return fact_rows(event_fields(docs), PUSH_EVENT, PUSH_FACT_COLUMNS)
+
+
 def pull_request_rows(docs: DataFrame) -> DataFrame:
     """Pull-request documents as fact-shaped rows with their ``seq``."""
-    return (
-        docs.where((F.col("type") == PULL_REQUEST_EVENT) & F.col("created_at").isNotNull()
-                   & ~is_broken())
-        .select(
-            event_time(F.col("created_at")).alias("created_at"),
-            F.col("actor.login").alias("actor"),
-            F.col("repo.name").alias("repo"),
-            F.col("payload.number").alias("pr_number"),
-            F.col("payload.action").alias("action"),
-            "seq",
-        )
-    )
+    return fact_rows(event_fields(docs), PULL_REQUEST_EVENT, PULL_REQUEST_FACT_COLUMNS)
 
 
 def push_facts(docs: DataFrame) -> DataFrame:
@@ -101,10 +113,16 @@ def pull_request_events(docs: DataFrame, start: str, end: str) -> DataFrame:
 
 
 def quarantined(docs: DataFrame) -> DataFrame:
-    """Push and pull-request documents that cannot become facts, with the reason."""
+    """Push and pull-request documents that cannot become facts, with the reason.
+
+    ``docs`` are raw documents or their ``event_fields``.
+    """
+    fields = docs if "reason" in docs.columns else event_fields(docs)
+    unreadable = F.col("created_at").isNotNull() & event_time(F.col("created_at")).isNull()
     return (
-        docs.where(F.col("type").isin(*FACT_TYPES))
-        .select("seq", "id", "type", quarantine_reason().alias("reason"))
+        fields.where(F.col("type").isin(*FACT_TYPES))
+        .select("seq", "id", "type",
+                F.coalesce("reason", F.when(unreadable, "unreadable_time")).alias("reason"))
         .where(F.col("reason").isNotNull())
     )
 

@@ -20,16 +20,16 @@ in.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.functions import (
-    clean_ref,
-    commit_count,
     event_time,
     hour_bucket_of_text,
     iso_text,
@@ -40,7 +40,8 @@ from eventide.operators import latest_per_key, union_padded
 from eventide.plans.facts import (
     PULL_REQUEST_EVENT,
     PUSH_EVENT,
-    is_broken,
+    event_fields,
+    fact_rows,
 )
 from eventide.schemas import (
     FACT_KEY,
@@ -52,7 +53,7 @@ from eventide.schemas import (
     TABLE_SCHEMAS,
     fact_table_schema,
 )
-from eventide.session import run_folder
+from eventide.session import job_folder, run_folder
 from eventide.sources import read_event_docs, read_table
 from eventide.sources.tables import (
     enforce_contract,
@@ -80,26 +81,14 @@ class FactTable:
     stored: str
     columns: list[str]
     schema: str
-    values: Callable[[], list]
-
-
-def _push_values() -> list:
-    return [clean_ref(F.col("payload.ref")).alias("ref"),
-            commit_count(F.col("payload.commits.distinct")).alias("commit_count")]
-
-
-def _pull_request_values() -> list:
-    return [F.col("payload.number").alias("pr_number"),
-            F.col("payload.action").alias("action")]
 
 
 FACT_TABLES = {
     "push_events": FactTable("push_events", PUSH_EVENT, "load_push_events", "dwh_push_events",
-                             PUSH_FACT_COLUMNS, PUSH_FACT_SCHEMA, _push_values),
+                             PUSH_FACT_COLUMNS, PUSH_FACT_SCHEMA),
     "pull_request_events": FactTable(
         "pull_request_events", PULL_REQUEST_EVENT, "load_pull_request_events",
-        "dwh_pull_request_events", PULL_REQUEST_FACT_COLUMNS, PULL_REQUEST_FACT_SCHEMA,
-        _pull_request_values),
+        "dwh_pull_request_events", PULL_REQUEST_FACT_COLUMNS, PULL_REQUEST_FACT_SCHEMA),
 }
 
 
@@ -164,37 +153,36 @@ def load_hour(spark: SparkSession, docs: DataFrame, table: str, path: str,
     # Broken documents are counted on the same pass that stages the facts;
     # the upsert stops before merging when any were seen.
     broken = Observation(f"broken_{table}_{uuid.uuid4().hex[:8]}")
-    observed = batch.observe(broken, F.count_if(is_broken()).alias("docs"))
-    facts = latest_per_key(_fact_rows(observed.where(~is_broken()), table), FACT_KEY, ["seq"],
-                           spec.columns[3:])
-    partition = fact_partition(spark, path)
-    written, _ = upsert_by_key(spark, with_partition(facts, partition), path, FACT_KEY,
-                               spec.columns, partition,
-                               abort_if=lambda: broken.get["docs"] > 0)
+    fields = event_fields(batch).observe(broken, F.count_if(F.col("reason").isNotNull()).alias("docs"))
+    written, _ = upsert_facts(spark, fact_rows(fields, spec.event_type, spec.columns), table, path,
+                              abort_if=lambda: broken.get["docs"] > 0)
     if broken.get["docs"] > 0:
         return "failed", 0
     return "loaded", written
 
 
-def _fact_rows(docs: DataFrame, table: str) -> DataFrame:
-    spec = FACT_TABLES[table]
-    return docs.where(F.col("created_at").isNotNull()).select(
-        event_time(F.col("created_at")).alias("created_at"),
-        F.col("actor.login").alias("actor"),
-        F.col("repo.name").alias("repo"),
-        *spec.values(),
-        "seq",
-    )
+def upsert_facts(spark: SparkSession, rows: DataFrame, table: str, path: str,
+                 order_by: Sequence[str] = ("seq",), **options) -> tuple[int, list]:
+    """Upsert fact-shaped rows, of each key the last in ``order_by``, with the ``seq`` they came from.
+
+    ``seq`` is stored beside the fact columns, so that a stream can tell which document is newer.
+    """
+    spec, partition = FACT_TABLES[table], fact_partition(spark, path)
+    ordered = rows.withColumns({f"_{i}": F.col(c) for i, c in enumerate(order_by)})
+    facts = latest_per_key(ordered, FACT_KEY, [f"_{i}" for i in range(len(order_by))],
+                           [*spec.columns[3:], "seq"])
+    return upsert_by_key(spark, with_partition(facts, partition), path, FACT_KEY,
+                         [*spec.columns, "seq"], partition, **options)
 
 
 def load_hours(spark: SparkSession, docs: DataFrame, table: str, path: str, work: str,
-               hours: Sequence[dt.datetime]) -> DataFrame:
+               hours: Sequence[dt.datetime], report_path: str | None = None) -> DataFrame:
     """Load the given hourly intervals as if run one after another, in one pass.
 
     Returns one row per requested hour: ``interval_start``, ``status``
     ('loaded' or 'failed'), ``rows_loaded`` (distinct keys written by that
-    hour), ``broken_docs`` and ``batch_docs``. The report is written next to
-    the loaded table under ``work``.
+    hour), ``broken_docs`` and ``batch_docs``. The report is written to
+    ``report_path``, by default under ``work``, where rows are staged.
     """
     spec = FACT_TABLES[table]
     hours = sorted(set(hours))
@@ -204,22 +192,14 @@ def load_hours(spark: SparkSession, docs: DataFrame, table: str, path: str, work
                 "broken_docs bigint, batch_docs bigint")
     first, last = hours[0], hours[-1]
     wanted = spark.createDataFrame([(h,) for h in hours], "_hour timestamp_ntz")
+    batch = docs.where((F.col("type") == spec.event_type)
+                       & text_in_interval(F.col("created_at"), iso_text(first), iso_text(last + ONE_HOUR)))
     rows = (
-        docs.where((F.col("type") == spec.event_type)
-                   & text_in_interval(F.col("created_at"), iso_text(first),
-                                      iso_text(last + ONE_HOUR)))
-        .withColumn("_hour", hour_bucket_of_text(F.col("created_at")))
+        event_fields(batch, hour_bucket_of_text(F.col("created_at")).alias("_hour"))
         # One row per requested hour (bounded by the span): broadcast.
         .join(F.broadcast(wanted), "_hour", "left_semi")
-        .select(
-            "_hour",
-            is_broken().alias("_broken"),
-            event_time(F.col("created_at")).alias("created_at"),
-            F.col("actor.login").alias("actor"),
-            F.col("repo.name").alias("repo"),
-            *spec.values(),
-            "seq",
-        )
+        .withColumn("created_at", event_time(F.col("created_at")))
+        .select("_hour", F.col("reason").isNotNull().alias("_broken"), *spec.columns, "seq")
     )
     # Cut the lineage: the staged rows feed the report, the failure list and the upsert.
     staged_path = f"{work}/{table}_batch_rows"
@@ -228,9 +208,9 @@ def load_hours(spark: SparkSession, docs: DataFrame, table: str, path: str, work
     per_hour = staged.groupBy("_hour").agg(
         F.sum(F.col("_broken").cast("long")).alias("broken_docs"),
         F.count(F.lit(1)).alias("batch_docs"),
-        F.count_distinct(F.when(~F.col("_broken"), F.struct(*FACT_KEY))).alias("_keys"),
+        F.count_distinct(F.when(~F.col("_broken") & F.col("created_at").isNotNull(), F.struct(*FACT_KEY))).alias("_keys"),
     )
-    report_path = f"{work}/{table}_load_report"
+    report_path = report_path or f"{work}/{table}_load_report"
     failures = Observation(f"failed_hours_{table}_{uuid.uuid4().hex[:8]}")
     (wanted.join(per_hour, "_hour", "left")
      .select(
@@ -248,10 +228,7 @@ def load_hours(spark: SparkSession, docs: DataFrame, table: str, path: str, work
     report = spark.read.parquet(report_path)
     failed = failures.get["failed"]
     good = staged.where(~F.col("_hour").isin(*[ntz(h) for h in failed])) if failed else staged
-    facts = latest_per_key(good, FACT_KEY, ["_hour", "seq"], spec.columns[3:])
-    partition = fact_partition(spark, path)
-    upsert_by_key(spark, with_partition(facts, partition), path, FACT_KEY, spec.columns,
-                  partition)
+    upsert_facts(spark, good.where(F.col("created_at").isNotNull()), table, path, ("_hour", "seq"))
     return report
 
 
@@ -266,34 +243,41 @@ def _start_tables(spark: SparkSession, tables_dir: str, folder: str,
 
 
 def _hourly_load_job(spark: SparkSession, tables_dir: str, table: str,
-                     start: dt.datetime) -> DataFrame:
-    folder = run_folder(spark, f"{table}_hourly_load")
+                     start: dt.datetime, target: str | None) -> DataFrame:
+    folder = job_folder(spark, f"{table}_hourly_load", target)
     path = _start_tables(spark, tables_dir, folder, [table])[table]
     load_hour(spark, read_event_docs(spark, tables_dir), table, path, start)
     return read_facts(spark, path, table).select(*FACT_TABLES[table].columns)
 
 
 def push_events_hourly_load(spark: SparkSession, tables_dir: str,
-                            start: dt.datetime = DEFAULT_HOUR) -> DataFrame:
+                            start: dt.datetime = DEFAULT_HOUR,
+                            target: str | None = None) -> DataFrame:
     """Upsert one hour of push documents into the stored push facts; return the table."""
-    return _hourly_load_job(spark, tables_dir, "push_events", start)
+    return _hourly_load_job(spark, tables_dir, "push_events", start, target)
 
 
 def pull_request_events_hourly_load(spark: SparkSession, tables_dir: str,
-                                    start: dt.datetime = DEFAULT_HOUR) -> DataFrame:
+                                    start: dt.datetime = DEFAULT_HOUR,
+                                    target: str | None = None) -> DataFrame:
     """Upsert one hour of pull-request documents into the stored facts; return the table."""
-    return _hourly_load_job(spark, tables_dir, "pull_request_events", start)
+    return _hourly_load_job(spark, tables_dir, "pull_request_events", start, target)
 
 
 def event_load_hourly(spark: SparkSession, tables_dir: str,
-                      start: dt.datetime = DEFAULT_HOUR) -> DataFrame:
+                      start: dt.datetime = DEFAULT_HOUR,
+                      target: str | None = None) -> DataFrame:
     """One scheduled hourly run: both event types, each succeeding or failing alone."""
-    folder = run_folder(spark, "event_load_hourly")
+    folder = job_folder(spark, "event_load_hourly", target)
     paths = _start_tables(spark, tables_dir, folder, list(FACT_TABLES))
     docs = read_event_docs(spark, tables_dir)
     outcomes = []
     for table, path in paths.items():
-        status, written = load_hour(spark, docs, table, path, start)
+        try:
+            status, written = load_hour(spark, docs, table, path, start)
+        except PySparkException as error:  # the other type still loads
+            logging.getLogger(__name__).error("%s of %s failed: %s", table, start, error)
+            status, written = "failed", 0
         outcomes.append(
             read_facts(spark, path, table).agg(
                 F.count(F.lit(1)).alias("total_rows")).select(
@@ -303,26 +287,35 @@ def event_load_hourly(spark: SparkSession, tables_dir: str,
 
 
 def _backfill_job(spark: SparkSession, tables_dir: str, table: str,
-                  first: dt.datetime, last: dt.datetime) -> DataFrame:
-    folder = run_folder(spark, f"{table}_backfill")
+                  first: dt.datetime, last: dt.datetime, target: str | None) -> DataFrame:
+    folder = job_folder(spark, f"{table}_backfill", target)
     path = _start_tables(spark, tables_dir, folder, [table])[table]
-    load_hours(spark, read_event_docs(spark, tables_dir), table, path, folder,
-               hours_between(first, last))
+    load_hours(spark, read_event_docs(spark, tables_dir), table, path, run_folder(spark, "staging"),
+               hours_between(first, last), f"{folder}/{table}_load_report")
     return read_facts(spark, path, table).select(*FACT_TABLES[table].columns)
 
 
 def push_events_backfill(spark: SparkSession, tables_dir: str,
                          first: dt.datetime = SPAN_FIRST_HOUR,
-                         last: dt.datetime = SPAN_LAST_HOUR) -> DataFrame:
-    """Load every hour of the span into the stored push facts; return the table."""
-    return _backfill_job(spark, tables_dir, "push_events", first, last)
+                         last: dt.datetime = SPAN_LAST_HOUR,
+                         target: str | None = None) -> DataFrame:
+    """Load every hour of the span into the stored push facts; return the table.
+
+    With a ``target`` folder the table lasts there, taken over from the stored one once, beside the
+    report ``push_events_load_report`` of every hour and whether it failed.
+    """
+    return _backfill_job(spark, tables_dir, "push_events", first, last, target)
 
 
 def pull_request_events_backfill(spark: SparkSession, tables_dir: str,
                                  first: dt.datetime = SPAN_FIRST_HOUR,
-                                 last: dt.datetime = SPAN_LAST_HOUR) -> DataFrame:
-    """Load every hour of the span into the stored pull-request facts; return the table."""
-    return _backfill_job(spark, tables_dir, "pull_request_events", first, last)
+                                 last: dt.datetime = SPAN_LAST_HOUR,
+                                 target: str | None = None) -> DataFrame:
+    """Load every hour of the span into the stored pull-request facts; return the table.
+
+    ``target`` works as for ``push_events_backfill``; the report is ``pull_request_events_load_report``.
+    """
+    return _backfill_job(spark, tables_dir, "pull_request_events", first, last, target)
 
 
 def pending_load_hours(task_runs: DataFrame, table: str, first: dt.datetime,
@@ -341,16 +334,17 @@ def pending_load_hours(task_runs: DataFrame, table: str, first: dt.datetime,
 
 def catchup_after_stop(spark: SparkSession, tables_dir: str,
                        first: dt.datetime = SPAN_FIRST_HOUR,
-                       last: dt.datetime = SPAN_LAST_HOUR) -> DataFrame:
+                       last: dt.datetime = SPAN_LAST_HOUR,
+                       target: str | None = None) -> DataFrame:
     """Load every hour whose load never succeeded, per fact table; report each such hour."""
     runs = read_table(spark, tables_dir, "task_runs")
-    folder = run_folder(spark, "catchup_after_stop")
+    folder = job_folder(spark, "catchup_after_stop", target)
     paths = _start_tables(spark, tables_dir, folder, list(FACT_TABLES))
     docs = read_event_docs(spark, tables_dir)
     reports = []
     for table, path in paths.items():
-        report = load_hours(spark, docs, table, path, folder,
-                            pending_load_hours(runs, table, first, last))
+        report = load_hours(spark, docs, table, path, run_folder(spark, "staging"),
+                            pending_load_hours(runs, table, first, last), f"{folder}/{table}_load_report")
         reports.append(report.select(F.lit(table).alias("fact_table"), "interval_start",
                                      "status", "rows_loaded"))
     return union_padded(*reports)
@@ -422,15 +416,17 @@ def sequential_hourly_replay(spark: SparkSession, tables_dir: str,
 
 def event_backfill_full(spark: SparkSession, tables_dir: str,
                         first: dt.datetime = SPAN_FIRST_HOUR,
-                        last: dt.datetime = SPAN_LAST_HOUR) -> DataFrame:
+                        last: dt.datetime = SPAN_LAST_HOUR,
+                        target: str | None = None) -> DataFrame:
     """Load every hour into both fact tables, then rebuild and publish every day of both marts."""
     from eventide.plans.marts import MART_BUILDERS, days_between, ensure_mart, refresh_days
 
-    folder = run_folder(spark, "event_backfill_full")
+    folder = job_folder(spark, "event_backfill_full", target)
     paths = _start_tables(spark, tables_dir, folder, list(FACT_TABLES))
     docs = read_event_docs(spark, tables_dir)
     for table, path in paths.items():
-        load_hours(spark, docs, table, path, folder, hours_between(first, last))
+        load_hours(spark, docs, table, path, run_folder(spark, "staging"), hours_between(first, last),
+                   f"{folder}/{table}_load_report")
     pushes = read_facts(spark, paths["push_events"], "push_events")
     prs = read_facts(spark, paths["pull_request_events"], "pull_request_events")
     days = days_between(first.date(), last.date())

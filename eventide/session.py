@@ -52,6 +52,11 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
+def job_folder(spark: SparkSession, job: str, target: str | None = None) -> str:
+    """Where a job keeps its tables: the lasting folder ``target``, or a new run folder."""
+    return target.rstrip("/") if target else run_folder(spark, job)
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new, empty folder for one run of ``job`` under the shared folder."""
     return f"{shared_folder(spark)}/eventide/{job}-{uuid.uuid4().hex[:12]}"

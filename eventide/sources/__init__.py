@@ -6,6 +6,7 @@ from eventide.sources.readers import (
     scan_documents,
     scan_table,
     stream_files,
+    stream_table,
     table_path,
 )
 from eventide.sources.tables import (
@@ -30,6 +31,7 @@ __all__ = [
     "scan_documents",
     "scan_table",
     "stream_files",
+    "stream_table",
     "table_path",
     "upsert_by_key",
     "write_partitioned",

@@ -54,6 +54,14 @@ def scan_table(spark: SparkSession, fmt: str, options: Mapping[str, str]) -> Dat
     return spark.read.format(fmt).options(**opts).load()
 
 
+def stream_table(spark: SparkSession, tables_dir: str, name: str, schema: StructType | str,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """A named Parquet table as a stream, whether it is one file or a folder of part files."""
+    # written as a pattern: a plain path must be a folder for a stream
+    return stream_files(spark, f"{tables_dir.rstrip('/')}/{name}.parque[t]", schema,
+                        max_files_per_trigger=max_files_per_trigger)
+
+
 def stream_files(spark: SparkSession, folder: str, schema: StructType | str,
                  file_glob: str | None = None, fmt: str = "parquet",
                  max_files_per_trigger: int | None = None) -> DataFrame:

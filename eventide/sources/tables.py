@@ -3,10 +3,10 @@
 Parquet has no MERGE, key constraints or transactions, so the guarantees are
 built from Spark's file commit protocol:
 
-* ``upsert_by_key`` rewrites only the partitions a batch touches: the stored
-  rows of those partitions whose key is absent from the batch, plus the batch.
-  The merged partitions are first written to a staging folder, which cuts the
-  lineage and lets the final publish read from a path it is not overwriting.
+* ``upsert_by_key`` rewrites only the partitions a batch touches. The merged
+  partitions are first written whole to a folder beside the table and published
+  from there. If a run stops while publishing, the next upsert publishes them
+  again before it starts, so no stored row is lost.
 * ``replace_partitions`` publishes staged partitions with dynamic partition
   overwrite, so a failed write leaves the old partitions readable, and clears
   requested partitions that came out empty with a static partition overwrite.
@@ -22,10 +22,15 @@ import uuid
 from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from eventide.operators import latest_per_key
+
+#: Marks a folder of merged partitions as published.
+PUBLISHED = "_PUBLISHED"
+
 
 def _hadoop_path(spark: SparkSession, path: str):
     """The Hadoop path and file system of ``path``, or ``None`` without a JVM gateway."""
@@ -107,8 +112,12 @@ def clustered(df: DataFrame, partition_by: str) -> DataFrame:
 
 def write_partitioned(df: DataFrame, path: str, columns: Sequence[str], by: str,
                       mode: str = "append") -> None:
-    """Write by column name (never by position) into a table partitioned by ``by``."""
-    df.select(*columns).write.mode(mode).partitionBy(by).parquet(path)
+    """Write by column name (never by position) into a table partitioned by ``by``.
+
+    ``overwrite`` replaces only the partitions that ``df`` has rows of.
+    """
+    (df.select(*columns).write.mode(mode).option("partitionOverwriteMode", "dynamic")
+     .partitionBy(by).parquet(path))
 
 
 def replace_table(df: DataFrame, path: str) -> None:
@@ -182,7 +191,8 @@ def _stage(df: DataFrame, path: str, partition_by: str,
     bounded list.
     """
     metrics = Observation(f"stage_{uuid.uuid4().hex[:8]}")
-    measures = [F.count(F.lit(1)).alias("rows"), F.collect_set(partition_by).alias("parts")]
+    measures = [F.count(F.lit(1)).alias("rows"), F.collect_set(partition_by).alias("parts"),
+                F.count_if(F.col(partition_by).isNull()).alias("without")]
     observed = df.observe(metrics, *measures)
     if partitioned:
         observed = clustered(observed, partition_by)
@@ -191,7 +201,41 @@ def _stage(df: DataFrame, path: str, partition_by: str,
         writer = writer.partitionBy(partition_by)
     writer.parquet(path)
     result = metrics.get
-    return int(result["rows"]), list(result.get("parts", []))
+    parts = sorted(result.get("parts", []))
+    return int(result["rows"]), parts + [None] * bool(result["without"])
+
+
+def in_partitions(partition_by: str, values: Sequence) -> Column:
+    """Rows of the given partitions; ``None`` names the one without a value."""
+    found = F.col(partition_by).isin(*[F.lit(v) for v in values if v is not None])
+    return found | F.col(partition_by).isNull() if None in values else found
+
+
+def _publish(rows: DataFrame, path: str, partition_by: str) -> None:
+    write_partitioned(rows, path, rows.columns, partition_by, "overwrite")
+
+
+def _mark_published(spark: SparkSession, pending: str) -> None:
+    hadoop_path, fs = _hadoop_path(spark, f"{pending}/{PUBLISHED}")
+    fs.create(hadoop_path, True).close()
+
+
+def finish_publishing(spark: SparkSession, path: str, schema: StructType, partition_by: str) -> int:
+    """Publish merged partitions that a stopped run left written but not fully published.
+
+    Returns how many such folders there were. They are marked, not removed.
+    """
+    hadoop_path, fs = _hadoop_path(spark, f"{path.rstrip('/')}_pending")
+    if not fs.exists(hadoop_path):
+        return 0
+    found = sorted((status.getModificationTime(), status.getPath().toString())
+                   for status in fs.listStatus(hadoop_path))
+    unfinished = [folder for _, folder in found if table_exists(spark, f"{folder}/_SUCCESS")
+                  and not table_exists(spark, f"{folder}/{PUBLISHED}")]
+    for pending in unfinished:
+        _publish(read_parquet(spark, pending, schema), path, partition_by)
+        _mark_published(spark, pending)
+    return len(unfinished)
 
 
 def replace_partitions(spark: SparkSession, df: DataFrame, path: str, columns: Sequence[str],
@@ -210,9 +254,7 @@ def replace_partitions(spark: SparkSession, df: DataFrame, path: str, columns: S
         _, present = _stage(rows, staging, partition_by)
         staged = read_parquet(spark, staging, rows.schema)
         if present:
-            (staged.select(*columns).write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic")
-             .partitionBy(partition_by).parquet(path))
+            write_partitioned(staged, path, columns, partition_by, "overwrite")
         missing = sorted(set(dates or []) - set(present))
         empty = [r[0] for r in read_parquet(spark, path, rows.schema)
                  .where(F.col(partition_by).isin(*[F.lit(v) for v in missing]))
@@ -249,36 +291,37 @@ def _clear_partitions(spark: SparkSession, like: DataFrame, path: str, columns:
 
 def upsert_by_key(spark: SparkSession, batch: DataFrame, path: str, keys: Sequence[str],
                   columns: Sequence[str], partition_by: str,
-                  abort_if: Callable[[], bool] | None = None) -> tuple[int, list]:
+                  abort_if: Callable[[], bool] | None = None,
+                  newer_by: str | None = None) -> tuple[int, list]:
     """Insert new keys and overwrite every column of existing ones; never delete.
 
     ``batch`` must hold one row per key and the partition column. It is
     staged first (cutting its lineage and yielding the touched partitions as
     a by-product); only those partitions are then read (partition pruning),
-    merged and rewritten. Returns the number of batch rows written and the
-    partition values touched. ``abort_if`` is asked once the batch is staged
+    merged and rewritten. NULL keys and partition values count as values. With ``newer_by``, a stored row
+    that is greater in that column stays. Returns the number of batch rows written and the
+    partition values touched (``None`` last). ``abort_if`` is asked once the batch is staged
     (for example about metrics observed while staging); when it answers true
     nothing is written and ``(0, [])`` is returned.
     """
     staging = _staging_path(path)
+    pending = f"{path.rstrip('/')}_pending/{uuid.uuid4().hex[:12]}"
+    rows = batch.select(*columns, partition_by)
+    finish_publishing(spark, path, rows.schema, partition_by)
     try:
-        rows = batch.select(*columns, partition_by)
         written, touched = _stage(rows, staging, partition_by, partitioned=False)
         if not written or (abort_if is not None and abort_if()):
             return 0, []
-        staged = read_parquet(spark, staging, rows.schema)
-        stored = read_parquet(spark, path, rows.schema).where(F.col(partition_by).isin(touched))
-        merged = (
-            stored.join(staged.select(*keys), list(keys), "left_anti")
-            .select(*columns, partition_by)
-            .unionByName(staged.select(*columns, partition_by))
-        )
-        # Dynamic overwrite writes into its own staging folder and swaps the
-        # touched partitions in at job commit, after every task has finished
-        # reading them; a failed job leaves the old partitions in place.
-        (clustered(merged, partition_by).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy(partition_by).parquet(path))
-        return written, sorted(touched)
+        staged = read_parquet(spark, staging, rows.schema).withColumn("_batch", F.lit(1))
+        stored = read_parquet(spark, path, rows.schema).where(in_partitions(partition_by, touched)) \
+            .withColumn("_batch", F.lit(0))
+        both = stored.unionByName(staged).withColumn("_newer", F.col(newer_by) if newer_by else F.lit(0))
+        values = [c for c in (*columns, partition_by) if c not in keys]
+        merged = latest_per_key(both, keys, ["_newer", "_batch"], values).select(*columns, partition_by)
+        write_partitioned(clustered(merged, partition_by), pending, rows.columns, partition_by)
+        _publish(read_parquet(spark, pending, rows.schema), path, partition_by)
+        _mark_published(spark, pending)
+        _remove_own_folder(spark, pending)
+        return written, touched
     finally:
         _remove_own_folder(spark, staging)

@@ -1,4 +1,8 @@
-"""Streaming loads of event documents into facts, marts and quarantine."""
+"""Streaming loads of event documents into facts, marts and quarantine.
+
+Every job takes an optional ``target`` folder for its tables and checkpoint; a second run with the
+same folder goes on where the last one stopped.
+"""
 
 from __future__ import annotations
 
@@ -8,29 +12,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions import hour_of_text
-from eventide.operators import latest_per_key
-from eventide.plans.facts import pull_request_rows, push_rows, quarantined
+from eventide.plans.facts import event_fields, fact_rows, quarantined
 from eventide.plans.loads import (
     FACT_TABLES,
     day_of_partition,
     ensure_fact_table,
-    fact_partition,
     fact_row_counts,
     read_facts,
-    with_partition,
+    upsert_facts,
 )
 from eventide.plans.marts import MART_BUILDERS, ensure_mart, refresh_days
 from eventide.schemas import (
     EVENT_DOC_SCHEMA,
-    FACT_KEY,
     QUARANTINE_COLUMNS,
     QUARANTINE_SCHEMA,
     TABLE_SCHEMAS,
 )
-from eventide.session import run_folder
-from eventide.sources import read_table, stream_files
+from eventide.session import job_folder
+from eventide.sources import read_table, stream_files, stream_table
 from eventide.sources.tables import (
     ensure_table,
+    in_partitions,
     read_parquet,
     read_published,
     table_exists,
@@ -38,7 +40,6 @@ from eventide.sources.tables import (
 )
 from eventide.streaming.runner import run_available
 
-FACT_ROWS = {"push_events": push_rows, "pull_request_events": pull_request_rows}
 # Files per micro-batch: bounds what one batch persists and rewrites.
 FILES_PER_BATCH = 1000
 
@@ -56,8 +57,9 @@ class EventBatchLoader:
 
     ``facts`` maps fact table names to their paths, ``marts`` mart names to
     theirs. Broken documents are skipped (and quarantined when a quarantine
-    path is given) rather than failing the stream. Within a batch the highest
-    ``seq`` wins per key; a batch row replaces the stored row in all columns.
+    path is given) rather than failing the stream. The highest ``seq`` wins per
+    key, within a batch and against the stored row, so files may arrive in any
+    order. A batch holds documents or their ``event_fields``.
     """
 
     facts: dict[str, str]
@@ -66,6 +68,7 @@ class EventBatchLoader:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        batch = batch if "reason" in batch.columns else event_fields(batch)
         batch.persist()
         try:
             if self.quarantine:
@@ -75,11 +78,8 @@ class EventBatchLoader:
             touched: set = set()
             for table, path in self.facts.items():
                 spec = FACT_TABLES[table]
-                rows = latest_per_key(FACT_ROWS[table](batch), FACT_KEY, ["seq"],
-                                      spec.columns[3:])
-                partition = fact_partition(spark, path)
-                _, parts = upsert_by_key(spark, with_partition(rows, partition), path, FACT_KEY,
-                                         spec.columns, partition)
+                _, parts = upsert_facts(spark, fact_rows(batch, spec.event_type, spec.columns), table,
+                                        path, newer_by="seq")
                 touched.update(day_of_partition(p) for p in parts)
             if self.marts and touched:
                 pushes = read_facts(spark, self.facts["push_events"], "push_events")
@@ -112,53 +112,53 @@ def _seeded_marts(spark: SparkSession, tables_dir: str, folder: str,
 
 def _run_loader(spark: SparkSession, tables_dir: str, folder: str,
                 loader: EventBatchLoader) -> None:
-    run_available(document_stream(spark, tables_dir, "event_docs.parquet", FILES_PER_BATCH),
-                  f"{folder}/checkpoint", loader)
+    docs = stream_table(spark, tables_dir, "event_docs", EVENT_DOC_SCHEMA, FILES_PER_BATCH)
+    run_available(event_fields(docs), f"{folder}/checkpoint", loader)
 
 
-def streaming_push_events_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+def streaming_push_events_upsert(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Keep the push fact table current from the document stream; return it at the end."""
-    folder = run_folder(spark, "stream_push_events")
+    folder = job_folder(spark, "stream_push_events", target)
     facts = _seeded_facts(spark, tables_dir, folder, ["push_events"])
     _run_loader(spark, tables_dir, folder, EventBatchLoader(facts))
     return read_facts(spark, facts["push_events"], "push_events").select(
         *FACT_TABLES["push_events"].columns)
 
 
-def streaming_pull_request_events_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+def streaming_pull_request_events_upsert(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Keep the pull-request fact table current from the document stream."""
-    folder = run_folder(spark, "stream_pull_request_events")
+    folder = job_folder(spark, "stream_pull_request_events", target)
     facts = _seeded_facts(spark, tables_dir, folder, ["pull_request_events"])
     _run_loader(spark, tables_dir, folder, EventBatchLoader(facts))
     return read_facts(spark, facts["pull_request_events"], "pull_request_events").select(
         *FACT_TABLES["pull_request_events"].columns)
 
 
-def _streaming_mart(spark: SparkSession, tables_dir: str, mart: str) -> DataFrame:
-    folder = run_folder(spark, f"stream_{mart}")
+def _streaming_mart(spark: SparkSession, tables_dir: str, mart: str, target: str | None) -> DataFrame:
+    folder = job_folder(spark, f"stream_{mart}", target)
     facts = _seeded_facts(spark, tables_dir, folder, list(FACT_TABLES))
     marts = _seeded_marts(spark, tables_dir, folder, [mart])
     _run_loader(spark, tables_dir, folder, EventBatchLoader(facts, marts))
     return read_published(spark, marts[mart], MART_BUILDERS[mart][1], TABLE_SCHEMAS[mart])
 
 
-def streaming_user_activity_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+def streaming_user_activity_refresh(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Keep the per-user mart current by rebuilding every day a micro-batch touches."""
-    return _streaming_mart(spark, tables_dir, "user_activity")
+    return _streaming_mart(spark, tables_dir, "user_activity", target)
 
 
-def streaming_repository_stats_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+def streaming_repository_stats_refresh(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Keep the per-repository mart current by rebuilding every day a micro-batch touches."""
-    return _streaming_mart(spark, tables_dir, "repository_stats")
+    return _streaming_mart(spark, tables_dir, "repository_stats", target)
 
 
-def incremental_event_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+def incremental_event_load(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Load whatever has not been loaded, refresh touched mart days, quarantine broken documents.
 
     Returns rows per (table_name, event_date) of both fact tables and both
     marts at the end.
     """
-    folder = run_folder(spark, "incremental_event_load")
+    folder = job_folder(spark, "incremental_event_load", target)
     facts = _seeded_facts(spark, tables_dir, folder, list(FACT_TABLES))
     marts = _seeded_marts(spark, tables_dir, folder, list(MART_BUILDERS))
     loader = EventBatchLoader(facts, marts, f"{folder}/quarantine")
@@ -166,9 +166,9 @@ def incremental_event_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fact_row_counts(spark, {**facts, **marts})
 
 
-def streaming_bad_document_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+def streaming_bad_document_quarantine(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Divert broken push and pull-request documents from the stream into a quarantine table."""
-    folder = run_folder(spark, "stream_quarantine")
+    folder = job_folder(spark, "stream_quarantine", target)
     target = f"{folder}/quarantine"
     _run_loader(spark, tables_dir, folder, EventBatchLoader({}, {}, target))
     if not table_exists(spark, target):
@@ -220,19 +220,20 @@ class HourlyCountLoader:
             .withColumn("_day", F.to_date("window_start"))
         )
         keys = ["window_start", "type", "id"]
+        # only the days of this batch are read back, a bounded list
+        arrived_days = [r[0] for r in arrived.select("_day").distinct().collect()]
         earlier = read_parquet(spark, self.seen, SEEN_ID_SCHEMA).where(
-            F.col("batch_id") < batch_id)
-        first_seen = (
-            arrived.join(earlier.select(*keys), keys, "left_anti")
+            (F.col("batch_id") < batch_id) & in_partitions("_day", arrived_days)).alias("earlier")
+        same = [F.col(f"arrived.{k}").eqNullSafe(F.col(f"earlier.{k}")) for k in keys]
+        first_seen = arrived.alias("arrived").join(earlier, same, "left_anti") \
             .withColumn("batch_id", F.lit(batch_id).cast("long"))
-        )
         _, days = upsert_by_key(spark, first_seen, self.seen, keys,
                                 ["window_start", "type", "id", "batch_id"], "_day")
         if not days:
             return
         recount = (
             read_parquet(spark, self.seen, SEEN_ID_SCHEMA)
-            .where(F.col("_day").isin(*[F.lit(d) for d in days]))
+            .where(in_partitions("_day", days))
             .groupBy("window_start", "type").agg(F.count(F.lit(1)).alias("events"))
             .withColumn("_day", F.to_date("window_start"))
         )
@@ -240,14 +241,14 @@ class HourlyCountLoader:
                       HOURLY_COUNT_COLUMNS, "_day")
 
 
-def streaming_hourly_event_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def streaming_hourly_event_counts(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Distinct events per one-hour window and type from the document stream, late ones included."""
-    folder = run_folder(spark, "stream_hourly_counts")
+    folder = job_folder(spark, "stream_hourly_counts", target)
     loader = HourlyCountLoader(f"{folder}/seen_ids", f"{folder}/hourly_event_counts")
     ensure_table(spark, loader.seen, SEEN_ID_SCHEMA, "_day")
     ensure_table(spark, loader.counts, HOURLY_COUNT_SCHEMA, "_day")
-    run_available(document_stream(spark, tables_dir, "event_docs.parquet", FILES_PER_BATCH),
-                  f"{folder}/checkpoint", loader)
+    docs = stream_table(spark, tables_dir, "event_docs", EVENT_DOC_SCHEMA, FILES_PER_BATCH)
+    run_available(docs.select("created_at", "type", "id"), f"{folder}/checkpoint", loader)
     return read_published(spark, loader.counts, HOURLY_COUNT_COLUMNS, HOURLY_COUNT_SCHEMA)
 
 

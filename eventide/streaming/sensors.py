@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from eventide.functions import day_first_date
 from eventide.schemas import SENSOR_READING_SCHEMA
-from eventide.session import run_folder
-from eventide.sources import stream_files
+from eventide.session import job_folder
+from eventide.sources import stream_table
 from eventide.sources.tables import ensure_table, read_published
 from eventide.streaming.events import FILES_PER_BATCH, KeyedMerge
 from eventide.streaming.runner import run_available
@@ -26,18 +26,18 @@ def room_daily_temperatures_stream(readings: DataFrame) -> DataFrame:
     )
 
 
-def streaming_room_daily_temperatures(spark: SparkSession, tables_dir: str) -> DataFrame:
+def streaming_room_daily_temperatures(spark: SparkSession, tables_dir: str,
+                                      target: str | None = None) -> DataFrame:
     """Maintain per-room daily counts and extremes from sensor readings read as a stream."""
-    folder = run_folder(spark, "stream_room_days")
-    target = f"{folder}/room_daily_temperatures"
-    ensure_table(spark, target, "room_id string, noted_date_dt date, readings bigint, "
+    folder = job_folder(spark, "stream_room_days", target)
+    table = f"{folder}/room_daily_temperatures"
+    ensure_table(spark, table, "room_id string, noted_date_dt date, readings bigint, "
                                 "min_temp int, max_temp int, _month date", "_month")
-    stream = stream_files(spark, tables_dir, SENSOR_READING_SCHEMA, "sensor_readings.parquet",
-                          max_files_per_trigger=FILES_PER_BATCH)
+    stream = stream_table(spark, tables_dir, "sensor_readings", SENSOR_READING_SCHEMA, FILES_PER_BATCH)
     run_available(room_daily_temperatures_stream(stream), f"{folder}/checkpoint",
-                  KeyedMerge(target, ["room_id", "noted_date_dt"], ROOM_DAY_COLUMNS, "_month"),
+                  KeyedMerge(table, ["room_id", "noted_date_dt"], ROOM_DAY_COLUMNS, "_month"),
                   output_mode="update")
-    return read_published(spark, target, ROOM_DAY_COLUMNS)
+    return read_published(spark, table, ROOM_DAY_COLUMNS)
 
 
 ROOM_DAILY_TEMPERATURES_SQL = """

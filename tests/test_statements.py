@@ -53,10 +53,9 @@ CASES = [
     ("operations", "late_events_missed_by_load", "LATE_EVENTS_MISSED_BY_LOAD_SQL"),
     ("sensors", "temperature_percentile_bounds", "TEMPERATURE_PERCENTILE_BOUNDS_SQL"),
     ("sensors", "sensor_temp_cleaned", "SENSOR_TEMP_CLEANED_SQL"),
-    ("sensors", "sensor_yearly_extreme_days", "SENSOR_YEARLY_EXTREME_DAYS_SQL"),
-    ("sensors", "sensor_yearly_extreme_days_by_room", "SENSOR_YEARLY_EXTREME_DAYS_BY_ROOM_SQL"),
     ("sensors", "sensor_daily_min_max", "SENSOR_DAILY_MIN_MAX_SQL"),
     ("sensors", "sensor_duplicate_readings", "SENSOR_DUPLICATE_READINGS_SQL"),
+    ("sensors", "sensor_outages", "SENSOR_OUTAGES_SQL"),
     ("sensors", "sensor_monthly_profile", "SENSOR_MONTHLY_PROFILE_SQL"),
     ("sensors", "sensor_band_outliers", "SENSOR_BAND_OUTLIERS_SQL"),
     ("sensors", "room_temperature_percentiles", "ROOM_TEMPERATURE_PERCENTILES_SQL"),
