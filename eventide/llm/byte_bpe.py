@@ -11,7 +11,7 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Iterator
-from functools import cache, partial
+from functools import cache, cached_property, partial
 
 import ahocorasick
 import numpy as np
@@ -26,7 +26,9 @@ from eventide.sources import read_table
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 #: Entries each worker remembers, of pieces and of neighbours, before it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 150_000
+#: Rows that leave a worker at a time, since ids take more room than text.
+ROWS = 500
 
 
 class ByteBpe:
@@ -38,10 +40,15 @@ class ByteBpe:
         self.split = regex.compile(PATTERN).findall
         self.pieces: dict[str, bytes] = {}
         self.neighbours: dict[tuple[int, int], bool] = {}
-        self.automaton = ahocorasick.Automaton()
+
+    @cached_property
+    def automaton(self) -> ahocorasick.Automaton:
+        """Finds all tokens in a piece; only encoding needs it."""
+        automaton = ahocorasick.Automaton()
         for token, rank in self.ranks.items():
-            self.automaton.add_word(token.decode("latin-1"), (rank, len(token)))
-        self.automaton.make_automaton()
+            automaton.add_word(token.decode("latin-1"), (rank, len(token)))
+        automaton.make_automaton()
+        return automaton
 
     def merge(self, data: bytes) -> list[int]:
         """Encode by definition: join the adjacent pair of lowest rank until none is a token."""
@@ -112,15 +119,21 @@ class ByteBpe:
 _coder = cache(ByteBpe)
 
 
+def _slices(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for frame in frames:
+        for at in range(0, len(frame), ROWS):
+            yield frame.iloc[at:at + ROWS]
+
+
 def _encoded(frames: Iterator[pd.DataFrame], ranks) -> Iterator[pd.DataFrame]:
     coder = _coder(ranks.value)
-    for frame in frames:
+    for frame in _slices(frames):
         yield pd.DataFrame({"doc_id": frame["doc_id"].astype("Int64"), "ids": [coder.encode(t) for t in frame["text"]]})
 
 
 def _decoded(frames: Iterator[pd.DataFrame], ranks) -> Iterator[pd.DataFrame]:
     coder = _coder(ranks.value)
-    for frame in frames:
+    for frame in _slices(frames):
         yield pd.DataFrame({"doc_id": frame["doc_id"].astype("Int64"), "ids": frame["ids"],
                             "decoded": [coder.decode(ids) for ids in frame["ids"]]})
 
