@@ -42,6 +42,7 @@ from eventide.plans.facts import (
     PUSH_EVENT,
     event_fields,
     fact_rows,
+    is_broken,
 )
 from eventide.schemas import (
     FACT_KEY,
