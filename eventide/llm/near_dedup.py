@@ -3,8 +3,9 @@
 Every text gets ``BANDS * ROWS`` minima of its shingle hashes. Documents that agree
 in all minima of a band are candidates; of the minima themselves only two bits each are kept,
 packed into longs, and counting equal bit pairs (corrected for chance agreement)
-estimates a candidate's similarity. Candidates near or above the limit are
-confirmed on their full shingle sets.
+estimates a candidate's similarity. A parity bitmap of each set, one bit for each remainder of
+its hashes, then gives a certain bound: two bitmaps never differ in more bits than their sets differ
+in shingles. Candidates that pass both are confirmed on their full shingle sets.
 """
 
 from __future__ import annotations
@@ -29,8 +30,10 @@ BANDS, ROWS = 40, 5
 LONGS = -(-BANDS * ROWS // 32)
 #: The estimate's standard deviation is below 0.035; candidates this far under the limit are not confirmed.
 MARGIN = 0.2
+#: Longs in a parity bitmap. It tells apart sets of up to a few thousand shingles; larger ones rest on the estimate.
+PARITY_LONGS = 32
 
-_SKETCH = "doc_id long, n_shingles long, digest binary, bands array<long>, bits array<long>"
+_SKETCH = "doc_id long, n_shingles long, digest binary, bands array<long>, bits array<long>, parity array<long>"
 
 
 def _minima(hashes: np.ndarray, factors: np.ndarray) -> np.ndarray:
@@ -40,15 +43,22 @@ def _minima(hashes: np.ndarray, factors: np.ndarray) -> np.ndarray:
     return reduce(np.minimum, parts)
 
 
+def _parity(hashes: np.ndarray) -> np.ndarray:
+    """One bit for each remainder of the hashes: whether an odd number of them has it."""
+    counts = np.bincount((hashes % np.uint64(64 * PARITY_LONGS)).astype(np.int64), minlength=64 * PARITY_LONGS)
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
+
+
 def _sketches(frames: Iterator[pd.DataFrame], width: int) -> Iterator[pd.DataFrame]:
     factors = (constants(BANDS * ROWS, 3) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
     row_factors, band_seeds = constants(ROWS, 4), constants(BANDS, 5)
     shifts = np.arange(0, 64, 2, dtype=np.uint64)
     for frame in frames:
-        sizes, digests = [], []
+        sizes, digests, parities = [], [], []
         minima = np.zeros((len(frame), BANDS * ROWS), np.uint32)
         for i, hashes in enumerate(shingle_sets(frame["text"], width)):
             sizes.append(len(hashes))
+            parities.append(_parity(hashes))
             digests.append(hashlib.blake2b(hashes.tobytes(), digest_size=16).digest() if len(hashes) else None)
             if len(hashes):
                 minima[i] = _minima((hashes >> np.uint64(32)).astype(np.uint32), factors)
@@ -58,7 +68,8 @@ def _sketches(frames: Iterator[pd.DataFrame], width: int) -> Iterator[pd.DataFra
         codes[:, :BANDS * ROWS] = (minima * np.uint32(0x9E3779B1)) >> np.uint32(30)
         bits = np.bitwise_or.reduce(codes.reshape(-1, LONGS, 32) << shifts, axis=2)
         yield pd.DataFrame({"doc_id": frame["doc_id"].astype("Int64"), "n_shingles": sizes, "digest": digests,
-                            "bands": list(bands.view(np.int64)), "bits": list(bits.view(np.int64))})
+                            "bands": list(bands.view(np.int64)), "bits": list(bits.view(np.int64)),
+                            "parity": parities})
 
 
 def _estimate(a: str, b: str) -> Column:
@@ -72,6 +83,18 @@ def _estimate(a: str, b: str) -> Column:
     return (same - 0.25) / 0.75
 
 
+def _may_link(percent: int) -> Column:
+    """Whether the sketches of ``a`` and ``b`` allow a similarity of ``percent``.
+
+    Sets that similar differ in at most ``(100 - percent) / (100 + percent)`` of their summed sizes.
+    """
+    unlike = F.aggregate(F.zip_with("parity_a", "parity_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))),
+                         F.lit(0), lambda total, n: total + n)
+    return (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")) \
+        & (_estimate("bits_a", "bits_b") >= percent / 100 - MARGIN) \
+        & ((100 + percent) * unlike <= (100 - percent) * (F.col("n_a") + F.col("n_b")))
+
+
 def _confirmed(frames: Iterator[pd.DataFrame], width: int, percent: int) -> Iterator[pd.DataFrame]:
     for frame in frames:
         keep = []
@@ -124,11 +147,10 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataF
     members = spark.read.parquet(f"{folder}/members")
 
     texts = docs.where("doc_id is not null")
-    bits = single.select("doc_id", "bits", "n_shingles")
+    bits = single.select("doc_id", "bits", "parity", "n_shingles")
     left, right = (bits.select(F.col("doc_id").alias(x), F.col("bits").alias(f"bits_{x}"),
-                               F.col("n_shingles").alias(f"n_{x}")) for x in "ab")
-    similar = (_estimate("bits_a", "bits_b") >= percent / 100 - MARGIN) \
-        & (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
+                               F.col("parity").alias(f"parity_{x}"), F.col("n_shingles").alias(f"n_{x}")) for x in "ab")
+    similar = _may_link(percent)
 
     def confirm(pairs: DataFrame, name: str) -> DataFrame:
         _linked(pairs, texts, width, percent).write.parquet(f"{folder}/links-{name}")
@@ -156,7 +178,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataF
         .write.parquet(f"{folder}/unsettled")
     rest = spark.read.parquet(f"{folder}/unsettled")
     left, right = (rest.select("bucket", *(F.col(c).alias(f"{n}{x}") for c, n in (
-        ("doc_id", ""), ("component", "component_"), ("bits", "bits_"), ("n_shingles", "n_")))) for x in "ab")
+        ("doc_id", ""), ("component", "component_"), ("bits", "bits_"), ("parity", "parity_"),
+        ("n_shingles", "n_")))) for x in "ab")
     pairs = left.join(right, "bucket").where("a > b and component_a <> component_b").where(similar) \
         .select("a", "b").distinct()
     labels = connected_components(links.union(confirm(pairs, "rest")))

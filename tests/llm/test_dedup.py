@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import random
 from collections import defaultdict
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 from eventide.llm.components import connected_components
 from eventide.llm.exact_dedup import EXACT_DUPLICATES_SQL, exact_duplicates, misra_gries
 from eventide.llm.line_dedup import remove_repeated_windows
-from eventide.llm.near_dedup import near_duplicates
+from eventide.llm.near_dedup import _parity, near_duplicates
+from tests.llm.conftest import sentence
 
 
 def shingles(text):
@@ -18,20 +21,46 @@ def shingles(text):
     return {tuple(words[k:k + 5]) for k in range(max(1, len(words) - 4))} if words else set()
 
 
-def test_near_duplicates_equal_brute_force(documents, texts):
-    sets = [shingles(t) for t in texts]
+def groups_by_brute_force(sets):
     group = list(range(len(sets)))
     for i, a in enumerate(sets):
         for j, b in enumerate(sets[:i]):
             if a and b and 100 * len(a & b) >= 75 * len(a | b) and group[i] != group[j]:
                 low, high = sorted((group[i], group[j]))
                 group = [low if g == high else g for g in group]
+    return group
+
+
+def test_near_duplicates_equal_brute_force(documents, texts):
+    sets = [shingles(t) for t in texts]
+    group = groups_by_brute_force(sets)
     rows = {r["doc_id"]: r for r in near_duplicates(documents).collect()}
     assert {i: (r["n_shingles"], r["component_id"], r["kept"]) for i, r in rows.items()} == {
         i: (len(s), group[i], group[i] == i) for i, s in enumerate(sets)}
     assert len(set(group)) < len(group) - 6
 
 
+def test_large_group_of_copies_around_the_limit(spark):
+    rng = random.Random(8)
+    words = sentence(rng, 150).split()
+    edited = [" ".join(f"new{rng.random()}" if rng.random() < share else w for w in words)
+              for share in (0.01, 0.02, 0.03, 0.04, 0.06) for _ in range(40)]
+    rng.shuffle(edited)
+    group = groups_by_brute_force([shingles(t) for t in edited])
+    found = near_duplicates(spark.createDataFrame(list(enumerate(edited)), "doc_id long, text string"))
+    assert {r["doc_id"]: r["component_id"] for r in found.collect()} == dict(enumerate(group))
+    assert max(map(group.count, group)) > 80 and len(set(group)) > 20
+
+
+def test_parity_bitmaps_never_differ_more_than_the_sets():
+    rng = np.random.default_rng(3)
+    for size in (1, 50, 3000, 40_000):
+        a = np.unique(rng.integers(0, 1 << 63, size, dtype=np.uint64))
+        b = np.unique(np.concatenate((a[size // 5:], rng.integers(0, 1 << 63, size // 7, dtype=np.uint64))))
+        unlike = sum(int(x).bit_count() for x in (_parity(a) ^ _parity(b)).view(np.uint64))
+        assert unlike <= len(np.setxor1d(a, b))
+
+
 def test_near_duplicates_of_loose_rows_and_empty_table(loose_rows, no_documents):
     rows = near_duplicates(loose_rows).collect()
     assert sorted((r["doc_id"] or -1, r["component_id"] or -1, r["kept"]) for r in rows) == [(-1, -1, True)] * 2 + [(3, 3, True)] * 2
