@@ -7,7 +7,8 @@ The work is distributed in two levels so no task ever orders more than a
 bounded number of distinct values: a histogram of values is counted with a
 partial aggregate, values are grouped into fixed-width buckets whose running
 counts locate the bucket holding each requested position, and only the
-histogram rows of those buckets are ordered to resolve the exact value.
+histogram rows of those buckets are ordered to resolve the exact value. Every step
+starts from the same histogram, so the table is read and shuffled once.
 """
 
 from __future__ import annotations
@@ -35,9 +36,9 @@ def percentile_disc(df: DataFrame, value_col: str, percents: Mapping[str, int],
     """
     groups = list(group_cols)
     value_type = df.schema[value_col].dataType
-    values = df.where(F.col(value_col).isNotNull()).select(*groups, F.col(value_col).alias("_v"))
+    # a NULL value counts 0, which keeps groups that have no other
     hist = (
-        values.groupBy(*groups, "_v").agg(F.count(F.lit(1)).alias("_c"))
+        df.select(*groups, F.col(value_col).alias("_v")).groupBy(*groups, "_v").agg(F.count("_v").alias("_c"))
         .withColumn("_b", F.floor(F.col("_v") / BUCKET_WIDTH))
     )
     by_group = Window.partitionBy(*groups)
@@ -65,16 +66,16 @@ def percentile_disc(df: DataFrame, value_col: str, percents: Mapping[str, int],
     )
     within = Window.partitionBy(*groups, "_name").orderBy("_v").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
+    # null-safe keys match a NULL group, and put no filter below the shared histogram
+    keys = [*groups, "_b"]
+    renamed = positions.withColumnsRenamed({key: f"_at_{key}" for key in keys})
     resolved = (
-        hist.join(positions, [*groups, "_b"])
+        hist.join(renamed, [F.col(key).eqNullSafe(F.col(f"_at_{key}")) for key in keys])
         .withColumn("_cum", F.col("_lo") + F.sum("_c").over(within))
         .where(F.col("_cum") >= F.col("_r"))
         .groupBy(*groups, "_name").agg(F.min("_v").alias("_v"))
     )
-    parts = [buckets.select(*groups, "_n"), resolved]
-    if groups:
-        parts.append(df.select(*groups).distinct())
-    combined = union_padded(*parts)
+    combined = union_padded(hist.groupBy(*groups).agg(F.sum("_c").alias("_n")), resolved)
     aggregates = [
         F.coalesce(F.max("_n"), F.lit(0)).cast("long").alias(count_col),
         *[

@@ -30,7 +30,7 @@ from eventide.schemas import (
     USER_ACTIVITY_COLUMNS,
     USER_ACTIVITY_SCHEMA,
 )
-from eventide.session import run_folder
+from eventide.session import job_folder
 from eventide.sources import read_table
 from eventide.sources.tables import (
     ensure_table,
@@ -169,58 +169,62 @@ def _stored_facts(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, Data
             read_table(spark, tables_dir, "dwh_pull_request_events"))
 
 
-def _published_mart(spark: SparkSession, tables_dir: str, mart: str, job: str) -> str:
-    path = f"{run_folder(spark, job)}/{mart}"
-    ensure_mart(spark, mart, path, read_table(spark, tables_dir, f"dm_{mart}"))
-    return path
+def _published_marts(spark: SparkSession, tables_dir: str, job: str, target: str | None,
+                     marts: Sequence[str] = tuple(MART_BUILDERS)) -> dict[str, str]:
+    """Paths of the marts a job works on; a mart missing there starts from the stored one."""
+    folder = job_folder(spark, job, target)
+    paths = {mart: f"{folder}/{mart}" for mart in marts}
+    for mart, path in paths.items():
+        ensure_mart(spark, mart, path, read_table(spark, tables_dir, f"dm_{mart}"))
+    return paths
+
+
+def _refreshed_mart(spark: SparkSession, tables_dir: str, mart: str, job: str,
+                    days: Sequence[dt.date], target: str | None) -> DataFrame:
+    """A whole mart after ``days`` were rebuilt from the stored facts."""
+    pushes, prs = _stored_facts(spark, tables_dir)
+    path = _published_marts(spark, tables_dir, job, target, [mart])[mart]
+    refresh_days(spark, mart, pushes, prs, path, days)
+    return read_published(spark, path, MART_BUILDERS[mart][1], TABLE_SCHEMAS[mart])
 
 
 def user_activity_daily_refresh(spark: SparkSession, tables_dir: str,
-                                day: dt.date = DEFAULT_DAY) -> DataFrame:
+                                day: dt.date = DEFAULT_DAY,
+                                target: str | None = None) -> DataFrame:
     """Rebuild one day of the per-user mart from the stored facts and publish it."""
-    pushes, prs = _stored_facts(spark, tables_dir)
-    path = _published_mart(spark, tables_dir, "user_activity", "user_activity_refresh")
-    refresh_days(spark, "user_activity", pushes, prs, path, [day])
-    return read_published(spark, path, USER_ACTIVITY_COLUMNS, TABLE_SCHEMAS["user_activity"])
+    return _refreshed_mart(spark, tables_dir, "user_activity", "user_activity_refresh", [day], target)
 
 
 def repository_stats_daily_refresh(spark: SparkSession, tables_dir: str,
-                                   day: dt.date = DEFAULT_DAY) -> DataFrame:
+                                   day: dt.date = DEFAULT_DAY,
+                                   target: str | None = None) -> DataFrame:
     """Rebuild one day of the per-repository mart from the stored facts and publish it."""
-    pushes, prs = _stored_facts(spark, tables_dir)
-    path = _published_mart(spark, tables_dir, "repository_stats", "repository_stats_refresh")
-    refresh_days(spark, "repository_stats", pushes, prs, path, [day])
-    return read_published(spark, path, REPOSITORY_STATS_COLUMNS, TABLE_SCHEMAS["repository_stats"])
+    return _refreshed_mart(spark, tables_dir, "repository_stats", "repository_stats_refresh", [day], target)
 
 
 def user_activity_backfill(spark: SparkSession, tables_dir: str,
                            first: dt.date = SPAN_FIRST_DAY,
-                           last: dt.date = SPAN_LAST_DAY) -> DataFrame:
+                           last: dt.date = SPAN_LAST_DAY,
+                           target: str | None = None) -> DataFrame:
     """Rebuild and publish every day of the span in the per-user mart."""
-    pushes, prs = _stored_facts(spark, tables_dir)
-    path = _published_mart(spark, tables_dir, "user_activity", "user_activity_backfill")
-    refresh_days(spark, "user_activity", pushes, prs, path, days_between(first, last))
-    return read_published(spark, path, USER_ACTIVITY_COLUMNS, TABLE_SCHEMAS["user_activity"])
+    return _refreshed_mart(spark, tables_dir, "user_activity", "user_activity_backfill",
+                           days_between(first, last), target)
 
 
 def repository_stats_backfill(spark: SparkSession, tables_dir: str,
                               first: dt.date = SPAN_FIRST_DAY,
-                              last: dt.date = SPAN_LAST_DAY) -> DataFrame:
+                              last: dt.date = SPAN_LAST_DAY,
+                              target: str | None = None) -> DataFrame:
     """Rebuild and publish every day of the span in the per-repository mart."""
-    pushes, prs = _stored_facts(spark, tables_dir)
-    path = _published_mart(spark, tables_dir, "repository_stats", "repository_stats_backfill")
-    refresh_days(spark, "repository_stats", pushes, prs, path, days_between(first, last))
-    return read_published(spark, path, REPOSITORY_STATS_COLUMNS, TABLE_SCHEMAS["repository_stats"])
+    return _refreshed_mart(spark, tables_dir, "repository_stats", "repository_stats_backfill",
+                           days_between(first, last), target)
 
 
-def marts_daily(spark: SparkSession, tables_dir: str, day: dt.date = DEFAULT_DAY) -> DataFrame:
+def marts_daily(spark: SparkSession, tables_dir: str, day: dt.date = DEFAULT_DAY,
+                target: str | None = None) -> DataFrame:
     """The daily mart job: rebuild one day in both marts and report rows per published day."""
     pushes, prs = _stored_facts(spark, tables_dir)
-    folder = run_folder(spark, "marts_daily")
-    paths = {}
-    for mart in MART_BUILDERS:
-        paths[mart] = f"{folder}/{mart}"
-        ensure_mart(spark, mart, paths[mart], read_table(spark, tables_dir, f"dm_{mart}"))
+    paths = _published_marts(spark, tables_dir, "marts_daily", target)
     for mart, path in paths.items():
         refresh_days(spark, mart, pushes, prs, path, [day])
     return mart_row_counts(spark, paths)
@@ -243,16 +247,14 @@ def pending_mart_days(task_runs: DataFrame, first: dt.date, last: dt.date) -> Da
 
 def marts_catchup_after_stop(spark: SparkSession, tables_dir: str,
                              first: dt.date = SPAN_FIRST_DAY,
-                             last: dt.date = SPAN_LAST_DAY) -> DataFrame:
+                             last: dt.date = SPAN_LAST_DAY,
+                             target: str | None = None) -> DataFrame:
     """Rebuild and publish every day whose mart build never succeeded; report each one."""
     runs = read_table(spark, tables_dir, "task_runs")
     pending = sorted(r[0] for r in pending_mart_days(runs, first, last).collect())
     pushes, prs = _stored_facts(spark, tables_dir)
-    folder = run_folder(spark, "marts_catchup")
     report = []
-    for mart in MART_BUILDERS:
-        path = f"{folder}/{mart}"
-        ensure_mart(spark, mart, path, read_table(spark, tables_dir, f"dm_{mart}"))
+    for mart, path in _published_marts(spark, tables_dir, "marts_catchup", target).items():
         refresh_days(spark, mart, pushes, prs, path, pending)
         report.append(_rows_on_days(spark, path, mart, pending))
     return union_padded(*report)

@@ -17,6 +17,7 @@ from eventide.plans.loads import (
     push_events_hourly_load,
     read_facts,
 )
+from eventide.plans.marts import user_activity_daily_refresh
 from eventide.schemas import PUSH_FACT_COLUMNS
 from eventide.sources import tables
 from eventide.sources.tables import ensure_table, read_parquet, upsert_by_key
@@ -62,6 +63,16 @@ def test_hourly_loads_add_up_in_a_target(spark, part_files, tmp_path):
     assert after.count() >= before and extracted.join(after, PUSH_FACT_COLUMNS[:3], "left_anti").count() == 0
 
 
+def test_mart_refreshes_add_up_in_a_target(spark, data_root, tmp_path):
+    source, target = os.path.join(data_root, "sf0.001"), f"{tmp_path}/t"
+    days = [dt.date(2015, 1, 6), dt.date(2015, 1, 7)]
+    user_activity_daily_refresh(spark, source, days[0], target)
+    found = user_activity_daily_refresh(spark, source, days[1], target)
+    for day in days:
+        alone = user_activity_daily_refresh(spark, source, day)
+        assert rows(found.where(F.col("event_date") == day)) == rows(alone.where(F.col("event_date") == day)) != []
+
+
 def test_backfill_reports_failed_hours_in_its_target(spark, part_files, tmp_path):
     hour = dt.datetime(2015, 1, 12, 9)
     push_events_backfill(spark, part_files, hour, hour + dt.timedelta(hours=3), f"{tmp_path}/t")

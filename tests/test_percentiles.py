@@ -35,3 +35,17 @@ def test_grouped_percentiles_keep_groups_without_values(spark):
     values = [v for room, v in rows if room == "a"]
     assert got["a"] == (7, brute(values, 5), brute(values, 50), brute(values, 95))
     assert got["b"] == (0, None, None, None)
+
+
+def test_null_group_is_a_group(spark):
+    frame = spark.createDataFrame([(None, 4), (None, 2), ("a", 7), ("b", None)], "room string, temp int")
+    found = {tuple(r) for r in percentile_disc(frame, "temp", {"p": 50}, ["room"]).collect()}
+    assert found == {(None, 2, 2), ("a", 1, 7), ("b", 0, None)}
+
+
+def test_table_is_read_once(spark, tmp_path):
+    spark.range(1000).selectExpr("id % 3 as room", "cast(id as int) as temp").write.parquet(f"{tmp_path}/t")
+    found = percentile_disc(spark.read.parquet(f"{tmp_path}/t"), "temp", {"p05": 5, "p95": 95}, ["room"])
+    found.collect()
+    plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("FileScan") == 1
