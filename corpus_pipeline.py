@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventide.llm.byte_bpe import decode_documents, encode_documents
+from eventide.llm.byte_bpe import encode_and_decode
 from eventide.llm.line_dedup import remove_repeated_windows
 from eventide.llm.mixing import mix_sources
 from eventide.llm.near_dedup import near_duplicates
@@ -65,7 +65,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame
 
     Returns ``doc_id``, ``n_tokens``, ``ids`` (little-endian unsigned 32-bit) and ``text`` as decoded.
     """
-    return decode_documents(encode_documents(docs)).select(
+    return encode_and_decode(docs).select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids",
         F.decode("decoded", "UTF-8").alias("text"))
 

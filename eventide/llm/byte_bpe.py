@@ -138,6 +138,10 @@ def _decoded(frames: Iterator[pd.DataFrame], ranks) -> Iterator[pd.DataFrame]:
                             "decoded": [coder.decode(ids) for ids in frame["ids"]]})
 
 
+def _round_trip(frames: Iterator[pd.DataFrame], ranks) -> Iterator[pd.DataFrame]:
+    return _decoded(_encoded(frames, ranks), ranks)
+
+
 def _ranks(spark: SparkSession, path: str | None):
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE), "rb") as file:
         return spark.sparkContext.broadcast(file.read())
@@ -161,9 +165,16 @@ def decode_documents(encoded: DataFrame, ranks_path: str | None = None) -> DataF
         partial(_decoded, ranks=ranks), "doc_id long, ids binary, decoded binary")
 
 
+def encode_and_decode(docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
+    """``decode_documents(encode_documents(docs))`` in one pass, with one Python worker a task instead of two."""
+    ranks = _ranks(docs.sparkSession, ranks_path)
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(
+        partial(_round_trip, ranks=ranks), "doc_id long, ids binary, decoded binary")
+
+
 def token_digests(docs: DataFrame) -> DataFrame:
     """Per document: token count and SHA-256 of its ids and of the text decoded from them."""
-    return decode_documents(encode_documents(docs)).select(
+    return encode_and_decode(docs).select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
