@@ -371,14 +371,23 @@ def fact_row_counts(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
 
 def sequential_hourly_replay(spark: SparkSession, tables_dir: str,
                              first: dt.datetime = SPAN_FIRST_HOUR,
-                             last: dt.datetime = SPAN_LAST_HOUR) -> DataFrame:
+                             last: dt.datetime = SPAN_LAST_HOUR,
+                             target: str | None = None) -> DataFrame:
     """State of both fact tables after each hour of a replay of the hourly loads.
 
-    The hours are loaded in one pass (see ``load_hours``), which leaves the
-    same tables as loading them one after another; the row count after each
+    With a ``target`` folder the tables last there and are written after every hour; a replay
+    that was stopped goes on after the last hour it finished (see ``replay_hours``).
+
+    Without one, nobody can read the tables between two hours, so the hours are loaded in one
+    pass (see ``load_hours``), which leaves the same tables; the row count after each
     hour is the stored keys plus the new keys first loaded by that hour or an
     earlier one, as a running sum over the hours.
     """
+    if target:
+        paths = _start_tables(spark, tables_dir, target.rstrip("/"), list(FACT_TABLES))
+        report = replay_hours(spark, read_event_docs(spark, tables_dir), paths, hours_between(first, last),
+                              f"{target.rstrip('/')}/replay_progress")
+        return report.where(F.col("interval_start").between(ntz(first), ntz(last)))
     folder = run_folder(spark, "sequential_hourly_replay")
     paths = _start_tables(spark, tables_dir, folder, list(FACT_TABLES))
     docs = read_event_docs(spark, tables_dir)

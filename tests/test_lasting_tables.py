@@ -16,6 +16,7 @@ from eventide.plans.loads import (
     push_events_backfill,
     push_events_hourly_load,
     read_facts,
+    sequential_hourly_replay,
 )
 from eventide.plans.marts import user_activity_daily_refresh
 from eventide.schemas import PUSH_FACT_COLUMNS
@@ -80,6 +81,28 @@ def test_backfill_reports_failed_hours_in_its_target(spark, part_files, tmp_path
     assert report.count() == 4 and "status" in report.columns
 
 
+def test_stopped_replay_goes_on_after_its_last_hour(spark, part_files, tmp_path, monkeypatch):
+    from eventide.plans import loads
+
+    load, loaded = loads.load_hour, []
+
+    def stopping(spark, docs, table, path, start):
+        if len(loaded) == 5:  # within the third hour
+            loaded.append(None)
+            raise RuntimeError("made-up stop")
+        loaded.append(start)
+        return load(spark, docs, table, path, start)
+
+    monkeypatch.setattr(loads, "load_hour", stopping)
+    first = dt.datetime(2015, 1, 12, 9)
+    span = first, first + dt.timedelta(hours=3)
+    with pytest.raises(RuntimeError):
+        sequential_hourly_replay(spark, part_files, *span, f"{tmp_path}/t")
+    found = rows(sequential_hourly_replay(spark, part_files, *span, f"{tmp_path}/t"))
+    assert min(loaded[6:]) == first + dt.timedelta(hours=2)
+    assert found == rows(sequential_hourly_replay(spark, part_files, *span)) and len(found) == 4
+
+
 def test_older_document_in_a_later_batch_loses(spark, tmp_path):
     path = f"{tmp_path}/push_events"
     ensure_fact_table(spark, "push_events", path)
