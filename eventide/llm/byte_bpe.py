@@ -39,6 +39,7 @@ class ByteBpe:
         self.tokens = {rank: token for token, rank in self.ranks.items()}
         self.split = regex.compile(PATTERN).findall
         self.pieces: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}  # the last full ``pieces``, from which those met again move on
         self.neighbours: dict[tuple[int, int], bool] = {}
 
     @cached_property
@@ -104,8 +105,9 @@ class ByteBpe:
             ids = known(piece)
             if ids is None:
                 if len(pieces) >= REMEMBERED:
-                    pieces.clear()
-                ids = np.array(self.encode_piece(piece.encode()), "<u4").tobytes()
+                    self.older, self.pieces = pieces, {}
+                    pieces, known = self.pieces, self.pieces.get
+                ids = self.older.pop(piece, None) or np.array(self.encode_piece(piece.encode()), "<u4").tobytes()
                 if len(piece) <= 64:
                     pieces[piece] = ids
             out.append(ids)
