@@ -1,51 +1,126 @@
-"""Removal of repeated passages: overlapping windows of three lines, found over the whole corpus."""
+"""Removal of repeated passages: overlapping windows of lines and sentences, found over the whole corpus."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Callable
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.session import run_folder
 from eventide.sources import read_table
 
-#: Lines per window; shorter documents have no window and stay as they are.
+#: Lines or sentences per window.
 LINES = 3
+#: Characters that three sentences need to count as a passage, so that initials or common short sentences don't; words that make one of fewer.
+LEAST_CHARS, LONG_WORDS = 90, 50
+
+#: What ends a sentence within a line.
+_ENDS = (". ", "! ", "? ", "… ", "。", "！", "？")
+_WHITE = " "
+
+
+def _bare(text: Column) -> Column:
+    return F.btrim(text, F.lit(_WHITE))
+
+
+def _pieces(text: str) -> Column:
+    """A text's lines, split further behind each of ``_ENDS``; so a piece with such an end is followed by more of its line."""
+    marked = F.col(text)
+    for end in _ENDS:
+        marked = F.replace(marked, F.lit(end), F.lit(end + "\n"))
+    return F.split(marked, "\n", -1)
+
+
+def _ends_line(piece: Column) -> Column:
+    return ~reduce(or_, (F.endswith(piece, F.lit(end)) for end in _ENDS))
+
 
+def _joined(pieces: Column) -> Column:
+    """Pieces in a row as text again."""
+    text = F.array_join(pieces, "\n")
+    for end in _ENDS:
+        text = F.replace(text, F.lit(end + "\n"), F.lit(end))
+    return text
 
-def line_windows(docs: DataFrame) -> DataFrame:
-    """One row per run of three lines: its document, first and last line number and 128-bit hash.
 
-    Blank lines don't count and lines are compared without white space around them.
+def _windows(parts: str, length: int, counts: Callable[[list[Column]], Column]) -> Column:
+    """The windows of ``length`` parts, one for each part; null where there are too few or ``counts`` denies them."""
+    def window(_, at):
+        rows = [F.get(parts, at + k) for k in range(length)]
+        words = [row["text"] for row in rows]
+        return F.when(rows[-1].isNotNull() & counts(rows), F.struct(
+            rows[0]["at"].alias("start"), rows[-1]["last"].alias("end"),
+            F.xxhash64(*words).alias("h1"), F.xxhash64(F.lit(1), *words).alias("h2")))
+
+    return F.transform(parts, window)
+
+
+def passage_windows(docs: DataFrame) -> DataFrame:
+    """One row per window: its document, the numbers of its first and last piece of text and its 128-bit hash.
+
+    Windows are three lines of any length, three sentences of ``LEAST_CHARS`` together, and one or two sentences of ``LONG_WORDS``.
+    A line end ends a sentence too. Blank lines don't count and all are compared without white space around them.
     """
-    filled = F.filter(F.transform(F.split("text", "\n", -1), lambda line, at: F.struct(
-        at.alias("at"), F.trim(line).alias("line"))), lambda x: x["line"] != "")
-    filled = docs.where("doc_id is not null and contains(text, '\n')").select(
-        "doc_id", F.xxhash64("text").alias("version"), filled.alias("lines")).where(F.size("lines") >= LINES)
-
-    def window(i):
-        rows = [F.get("lines", i + k) for k in range(LINES)]
-        words = [row["line"] for row in rows]
-        return F.struct(rows[0]["at"].alias("start"), rows[-1]["at"].alias("end"),
-                        F.xxhash64(*words).alias("h1"), F.xxhash64(F.lit(1), *words).alias("h2"))
-
-    starts = F.sequence(F.lit(0), F.size("lines") - LINES)
-    return filled.select("doc_id", "version", F.explode(F.transform(starts, window)).alias("w")) \
+    pieces = docs.where("doc_id is not null and text is not null").select(
+        "doc_id", F.xxhash64("text").alias("version"), F.split("text", "\n", -1).alias("lines"), _pieces("text").alias("pieces"))
+    pieces = pieces.withColumn("ends", F.transform("pieces", _ends_line))
+    starts = pieces.withColumn("starts", F.filter(
+        F.sequence(F.lit(0), F.size("pieces") - 1), lambda i: (i == 0) | F.get("ends", i - 1)))
+
+    def line(text, k):
+        stop = F.coalesce(F.get("starts", k + 1), F.size("pieces"))
+        return F.struct(F.get("starts", k).alias("at"), (stop - 1).alias("last"), _bare(text).alias("text"))
+
+    def sentence(piece, i):
+        whole = ((i == 0) | F.get("ends", i - 1)) & F.get("ends", i)
+        return F.struct(i.alias("at"), i.alias("last"), _bare(piece).alias("text"), whole.alias("whole"),
+                        F.size(F.split(_bare(piece), " ")).alias("words"))
+
+    parts = starts.select("doc_id", "version", *(
+        F.filter(F.transform(column, part), lambda x: x["text"] != "").alias(column)
+        for column, part in (("lines", line), ("pieces", sentence)))).withColumnRenamed("pieces", "sentences")
+
+    def long(rows):
+        return sum(row["words"] for row in rows) >= LONG_WORDS
+
+    def three(rows):  # three whole lines are a window of lines already
+        return ~(rows[0]["whole"] & rows[1]["whole"] & rows[2]["whole"]) \
+            & (sum(F.length(row["text"]) for row in rows) >= LEAST_CHARS)
+
+    windows = F.concat(_windows("lines", LINES, lambda rows: F.lit(True)), _windows("sentences", 1, long),
+                       _windows("sentences", 2, long), _windows("sentences", LINES, three))
+    return parts.select("doc_id", "version", F.explode(F.filter(windows, lambda w: w.isNotNull())).alias("w")) \
         .select("doc_id", "version", "w.*")
 
 
+def _kept(pieces: str, runs: str) -> Column:
+    """The pieces in ``runs`` as one text; a line that loses its end to a cut still ends."""
+    def text(run, k):
+        before = F.get(runs, k - 1)
+        ends = (k > 0) & (run["length"] > 0) & (_ends_line(F.get(pieces, run["from"] - 1))
+                                                | _ends_line(F.get(pieces, before["from"] + before["length"] - 1)))
+        return F.concat(F.when(ends, "\n").otherwise(""), _joined(F.slice(pieces, run["from"] + 1, run["length"])))
+
+    return F.array_join(F.transform(runs, text), "")
+
+
 def remove_repeated_windows(docs: DataFrame) -> DataFrame:
-    """Cut every later occurrence of a repeated three-line window out of the texts.
+    """Cut every later occurrence of a repeated window of lines or sentences out of the texts.
 
     ``docs`` needs ``doc_id`` and ``text``; all its columns are returned, with ``text`` rewritten and
-    ``lines_removed`` added (replacing a column of that name). The occurrence with the smallest (``doc_id``, line) stays, so a
-    removed line always still stands earlier. Overlapping occurrences are merged to covered ranges first and
-    each text is rebuilt from the ranges between them.
+    ``lines_removed`` added (replacing a column of that name): by how many lines the text is shorter, so 0 if only sentences within
+    lines went. The occurrence with the smallest (``doc_id``, place) stays, so a removed passage always still stands
+    earlier. Overlapping occurrences are merged to covered ranges first and each text is rebuilt from the ranges between them.
 
     No row is dropped: a document that only repeats earlier ones is left with an empty text. Null
-    texts, null ids and texts under three lines stay unchanged; rows repeated under one id with one text count as one document.
+    texts and null ids stay unchanged; rows repeated under one id with one text count as one document. See ``passage_windows`` for
+    what counts as a passage; words shared only within sentences that differ stay.
     """
     spark, folder = docs.sparkSession, run_folder(docs.sparkSession, "line-windows")
-    line_windows(docs).write.parquet(folder)
+    passage_windows(docs).write.parquet(folder)
     windows = spark.read.parquet(folder)
     first = F.struct("doc_id", "start", "version")
     repeated = windows.groupBy("h1", "h2").agg(F.min(first).alias("first"), F.max(first).alias("last")) \
@@ -61,22 +136,27 @@ def remove_repeated_windows(docs: DataFrame) -> DataFrame:
     ranges = gaps.groupBy("doc_id", "version").agg(
         F.sort_array(F.collect_list(gap)).alias("kept_ranges"), (F.max("end") + 1).alias("tail"))
 
-    lines = F.split("text", "\n", -1)
-    kept = F.concat(F.flatten(F.transform("kept_ranges", lambda r: F.slice("all_lines", r["from"] + 1, r["length"]))),
-                    F.slice("all_lines", F.col("tail") + 1, F.size("all_lines")))
     columns = [F.col(f"docs.{c}") for c in docs.columns if c not in ("text", "lines_removed")]
     joined = docs.alias("docs").join(
         ranges.alias("r"), (F.col("docs.doc_id") == F.col("r.doc_id"))
         & (F.xxhash64("docs.text") == F.col("r.version")), "left")
     changed = joined.select(*columns, "docs.text", "r.kept_ranges", "r.tail",
-                            F.when(F.col("r.tail").isNotNull(), lines).alias("all_lines")) \
-        .withColumn("kept_lines", F.when(F.col("tail").isNotNull(), kept))
+                            F.when(F.col("r.tail").isNotNull(), _pieces("docs.text")).alias("pieces"))
+    last = F.struct(F.col("tail").alias("from"), (F.size("pieces") - F.col("tail")).alias("length"))
+    changed = changed.withColumn("runs", F.when(F.col("tail").isNotNull(), F.concat("kept_ranges", F.array(last)))) \
+        .withColumn("kept", F.when(F.col("tail").isNotNull(), _kept("pieces", "runs")))
+
+    def lines(text):
+        return F.length(text) - F.length(F.replace(text, F.lit("\n"), F.lit(""))) + 1
+
+    nothing = (F.size("runs") == 1) & (F.col("runs")[0]["length"] == 0)
     return changed.select(
         *(c for c in docs.columns if c not in ("text", "lines_removed")),
-        F.when(F.col("tail").isNull(), F.col("text")).otherwise(F.array_join("kept_lines", "\n")).alias("text"),
-        F.when(F.col("tail").isNull(), 0).otherwise(F.size("all_lines") - F.size("kept_lines")).alias("lines_removed"))
+        F.when(F.col("tail").isNull(), F.col("text")).otherwise(F.col("kept")).alias("text"),
+        F.when(F.col("tail").isNull(), 0).otherwise(
+            lines(F.col("text")) - F.when(nothing, 0).otherwise(lines(F.col("kept")))).alias("lines_removed"))
 
 
 def document_line_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``documents`` without the three-line passages that an earlier document already holds."""
+    """``documents`` without the passages that an earlier document already holds."""
     return remove_repeated_windows(read_table(spark, tables_dir, "documents").select("doc_id", "text"))

@@ -113,3 +113,20 @@ def test_line_windows_equal_brute_force(documents, texts):
 def test_line_windows_of_loose_rows_and_empty_table(loose_rows, no_documents):
     assert {r["lines_removed"] for r in remove_repeated_windows(loose_rows).collect()} == {0}
     assert remove_repeated_windows(no_documents).count() == 0
+
+
+def test_passages_within_lines_are_cut(spark):
+    rng = random.Random(8)
+
+    def said(*words):
+        return " ".join(sentence(rng, n).capitalize() + "." for n in words)
+
+    first, passage, long = said(9, 9), said(20, 4, 30), said(55)
+    own = [said(12, 12) for _ in range(8)]
+    initials = "J. R. R. Tolkien wrote"
+    texts = [f"{first} {passage} {own[0]}\n{long}", f"{own[1]} {passage} {own[2]}", f"{own[3]} {passage}\n{own[4]}",
+             passage.replace(". ", ".\n"), f"{own[5]}\n{long} {own[6]}", f"{initials} {own[7]}", f"{initials} this."]
+    want = [texts[0], f"{own[1]} {own[2]}", f"{own[3]} \n{own[4]}", "", f"{own[5]}\n{own[6]}", *texts[5:]]
+    rows = remove_repeated_windows(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert [r["text"] for r in sorted(rows)] == want
+    assert [r["lines_removed"] for r in sorted(rows)] == [0, 0, 0, 3, 0, 0, 0]
