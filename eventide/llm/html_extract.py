@@ -1,8 +1,8 @@
 """Main text of web pages by consensus over the pages of a host.
 
-Pages of one site share a template. Every page scores its containers, a container being named by its
-generalised path of tags and classes; the scores are summed per host; and the page is read again from the path
-that won. A page without that path uses its own best container.
+Pages of one site share a template. Every page votes for the container of its text, a container being named by its
+generalised path of tags and classes; the votes are summed per host; and the page is read again from the path
+that won. A page without that path uses its own container.
 """
 
 from __future__ import annotations
@@ -42,6 +42,9 @@ _NAMES = set("""ad ads adv advert adverts advertisement advertising adsense spon
     toolbar widget""".split())
 _TALK = {"comment", "comments", "disqus", "reply", "replies"}
 
+#: Share of a page's unlinked text that its container holds at least.
+NEARLY_ALL = 0.9
+
 
 class Block(NamedTuple):
     """A run of text between block elements: where it stands, its text and its characters inside links."""
@@ -129,41 +132,60 @@ def text_blocks(html: str | None) -> list[Block]:
     return blocks
 
 
-def _container(path: tuple[str, ...]) -> str:
-    """The element that a block speaks for: the outermost article, else main, else the block's parent."""
+def _article(path: tuple[str, ...]) -> str | None:
+    """The outermost article on a path, else the outermost main element."""
     for tag in ("article", "main"):
         for i, name in enumerate(path):
             if name.split(".", 1)[0] == tag:
                 return "/".join(path[:i + 1])
-    return "/".join(path[:-1])
+    return None
+
 
+def own_container(blocks: list[Block]) -> str | None:
+    """The container of a page's text: the article with most of it, or else the smallest that holds nearly all.
 
-def container_scores(blocks: list[Block]) -> dict[str, float]:
-    """Share of the page's unlinked text that each container holds."""
-    scores: dict[str, float] = defaultdict(float)
+    A smallest container without the page's heading gives way to the one that holds both, unless only the page itself does.
+    """
+    articles: dict[str, int] = defaultdict(int)
+    holders: dict[str, int] = defaultdict(int)
+    total, headings = 0, []
     for block in blocks:
-        scores[_container(block.path)] += max(0, len(block.text) - 2 * block.linked)
-    total = sum(scores.values())
-    return {path: score / total for path, score in scores.items() if score} if total else {}
+        own = max(0, len(block.text) - 2 * block.linked)
+        total += own
+        if article := _article(block.path):
+            articles[article] += own
+        around = ["/".join(block.path[:i]) for i in range(max(1, len(block.path)))]
+        for path in around:
+            holders[path] += own
+        if block.path and block.path[-1].split(".", 1)[0] == "h1":
+            headings.append(set(around))
+    if not total:
+        return None
+    best = max(articles, key=lambda p: (articles[p], p), default=None)
+    if best is not None and 2 * articles[best] >= total:
+        return best
+    large = [p for p, own in holders.items() if own >= NEARLY_ALL * total]
+    with_heading = [p for p in large if p and headings and p in headings[0]]
+    return max(with_heading or large, key=lambda p: (p.count("/") + bool(p), p))
 
 
 def main_text(html: str | None, container: str | None) -> str:
-    """Text of ``container``, one block per line; of the page's own best one if the page has no text there."""
+    """Text of ``container``, one block per line; of the page's own one if the page has no text there."""
     blocks = text_blocks(html)
 
     def inside(path: str | None) -> list[str]:
         return [b.text for b in blocks if path is not None and (not path or f"{'/'.join(b.path)}/".startswith(f"{path}/"))]
 
-    scores = container_scores(blocks)
-    return "\n".join(inside(container) or inside(max(scores, key=lambda p: (scores[p], p)) if scores else ""))
+    return "\n".join(inside(container) or inside(own_container(blocks)))
 
 
 def _votes(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for frame in frames:
         votes: dict[tuple[str, str], float] = defaultdict(float)
         for host, html in zip(frame["host"], frame["html"]):
-            for path, score in container_scores(text_blocks(html)).items():
-                votes[host, path] += score
+            path = own_container(text_blocks(html))
+            if path is not None:
+                votes[host, path] += 1
         yield pd.DataFrame([(h, p, v) for (h, p), v in votes.items()], columns=["host", "path", "votes"])
 
 

@@ -53,6 +53,13 @@ def test_pages_of_a_host_agree_on_a_container(spark):
     assert extract_main_text(pages.limit(0)).count() == 0
 
 
+def test_title_and_intro_stay_with_the_body(spark):
+    page = "<div class=post><h1>Title</h1><div class=intro><p>Intro.</div><div class=body><p>{}</div></div><div class=legal>Legal</div>"
+    bodies = ["Words of the story. " * k for k in (3, 30, 60)]
+    pages = spark.createDataFrame([(i, f"http://h/{i}", page.format(b)) for i, b in enumerate(bodies)], "page_id long, url string, html string")
+    assert [r["text"] for r in sorted(extract_main_text(pages).collect())] == [f"Title\nIntro.\n{b.strip()}" for b in bodies]
+
+
 def test_audit_finds_every_difference(spark):
     rows = [(f"a{i % 3}", i * 5000, f"record {i}".encode()) for i in range(600)]
     schema = "archive string, offset long, record binary"
