@@ -34,7 +34,7 @@ _INLINE = set("""a abbr acronym b bdi bdo big cite code data del dfn em font i i
 #: Elements that a new one of the same set ends.
 _SIBLINGS = [{"li"}, {"dt", "dd"}, {"tr"}, {"td", "th"}, {"option"}]
 #: Elements, roles and class or id words of what stands around an article.
-_AROUND = set("nav header footer aside form button select datalist dialog menu noscript template svg math canvas audio video object".split())
+_AROUND = set("nav header footer aside button select datalist dialog menu noscript template svg math canvas audio video object".split())
 _ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alert", "alertdialog", "menu", "menubar"}
 _NAMES = set("""ad ads adv advert adverts advertisement advertising adsense sponsor sponsored promo promotion banner nav navbar
     navigation menu breadcrumb breadcrumbs sidebar footer header masthead cookie cookies consent gdpr notice notices popup modal overlay
@@ -47,32 +47,63 @@ NEARLY_ALL = 0.9
 
 
 class Block(NamedTuple):
-    """A run of text between block elements: where it stands, its text and its characters inside links."""
+    """A run of text between block elements: where it stands, its text, its characters inside links and the doubtful elements around it."""
 
     path: tuple[str, ...]
     text: str
     linked: int
+    doubtful: tuple[int, ...] = ()
 
 
-def _step(tag: str, attributes: str) -> tuple[str, bool]:
-    """An element's generalised name (digits dropped from its classes) and whether it stands around an article."""
+def _step(tag: str, attributes: str) -> tuple[str, bool, bool]:
+    """An element's generalised name (digits dropped from its classes), whether it stands around an article, and whether it may.
+
+    Forms and class or id words are only a hint, as they are also found on elements that wrap the whole page.
+    """
     found = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _ATTRIBUTE.finditer(attributes)}
     classes = unescape(found.get("class", ""))
     words = {w.lower() for w in _WORD.findall(f"{classes} {unescape(found.get('id', ''))}")}
     if tag in ("article", "main"):
-        around = bool(words & _TALK)
+        around, doubtful = False, bool(words & _TALK)
     else:
-        around = tag in _AROUND or found.get("role", "").lower() in _ROLES or bool(words & _NAMES)
+        around = tag in _AROUND or found.get("role", "").lower() in _ROLES
+        doubtful = tag == "form" or bool(words & _NAMES)
     hidden = "hidden" in found or found.get("aria-hidden") == "true" \
         or "display:none" in found.get("style", "").replace(" ", "").lower()
     name = ".".join([tag, *sorted({re.sub(r"\d+", "", c) for c in classes.split()} - {""})])
-    return name, around or hidden
+    return name, around or hidden, doubtful
+
+
+def _without_surroundings(blocks: list[Block]) -> list[Block]:
+    """Blocks outside doubtful elements. One that holds most of the text, or of the articles, is no surroundings if little is left without it."""
+    wrappers: set[int] = set()
+
+    def kept(some: list[Block]) -> list[Block]:
+        return [b for b in some if wrappers.issuperset(b.doubtful)]
+
+    def size(some: list[Block]) -> int:
+        return sum(max(0, len(b.text) - 2 * b.linked) for b in some)
+
+    articles = [b for b in blocks if _article(b.path)]
+    for some in (articles, blocks):
+        if some is articles and size(kept(blocks)) >= size(articles):
+            continue
+        while size(kept(some)) < (1 - NEARLY_ALL) * size(some):
+            held: dict[int, int] = defaultdict(int)
+            for block in some:
+                for element in block.doubtful:
+                    held[element] += size([block])
+            most = [e for e, own in held.items() if e not in wrappers and 2 * own > size(some)]
+            if not most:
+                break
+            wrappers.add(min(most))  # the outermost, as elements are numbered in page order
+    return kept(blocks)
 
 
 def text_blocks(html: str | None) -> list[Block]:
     """Blocks of text in page order, without what stands around the article, scripts, styles and comments in the markup."""
     html, blocks = html or "", []
-    open_: list[tuple[str, str, bool]] = []  # tag, name, left out
+    open_: list[tuple[str, str, bool, int]] = []  # tag, name, left out, number if doubtful
     parts: list[str] = []
     linked = at = 0
 
@@ -80,7 +111,7 @@ def text_blocks(html: str | None) -> list[Block]:
         nonlocal linked
         text = " ".join("".join(parts).split())
         if text:
-            blocks.append(Block(tuple(n for t, n, _ in open_ if t not in _INLINE), text, linked))
+            blocks.append(Block(tuple(n for t, n, *_ in open_ if t not in _INLINE), text, linked, tuple(d for *_, d in open_ if d)))
         parts.clear()
         linked = 0
 
@@ -89,10 +120,10 @@ def text_blocks(html: str | None) -> list[Block]:
         if text and not (open_ and open_[-1][2]):
             text = unescape(text)
             parts.append(text)
-            linked += len(text) * any(t == "a" for t, _, _ in open_)
+            linked += len(text) * any(t == "a" for t, *_ in open_)
 
     def close(index: int):
-        if any(t not in _INLINE for t, _, _ in open_[index:]):
+        if any(t not in _INLINE for t, *_ in open_[index:]):
             flush()
         del open_[index:]
 
@@ -125,11 +156,13 @@ def text_blocks(html: str | None) -> list[Block]:
                     if open_[i][0] not in _INLINE:
                         break
                 flush()
-            name, left_out = _step(tag, match[3] or match[6] or "")
-            open_.append((tag, name, left_out or bool(open_ and open_[-1][2])))
+            name, left_out, doubtful = _step(tag, match[3] or match[6] or "")
+            if tag in _INLINE:  # these wrap no page
+                left_out, doubtful = left_out or doubtful, False
+            open_.append((tag, name, left_out or bool(open_ and open_[-1][2]), match.end() if doubtful else 0))
     add(html[at:])
     flush()
-    return blocks
+    return _without_surroundings(blocks)
 
 
 def _article(path: tuple[str, ...]) -> str | None:

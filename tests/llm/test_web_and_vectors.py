@@ -43,6 +43,15 @@ def test_article_without_its_surroundings():
     assert main_text("<nav>Menu</nav>", None) == main_text("", None) == main_text(None, None) == ""
 
 
+def test_wrappers_of_the_page_are_no_surroundings():
+    story = "<h1>Title</h1><p>" + "Words of the story. " * 9
+    want = "Title\n" + ("Words of the story. " * 9).strip()
+    talk = "<div id=comments><p>" + "Nice! " * 60 + "</div>"
+    for start, end in (("<form>", "</form>"), ("<div class=has-sidebar>", "</div>"), ("<div class='post no-comments'>", "</div>")):
+        assert main_text(f"{start}<article>{story}</article>{talk}{end}", None) == want
+        assert main_text(f"{start}<div class=story>{story}</div><div class=promo>Buy!</div>{end}", None) == want
+
+
 def test_pages_of_a_host_agree_on_a_container(spark):
     long = "<div class=story><p>" + "Words of the story. " * 20 + "</div>"
     short = "<div class=story><p>Short.</div><div class=legal><p>" + "All rights are reserved here. " * 4 + "</div>"
