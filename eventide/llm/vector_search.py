@@ -174,8 +174,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20) -> Dat
 
     ``vectors`` has ``vec_id`` (long) and ``embedding`` (floats). Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``
     (the product in double precision); ties go to the smaller id. Every row is indexed. Vectors that are null, zero or hold a null or
-    non-finite component, vectors of another length than most, and null ids take no part. Rows repeated under
-    one id count once. An empty table gives an empty result.
+    non-finite component, vectors of another length than most, and null ids take no part. Of rows repeated under
+    one id, the smallest vector counts. An empty table gives an empty result.
 
     Memory per task is bounded by ``SHARD`` vectors and ``QUERIES`` queries. Equal vectors share a node of the graph.
     """
@@ -186,14 +186,16 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20) -> Dat
         F.count("*").alias("n"), F.count_if("asked").alias("asked")).orderBy(F.desc("n"), "length").first()
     length, n, asked = sizes or (0, 1, 0)
     shards, blocks = -(-n // SHARD), max(1, -(-asked // QUERIES))
-    usable = usable.where(F.size("embedding") == length)
+    # one row per id, the same for the index and the queries
+    usable = usable.where(F.size("embedding") == length).groupBy("vec_id").agg(
+        F.min("embedding").alias("embedding"), F.max("asked").alias("asked"))
     index = usable.select("vec_id", "embedding", F.pmod(F.xxhash64("vec_id"), F.lit(shards)).alias("shard")) \
         .groupBy("shard").applyInPandas(_index_shard, "shard long, node int, embedding array<float>, ids array<long>, "
                                                       "edges array<int>, start boolean")
     index.write.parquet(folder)
     index = spark.read.parquet(folder).withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
     every_shard = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long")))
-    queries = usable.where("asked").dropDuplicates(["vec_id"]).select(
+    queries = usable.where("asked").select(
         "vec_id", "embedding", F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(blocks)).cast("int").alias("block"),
         every_shard.alias("shard"))
 

@@ -108,3 +108,10 @@ def test_neighbours_in_tiny_tables(spark):
     rows = nearest_neighbours(frame, F.col("vec_id") == 0).collect()
     assert [(r["rank"], r["vec_id"], r["score"]) for r in sorted(rows, key=lambda r: r["rank"])] == [(1, 1, 1.0), (2, 2, 0.0)]
     assert nearest_neighbours(frame.limit(0), F.col("vec_id") == 0).count() == 0
+
+
+def test_repeated_rows_take_no_places(spark):
+    rows = [(i, [float(i), 1.0]) for i in range(1, 41)]
+    frame = spark.createDataFrame(rows * 2 + [(40, [99.0, 1.0])], "vec_id long, embedding array<float>")
+    found = nearest_neighbours(frame, F.col("vec_id") == 1).orderBy("rank").collect()
+    assert [(r["vec_id"], r["score"]) for r in found] == [(i, i + 1.0) for i in range(40, 20, -1)]
