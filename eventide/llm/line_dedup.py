@@ -19,7 +19,7 @@ LEAST_CHARS, LONG_WORDS = 90, 50
 
 #: What ends a sentence within a line.
 _ENDS = (". ", "! ", "? ", "… ", "。", "！", "？")
-_WHITE = " "
+_WHITE = " \t\n\r\f\v"
 
 
 def _bare(text: Column) -> Column:

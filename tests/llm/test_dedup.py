@@ -130,3 +130,9 @@ def test_passages_within_lines_are_cut(spark):
     rows = remove_repeated_windows(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
     assert [r["text"] for r in sorted(rows)] == want
     assert [r["lines_removed"] for r in sorted(rows)] == [0, 0, 0, 3, 0, 0, 0]
+
+
+def test_white_space_around_lines_does_not_count(spark):
+    texts = ["one line\nand two\nand three\nown", "one line\r\nand two\r\nand three\r\nother", "\tone line\t\nand two \t\n\t\nand three\nlast"]
+    rows = remove_repeated_windows(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert [r["text"] for r in sorted(rows)] == [texts[0], "other", "last"]
