@@ -20,10 +20,13 @@ def record_hashes(records: DataFrame) -> DataFrame:
     """SHA-256 of every record with its place: ``archive``, ``offset``, ``hash``.
 
     ``records`` has ``archive``, ``offset`` and ``record`` (the raw bytes). A null record has the hash of an empty one;
-    rows with a null archive or offset have no place and are left out. Of rows repeated at one place, the smallest hash counts.
+    rows with a null archive or offset have no place and are left out. Different records at one
+    place have one hash together.
     """
-    return records.where("archive is not null and offset is not null").groupBy("archive", "offset").agg(
-        F.min(F.sha2(F.coalesce(F.col("record").cast("binary"), F.lit(b"")), 256)).alias("hash"))
+    found = records.where("archive is not null and offset is not null").groupBy("archive", "offset").agg(F.sort_array(
+        F.collect_set(F.sha2(F.coalesce(F.col("record").cast("binary"), F.lit(b"")), 256))).alias("hashes"))
+    together = F.sha2(F.array_join("hashes", "\n"), 256)
+    return found.select("archive", "offset", F.when(F.size("hashes") == 1, F.col("hashes")[0]).otherwise(together).alias("hash"))
 
 
 def build_tree(hashes: DataFrame, levels: int, folder: str) -> list[DataFrame]:

@@ -62,6 +62,15 @@ def test_pages_of_a_host_agree_on_a_container(spark):
     assert extract_main_text(pages.limit(0)).count() == 0
 
 
+def test_audit_compares_every_record_of_a_place(spark):
+    good = [("a", 0, b"record"), ("a", 0, b"record"), ("a", 9, b"next")]
+    schema = "archive string, offset long, record binary"
+    for damaged in (b"damage 1", b"damage 2", b"damage 3", b"damage 4"):  # invented damage, with smaller and larger hashes
+        other = spark.createDataFrame([good[0], ("a", 0, damaged), good[2]], schema)
+        found = audit_replicas(spark.createDataFrame(good, schema), other).collect()
+        assert [(r["offset"], r["problem"]) for r in found] == [(0, "altered")]
+
+
 def test_title_and_intro_stay_with_the_body(spark):
     page = "<div class=post><h1>Title</h1><div class=intro><p>Intro.</div><div class=body><p>{}</div></div><div class=legal>Legal</div>"
     bodies = ["Words of the story. " * k for k in (3, 30, 60)]
