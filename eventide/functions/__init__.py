@@ -9,6 +9,8 @@ from eventide.functions.columns import (
     hour_bucket_of_text,
     hour_of_text,
     iso_text,
+    lower_ascii,
+    monday_of,
     ntz,
     text_in_interval,
     to_int,
@@ -23,6 +25,8 @@ __all__ = [
     "hour_bucket_of_text",
     "hour_of_text",
     "iso_text",
+    "lower_ascii",
+    "monday_of",
     "ntz",
     "text_in_interval",
     "to_int",

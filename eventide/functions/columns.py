@@ -8,6 +8,7 @@ an hour by comparing that text with the interval bounds, byte for byte, so a
 
 from __future__ import annotations
 
+import string
 from datetime import datetime
 
 from pyspark.sql import Column
@@ -60,6 +61,16 @@ def to_int(value: Column, what: str) -> Column:
         F.raise_error(F.lit(f"{what} does not fit in a 32-bit integer")).cast("int"))
 
 
+def lower_ascii(text: Column) -> Column:
+    """``text`` with A to Z lower-cased and every other letter as it is."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
+def monday_of(moment: Column) -> Column:
+    """The Monday on or before a date or time."""
+    return F.date_trunc("week", moment).cast("date")
+
+
 def event_time(text: Column) -> Column:
     """Event time from ISO text: the first 19 characters as ``timestamp_ntz``, or NULL if unreadable."""
     return F.substring(text, 1, 19).try_cast("timestamp_ntz")

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from eventide.operators import percentile_disc
+from eventide.operators.percentiles import _in_sampled_ranges
 
 
 def brute(values, pct):
@@ -37,6 +39,32 @@ def test_grouped_percentiles_keep_groups_without_values(spark):
     assert got["b"] == (0, None, None, None)
 
 
+@pytest.mark.parametrize("column", ["cast(v as double) / 7", "cast(v as decimal(20, 3))", "date_add(date'2000-01-01', cast(v % 9999 as int))",
+                                    "v * 4000000000", "cast(v as string)"])
+def test_any_ordered_column_matches_sort(spark, column):
+    frame = spark.range(5000).selectExpr("id * 7919 % 4001 as v", "id % 3 as room").selectExpr("room", f"{column} as v")
+    values = {}
+    for r in frame.collect():
+        values.setdefault(r["room"], []).append(r["v"])
+    found = percentile_disc(frame, "v", {"p05": 5, "p999": 99.9}, ["room"])
+    assert found.schema["p05"].dataType == frame.schema["v"].dataType
+    assert {r["room"]: tuple(r)[1:] for r in found.collect()} == {
+        room: (len(v), brute(v, 5), sorted(v)[-(-999 * len(v) // 1000) - 1]) for room, v in values.items()}
+
+
+def test_no_task_sorts_all_distinct_values(spark):
+    # Made-up doubles, all distinct, crowded in a narrow range but for a few far away.
+    frame = spark.range(200_000).selectExpr("if(id % 5000 = 0, id * 1e12, 1 + id * 1e-9) as v")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # ranges this small would be merged
+    try:
+        hist = _in_sampled_ranges(frame.selectExpr("v as _v", "1L as _c"), [])
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    sizes = [r["count"] for r in hist.groupBy("_b").count().collect()]
+    assert len(sizes) > 4 and max(sizes) < 2 * 200_000 / len(sizes)
+    assert percentile_disc(frame, "v", {"p": 50}).first()["p"] == sorted(r["v"] for r in frame.collect())[99_999]
+
+
 def test_null_group_is_a_group(spark):
     frame = spark.createDataFrame([(None, 4), (None, 2), ("a", 7), ("b", None)], "room string, temp int")
     found = {tuple(r) for r in percentile_disc(frame, "temp", {"p": 50}, ["room"]).collect()}
