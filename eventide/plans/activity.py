@@ -9,11 +9,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from eventide.functions import monday_of
 from eventide.operators import top_k_per_group, union_padded
-from eventide.plans.facts import pull_request_facts, push_facts, push_rows
+from eventide.plans.facts import pull_request_facts, pull_request_rows, push_facts, push_rows
 from eventide.sources import read_event_docs
 
 
@@ -34,6 +35,33 @@ def _zero(column: str) -> F.Column:
     return F.coalesce(F.sum(column), F.lit(0)).cast("long")
 
 
+def weekly_retention(facts: DataFrame) -> DataFrame:
+    """How many actors of each weekly cohort have a fact in each later week, quiet weeks included.
+
+    ``facts`` need ``actor`` and ``created_at``. An actor's weeks are gathered as one set, combined
+    before the shuffle; everything after that holds one row per cohort and week.
+    """
+    weeks = facts.groupBy("actor").agg(F.collect_set(monday_of(F.col("created_at"))).alias("_weeks"))
+    active = weeks.select(F.array_min("_weeks").alias("cohort_week"), F.explode("_weeks").alias("_week")) \
+        .groupBy("cohort_week", "_week").agg(F.count(F.lit(1)).alias("_active"))
+    cohorts = active.groupBy("cohort_week").agg(
+        F.map_from_entries(F.collect_list(F.struct("_week", "_active"))).alias("_by_week"),
+        F.max("_week").alias("_last"))
+    last = F.max("_last").over(Window.partitionBy())  # over one row per cohort
+    grid = cohorts.withColumn("_last", last).select(
+        "cohort_week", F.explode(F.expr("sequence(cohort_week, _last, interval 7 days)")).alias("activity_week"), "_by_week")
+    return grid.select("cohort_week", "activity_week", F.col("_by_week")[F.col("cohort_week")].alias("cohort_actors"),
+                       F.coalesce(F.col("_by_week")[F.col("activity_week")], F.lit(0)).alias("active_actors"))
+
+
+def actor_weekly_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per week of first activity, how many users were active again in each later week."""
+    docs = read_event_docs(spark, tables_dir)
+    # Facts that collapse on one key share actor and time, so the plain rows give the same weeks.
+    return weekly_retention(push_rows(docs).select("actor", "created_at")
+                            .union(pull_request_rows(docs).select("actor", "created_at")))
+
+
 def actor_activity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per actor over the span: pushes, pull requests, commits, active days, repos, first and last."""
     pushes, prs = _facts(spark, tables_dir)
@@ -346,3 +374,16 @@ SELECT CAST(date_trunc('week', created_at) AS DATE) AS week_start, repo,
        count(*) FILTER (WHERE action = 'closed') AS prs_closed
 FROM b GROUP BY ALL
 """
+
+ACTOR_WEEKLY_RETENTION_SQL = """
+WITH f AS (
+  SELECT DISTINCT actor.login AS actor, CAST(date_trunc('week', CAST(substr(created_at, 1, 19) AS TIMESTAMP)) AS DATE) AS w
+  FROM event_docs
+  WHERE type IN ('PushEvent', 'PullRequestEvent') AND created_at IS NOT NULL
+    AND actor.login IS NOT NULL AND repo.name IS NOT NULL
+), c AS (SELECT actor, min(w) AS c FROM f GROUP BY actor),
+g AS (SELECT c, count(*) AS n, unnest(generate_series(c, (SELECT max(w) FROM f), INTERVAL 7 DAY)) AS w FROM c GROUP BY c)
+SELECT g.c AS cohort_week, CAST(g.w AS DATE) AS activity_week, any_value(g.n) AS cohort_actors, count(f.actor) AS active_actors
+FROM g JOIN c ON c.c = g.c LEFT JOIN f ON f.actor = c.actor AND f.w = g.w
+GROUP BY g.c, g.w
+"""

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventide.functions import hour_of_text
-from eventide.operators import first_document, top_k_per_group
+from eventide.functions import event_time, hour_of_text
+from eventide.operators import first_document, latest_per_key, percentile_disc, top_k_per_group
 from eventide.sources import read_event_docs
 
 # Most blocks the arrival order is cut into when the frontier is computed: the
@@ -32,6 +32,20 @@ def source_document_check(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("repo.name").alias("repo_name"))
 
 
+def arrival_delay_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per event type, how long after an event its document first arrived: 50th, 95th, 99th percentile, maximum."""
+    created = F.substring("created_at", 1, 19)
+    first = latest_per_key(
+        read_event_docs(spark, tables_dir).select("id", (-F.col("seq")).alias("_first"), "type", "created_at", "ingested_at"),
+        ["id"], ["_first"], ["type", "created_at", "ingested_at"])
+    delays = first.where(created.rlike(r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d$")).select(
+        "type", F.timestamp_diff("MICROSECOND", event_time(F.col("created_at")), F.col("ingested_at")).alias("_delay")) \
+        .where(F.col("_delay").isNotNull())
+    marks = ["p50", "p95", "p99", "max_delay"]
+    found = percentile_disc(delays, "_delay", dict(zip(marks, [50, 95, 99, 100])), ["type"], "events")
+    return found.select("type", "events", *[(F.col(mark) / 1_000_000).alias(mark) for mark in marks])
+
+
 def event_counts_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct events per hour of event time and event type."""
     docs = read_event_docs(spark, tables_dir)
@@ -197,3 +211,18 @@ SELECT seq, id, event_hour, frontier_hour,
        CAST(floor(epoch(frontier_hour - event_hour) / 3600) AS BIGINT) AS lag_hours
 FROM f WHERE event_hour < frontier_hour
 """
+
+ARRIVAL_DELAY_PERCENTILES_SQL = """
+WITH f AS (
+  SELECT type, epoch_us(ingested_at) - epoch_us(TRY_CAST(substr(created_at, 1, 19) AS TIMESTAMP)) AS delay
+  FROM (SELECT * FROM event_docs QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq) = 1)
+), r AS (
+  SELECT type, delay, row_number() OVER (PARTITION BY type ORDER BY delay) AS k, count(*) OVER (PARTITION BY type) AS n
+  FROM f WHERE delay IS NOT NULL
+)
+SELECT type, any_value(n) AS events,
+       max(delay) FILTER (WHERE k = (50 * n + 99) // 100) / 1e6 AS p50,
+       max(delay) FILTER (WHERE k = (95 * n + 99) // 100) / 1e6 AS p95,
+       max(delay) FILTER (WHERE k = (99 * n + 99) // 100) / 1e6 AS p99, max(delay) / 1e6 AS max_delay
+FROM r GROUP BY type
+"""
