@@ -30,6 +30,8 @@ from eventide.sources.tables import read_published, replace_table
 PUSH_EVENT = "PushEvent"
 PULL_REQUEST_EVENT = "PullRequestEvent"
 FACT_TYPES = (PUSH_EVENT, PULL_REQUEST_EVENT)
+# Reasons for setting a document aside that also fail its hourly load.
+MISSING_REASONS = ("missing_actor", "missing_repo")
 
 
 def is_broken() -> Column:
@@ -158,10 +160,10 @@ def flatten_event_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def bad_document_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the documents that cannot become facts to a quarantine table and return it."""
+    """Write the documents that cannot become facts to a quarantine table; return those lacking an actor or repo."""
     target = f"{run_folder(spark, 'quarantine')}/quarantine"
     replace_table(quarantined(read_event_docs(spark, tables_dir)), target)
-    return read_published(spark, target, QUARANTINE_COLUMNS)
+    return read_published(spark, target, QUARANTINE_COLUMNS).where(F.col("reason").isin(*MISSING_REASONS))
 
 
 # What the extraction returns, stated in DuckDB SQL over the raw table.

@@ -25,6 +25,7 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
@@ -70,6 +71,8 @@ SPAN_FIRST_HOUR = dt.datetime(2015, 1, 1, 0)
 SPAN_LAST_HOUR = dt.datetime(2015, 1, 28, 23)
 # Interval loaded by the single-hour jobs.
 DEFAULT_HOUR = dt.datetime(2015, 1, 6, 14)
+LOAD_REPORT_SCHEMA = ("interval_start timestamp_ntz, status string, rows_loaded bigint, broken_docs bigint, "
+                      "batch_docs bigint")
 
 
 @dataclass(frozen=True)
@@ -185,12 +188,18 @@ def load_hours(spark: SparkSession, docs: DataFrame, table: str, path: str, work
     hour), ``broken_docs`` and ``batch_docs``. The report is written to
     ``report_path``, by default under ``work``, where rows are staged.
     """
+    if not hours:
+        return spark.createDataFrame([], LOAD_REPORT_SCHEMA)
+    report, good = stage_hours(spark, docs, table, work, hours, report_path)
+    upsert_facts(spark, good, table, path, ("_hour", "seq"))
+    return report
+
+
+def stage_hours(spark: SparkSession, docs: DataFrame, table: str, work: str, hours: Sequence[dt.datetime],
+                report_path: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """What ``load_hours`` reports, and the fact-shaped rows (with ``_hour`` and ``seq``) that it would load."""
     spec = FACT_TABLES[table]
     hours = sorted(set(hours))
-    if not hours:
-        return spark.createDataFrame(
-            [], "interval_start timestamp_ntz, status string, rows_loaded bigint, "
-                "broken_docs bigint, batch_docs bigint")
     first, last = hours[0], hours[-1]
     wanted = spark.createDataFrame([(h,) for h in hours], "_hour timestamp_ntz")
     batch = docs.where((F.col("type") == spec.event_type)
@@ -229,11 +238,10 @@ def load_hours(spark: SparkSession, docs: DataFrame, table: str, path: str, work
     report = spark.read.parquet(report_path)
     failed = failures.get["failed"]
     good = staged.where(~F.col("_hour").isin(*[ntz(h) for h in failed])) if failed else staged
-    upsert_facts(spark, good.where(F.col("created_at").isNotNull()), table, path, ("_hour", "seq"))
-    return report
+    return report, good.where(F.col("created_at").isNotNull())
 
 
-def _start_tables(spark: SparkSession, tables_dir: str, folder: str,
+def start_fact_tables(spark: SparkSession, tables_dir: str, folder: str,
                   tables: Sequence[str]) -> dict[str, str]:
     paths = {}
     for table in tables:
@@ -246,7 +254,7 @@ def _start_tables(spark: SparkSession, tables_dir: str, folder: str,
 def _hourly_load_job(spark: SparkSession, tables_dir: str, table: str,
                      start: dt.datetime, target: str | None) -> DataFrame:
     folder = job_folder(spark, f"{table}_hourly_load", target)
-    path = _start_tables(spark, tables_dir, folder, [table])[table]
+    path = start_fact_tables(spark, tables_dir, folder, [table])[table]
     load_hour(spark, read_event_docs(spark, tables_dir), table, path, start)
     return read_facts(spark, path, table).select(*FACT_TABLES[table].columns)
 
@@ -268,29 +276,31 @@ def pull_request_events_hourly_load(spark: SparkSession, tables_dir: str,
 def event_load_hourly(spark: SparkSession, tables_dir: str,
                       start: dt.datetime = DEFAULT_HOUR,
                       target: str | None = None) -> DataFrame:
-    """One scheduled hourly run: both event types, each succeeding or failing alone."""
+    """One scheduled hourly run: both event types, each succeeding or failing alone.
+
+    ``total_rows`` is NULL for a table that can't be read or written.
+    """
     folder = job_folder(spark, "event_load_hourly", target)
-    paths = _start_tables(spark, tables_dir, folder, list(FACT_TABLES))
     docs = read_event_docs(spark, tables_dir)
     outcomes = []
-    for table, path in paths.items():
+    for table in FACT_TABLES:
+        status, written, total = "failed", 0, None
         try:
-            status, written = load_hour(spark, docs, table, path, start)
-        except PySparkException as error:  # the other type still loads
+            path = start_fact_tables(spark, tables_dir, folder, [table])[table]
+            loaded = load_hour(spark, docs, table, path, start)
+            total = read_facts(spark, path, table).count()
+            status, written = loaded
+        # A failed write arrives as a Java error. The other type still loads.
+        except (PySparkException, Py4JJavaError) as error:
             logging.getLogger(__name__).error("%s of %s failed: %s", table, start, error)
-            status, written = "failed", 0
-        outcomes.append(
-            read_facts(spark, path, table).agg(
-                F.count(F.lit(1)).alias("total_rows")).select(
-                F.lit(table).alias("fact_table"), F.lit(status).alias("status"),
-                F.lit(written).cast("long").alias("batch_rows"), "total_rows"))
-    return union_padded(*outcomes)
+        outcomes.append((table, status, written, total))
+    return spark.createDataFrame(outcomes, "fact_table string, status string, batch_rows bigint, total_rows bigint")
 
 
 def _backfill_job(spark: SparkSession, tables_dir: str, table: str,
                   first: dt.datetime, last: dt.datetime, target: str | None) -> DataFrame:
     folder = job_folder(spark, f"{table}_backfill", target)
-    path = _start_tables(spark, tables_dir, folder, [table])[table]
+    path = start_fact_tables(spark, tables_dir, folder, [table])[table]
     load_hours(spark, read_event_docs(spark, tables_dir), table, path, run_folder(spark, "staging"),
                hours_between(first, last), f"{folder}/{table}_load_report")
     return read_facts(spark, path, table).select(*FACT_TABLES[table].columns)
@@ -340,7 +350,7 @@ def catchup_after_stop(spark: SparkSession, tables_dir: str,
     """Load every hour whose load never succeeded, per fact table; report each such hour."""
     runs = read_table(spark, tables_dir, "task_runs")
     folder = job_folder(spark, "catchup_after_stop", target)
-    paths = _start_tables(spark, tables_dir, folder, list(FACT_TABLES))
+    paths = start_fact_tables(spark, tables_dir, folder, list(FACT_TABLES))
     docs = read_event_docs(spark, tables_dir)
     reports = []
     for table, path in paths.items():
@@ -384,12 +394,12 @@ def sequential_hourly_replay(spark: SparkSession, tables_dir: str,
     earlier one, as a running sum over the hours.
     """
     if target:
-        paths = _start_tables(spark, tables_dir, target.rstrip("/"), list(FACT_TABLES))
+        paths = start_fact_tables(spark, tables_dir, target.rstrip("/"), list(FACT_TABLES))
         report = replay_hours(spark, read_event_docs(spark, tables_dir), paths, hours_between(first, last),
                               f"{target.rstrip('/')}/replay_progress")
         return report.where(F.col("interval_start").between(ntz(first), ntz(last)))
     folder = run_folder(spark, "sequential_hourly_replay")
-    paths = _start_tables(spark, tables_dir, folder, list(FACT_TABLES))
+    paths = start_fact_tables(spark, tables_dir, folder, list(FACT_TABLES))
     docs = read_event_docs(spark, tables_dir)
     hours = hours_between(first, last)
     per_table = {}
@@ -432,7 +442,7 @@ def event_backfill_full(spark: SparkSession, tables_dir: str,
     from eventide.plans.marts import MART_BUILDERS, days_between, ensure_mart, refresh_days
 
     folder = job_folder(spark, "event_backfill_full", target)
-    paths = _start_tables(spark, tables_dir, folder, list(FACT_TABLES))
+    paths = start_fact_tables(spark, tables_dir, folder, list(FACT_TABLES))
     docs = read_event_docs(spark, tables_dir)
     for table, path in paths.items():
         load_hours(spark, docs, table, path, run_folder(spark, "staging"), hours_between(first, last),
@@ -508,21 +518,38 @@ def _hourly_sql(event_type: str, mapping: str, values: list[str], stored: str,
     return _upsert_sql(stored, loaded, columns)
 
 
-def _span_sql(event_type: str, mapping: str, values: list[str], stored: str,
-              columns: list[str], start: str, end: str) -> str:
+def _loaded_sql(event_type: str, mapping: str, values: list[str], start: str, end: str, due: str = "true") -> str:
     order = ", ".join(f"{v} DESC NULLS LAST" for v in values)
-    loaded = f"""
+    return f"""
   WITH d AS (
     SELECT *, {_HOUR_SQL} AS h FROM event_docs
     WHERE type = '{event_type}' AND created_at >= '{start}' AND created_at < '{end}'
   ), failed AS (SELECT DISTINCT h FROM d WHERE {_BROKEN_SQL})
   SELECT * FROM (
     SELECT {mapping}, h, seq FROM d
-    WHERE NOT EXISTS (SELECT 1 FROM failed f WHERE f.h = d.h))
+    WHERE NOT EXISTS (SELECT 1 FROM failed f WHERE f.h = d.h) AND {due})
   QUALIFY row_number() OVER (PARTITION BY created_at, actor, repo
                              ORDER BY h DESC, seq DESC, {order}) = 1
 """
-    return _upsert_sql(stored, loaded, columns)
+
+
+def _span_sql(event_type: str, mapping: str, values: list[str], stored: str,
+              columns: list[str], start: str, end: str) -> str:
+    return _upsert_sql(stored, _loaded_sql(event_type, mapping, values, start, end), columns)
+
+
+def _repair_sql(table: str, event_type: str, mapping: str, values: list[str], loaded_as: str) -> tuple[str, str]:
+    """The facts that reloading the hours with late documents writes, and the whole table afterwards."""
+    from eventide.plans.operations import LATE_EVENTS_MISSED_BY_LOAD_SQL
+    spec = FACT_TABLES[table]
+    due = f"h IN (SELECT interval_start FROM ({LATE_EVENTS_MISSED_BY_LOAD_SQL}) WHERE fact_table = '{table}')"
+    loaded = _loaded_sql(event_type, mapping, values, "2015-01-01T00:00:00Z", "2015-01-29T00:00:00Z", due)
+    return loaded, _upsert_sql(spec.stored, f"SELECT * FROM {loaded_as}", spec.columns)
+
+
+PUSH_EVENTS_REPAIR_SQL = _repair_sql("push_events", "PushEvent", _PUSH_MAPPING_SQL, ["ref", "commit_count"], "pl")
+PULL_REQUEST_EVENTS_REPAIR_SQL = _repair_sql("pull_request_events", "PullRequestEvent", _PR_MAPPING_SQL,
+                                             ["pr_number", "action"], "rl")
 
 
 PUSH_EVENTS_HOURLY_LOAD_SQL = _hourly_sql(

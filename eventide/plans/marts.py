@@ -132,6 +132,13 @@ MART_BUILDERS = {
 }
 
 
+def build_days(mart: str, pushes: DataFrame, prs: DataFrame, days: Sequence[dt.date]) -> DataFrame:
+    """The rows of a mart on ``days``, built from the facts as they stand in one aggregation."""
+    first, last = min(days), max(days)
+    rows = MART_BUILDERS[mart][0](facts_on_days(pushes, first, last, days), facts_on_days(prs, first, last, days))
+    return rows.where(F.col("event_date").isin(*[F.lit(d) for d in days]))
+
+
 def refresh_days(spark: SparkSession, mart: str, pushes: DataFrame, prs: DataFrame,
                  mart_path: str, days: Sequence[dt.date]) -> list:
     """Rebuild ``days`` of a mart from the facts as they stand and publish them.
@@ -140,12 +147,8 @@ def refresh_days(spark: SparkSession, mart: str, pushes: DataFrame, prs: DataFra
     """
     if not days:
         return []
-    build, columns, _ = MART_BUILDERS[mart]
-    first, last = min(days), max(days)
-    wanted = [F.lit(d) for d in days]
-    rows = build(facts_on_days(pushes, first, last, days),
-                 facts_on_days(prs, first, last, days)).where(F.col("event_date").isin(*wanted))
-    return replace_partitions(spark, rows, mart_path, columns, "event_date", days)
+    return replace_partitions(spark, build_days(mart, pushes, prs, days), mart_path, MART_BUILDERS[mart][1],
+                              "event_date", days)
 
 
 def ensure_mart(spark: SparkSession, mart: str, path: str, seed: DataFrame | None = None) -> None:

@@ -30,6 +30,8 @@ from eventide.operators import latest_per_key
 
 #: Marks a folder of merged partitions as published.
 PUBLISHED = "_PUBLISHED"
+#: Beside merged partitions, the list of partitions that they replace.
+REPLACED = "_replaced"
 
 
 def _hadoop_path(spark: SparkSession, path: str):
@@ -173,6 +175,8 @@ def _remove_own_folder(spark: SparkSession, path: str) -> None:
 
 
 def _partition_literal(value) -> str:
+    if value is None:
+        return "NULL"
     if isinstance(value, dt.datetime):
         return f"TIMESTAMP_NTZ'{value.isoformat(sep=' ')}'"
     if isinstance(value, dt.date):
@@ -205,7 +209,7 @@ def _stage(df: DataFrame, path: str, partition_by: str,
     return int(result["rows"]), parts + [None] * bool(result["without"])
 
 
-def in_partitions(partition_by: str, values: Sequence) -> Column:
+def in_partitions(partition_by: str, values: Iterable) -> Column:
     """Rows of the given partitions; ``None`` names the one without a value."""
     found = F.col(partition_by).isin(*[F.lit(v) for v in values if v is not None])
     return found | F.col(partition_by).isNull() if None in values else found
@@ -233,11 +237,21 @@ def finish_publishing(spark: SparkSession, path: str, schema: StructType, partit
     unfinished = [folder for _, folder in found if table_exists(spark, f"{folder}/_SUCCESS")
                   and not table_exists(spark, f"{folder}/{PUBLISHED}")]
     for pending in unfinished:
-        _publish(read_parquet(spark, pending, schema), path, partition_by)
-        _mark_published(spark, pending)
+        _publish_merged(spark, pending, path, schema, partition_by)
     return len(unfinished)
 
 
+def _publish_merged(spark: SparkSession, pending: str, path: str, schema: StructType, partition_by: str) -> None:
+    """Move merged partitions in, and empty those that lost all their rows to another partition."""
+    merged = read_parquet(spark, pending, schema)
+    _publish(merged, path, partition_by)
+    if table_exists(spark, f"{pending}/{REPLACED}"):
+        present = {r[0] for r in merged.select(partition_by).distinct().collect()}
+        replaced = [r[0] for r in spark.read.parquet(f"{pending}/{REPLACED}").collect()]
+        _clear_partitions(spark, merged, path, merged.columns, partition_by, [v for v in replaced if v not in present])
+    _mark_published(spark, pending)
+
+
 def replace_partitions(spark: SparkSession, df: DataFrame, path: str, columns: Sequence[str],
                        partition_by: str, dates: Iterable | None = None) -> list:
     """Publish ``df`` in place of its partitions of the table at ``path``.
@@ -255,9 +269,9 @@ def replace_partitions(spark: SparkSession, df: DataFrame, path: str, columns: S
         staged = read_parquet(spark, staging, rows.schema)
         if present:
             write_partitioned(staged, path, columns, partition_by, "overwrite")
-        missing = sorted(set(dates or []) - set(present))
+        missing = set(dates or []) - set(present)
         empty = [r[0] for r in read_parquet(spark, path, rows.schema)
-                 .where(F.col(partition_by).isin(*[F.lit(v) for v in missing]))
+                 .where(in_partitions(partition_by, missing))
                  .select(partition_by).distinct().collect()] if missing else []
         if empty:
             _clear_partitions(spark, staged, path, columns, partition_by, empty)
@@ -269,6 +283,8 @@ def replace_partitions(spark: SparkSession, df: DataFrame, path: str, columns: S
 def _clear_partitions(spark: SparkSession, like: DataFrame, path: str, columns: Sequence[str],
                       partition_by: str, values: Sequence) -> None:
     """Empty the named partitions with a static partition overwrite from no rows."""
+    if not values:
+        return
     view = f"eventide_target_{uuid.uuid4().hex[:12]}"
     source = f"eventide_empty_{uuid.uuid4().hex[:12]}"
     data_columns = [c for c in columns if c != partition_by]
@@ -292,14 +308,16 @@ def _clear_partitions(spark: SparkSession, like: DataFrame, path: str, columns:
 def upsert_by_key(spark: SparkSession, batch: DataFrame, path: str, keys: Sequence[str],
                   columns: Sequence[str], partition_by: str,
                   abort_if: Callable[[], bool] | None = None,
-                  newer_by: str | None = None) -> tuple[int, list]:
+                  newer_by: str | None = None, keys_move: bool = False) -> tuple[int, list]:
     """Insert new keys and overwrite every column of existing ones; never delete.
 
-    ``batch`` must hold one row per key and the partition column. It is
+    ``batch`` must hold the partition column and one row per key, or any number with ``newer_by``. It is
     staged first (cutting its lineage and yielding the touched partitions as
     a by-product); only those partitions are then read (partition pruning),
     merged and rewritten. NULL keys and partition values count as values. With ``newer_by``, a stored row
-    that is greater in that column stays. Returns the number of batch rows written and the
+    that is greater in that column stays. With ``keys_move`` the stored row of a key may lie in another
+    partition than its new one; the keys of the whole table are then read, and partitions that lose a row are
+    rewritten too. Returns the number of batch rows written and the
     partition values touched (``None`` last). ``abort_if`` is asked once the batch is staged
     (for example about metrics observed while staging); when it answers true
     nothing is written and ``(0, [])`` is returned.
@@ -313,14 +331,19 @@ def upsert_by_key(spark: SparkSession, batch: DataFrame, path: str, keys: Sequen
         if not written or (abort_if is not None and abort_if()):
             return 0, []
         staged = read_parquet(spark, staging, rows.schema).withColumn("_batch", F.lit(1))
+        if keys_move:
+            held = read_parquet(spark, path, rows.schema).join(staged.select(*keys), keys, "left_semi")
+            touched = sorted({*touched, *[r[0] for r in held.select(partition_by).distinct().collect()]},
+                             key=lambda value: (value is None, value))
+            spark.createDataFrame([(value,) for value in touched], StructType([rows.schema[partition_by]])) \
+                .write.parquet(f"{pending}/{REPLACED}")
         stored = read_parquet(spark, path, rows.schema).where(in_partitions(partition_by, touched)) \
             .withColumn("_batch", F.lit(0))
         both = stored.unionByName(staged).withColumn("_newer", F.col(newer_by) if newer_by else F.lit(0))
         values = [c for c in (*columns, partition_by) if c not in keys]
         merged = latest_per_key(both, keys, ["_newer", "_batch"], values).select(*columns, partition_by)
         write_partitioned(clustered(merged, partition_by), pending, rows.columns, partition_by)
-        _publish(read_parquet(spark, pending, rows.schema), path, partition_by)
-        _mark_published(spark, pending)
+        _publish_merged(spark, pending, path, rows.schema, partition_by)
         _remove_own_folder(spark, pending)
         return written, touched
     finally:

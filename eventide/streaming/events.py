@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions import hour_of_text
-from eventide.plans.facts import event_fields, fact_rows, quarantined
+from eventide.plans.facts import MISSING_REASONS, event_fields, fact_rows, quarantined
 from eventide.plans.loads import (
     FACT_TABLES,
     day_of_partition,
@@ -174,7 +174,7 @@ def streaming_bad_document_quarantine(spark: SparkSession, tables_dir: str, targ
     if not table_exists(spark, target):
         # No micro-batch ran, so nothing was quarantined.
         return spark.createDataFrame([], QUARANTINE_SCHEMA)
-    return read_published(spark, target, QUARANTINE_COLUMNS)
+    return read_published(spark, target, QUARANTINE_COLUMNS).where(F.col("reason").isin(*MISSING_REASONS))
 
 
 @dataclass

@@ -9,6 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventide.__main__ import job_options
+from eventide.plans import repair
+from eventide.plans.archive import ARCHIVE_SCHEMA, archive_documents
 from eventide.plans.facts import push_events_extract
 from eventide.plans.loads import (
     ensure_fact_table,
@@ -23,7 +25,7 @@ from eventide.schemas import PUSH_FACT_COLUMNS
 from eventide.sources import tables
 from eventide.sources.tables import ensure_table, read_parquet, upsert_by_key
 from eventide.streaming import events, sensors
-from tests.eventdocs import doc, docs_frame
+from tests.eventdocs import doc, docs_frame, readings_frame
 
 
 @pytest.fixture(scope="module")
@@ -139,6 +141,89 @@ def test_one_type_fails_alone(spark, part_files, monkeypatch):
     assert found == {"push_events": "failed", "pull_request_events": "loaded"}
 
 
+@pytest.mark.parametrize("damaged,other", [("push_events", "pull_request_events"), ("pull_request_events", "push_events")])
+def test_damaged_file_of_one_type_leaves_the_other(spark, part_files, tmp_path, damaged, other):
+    target = f"{tmp_path}/t"
+    hour = dt.datetime(2015, 1, 6, 14)
+    before = {r["fact_table"]: r for r in event_load_hourly(spark, part_files, hour, target).collect()}
+    for folder, _, files in os.walk(f"{target}/{damaged}/event_date=2015-01-06"):
+        for name in files:
+            if name.endswith(".parquet"):  # made-up damage: the stored bytes are replaced
+                with open(f"{folder}/{name}", "wb") as file:
+                    file.write(b"PAR1 no longer readable PAR1")
+                os.path.exists(f"{folder}/.{name}.crc") and os.rename(f"{folder}/.{name}.crc", f"{tmp_path}/{name}.crc")
+    found = {r["fact_table"]: r for r in event_load_hourly(spark, part_files, hour, target).collect()}
+    assert found[damaged]["status"] == "failed" and found[damaged]["total_rows"] is None
+    assert found[other] == before[other] and found[other]["status"] == "loaded"
+
+
+def archived(spark, path):
+    found = spark.read.schema(ARCHIVE_SCHEMA).parquet(path).collect()
+    return {r["id"]: (r["seq"], r["event_date"] and r["event_date"].day, r["payload"]["commits"][0]["sha"]) for r in found}, len(found)
+
+
+def test_archived_document_moves_with_its_date(spark, tmp_path, monkeypatch):
+    def push(seq, day, id_):  # made-up pushes
+        return doc(seq, "PushEvent", day and f"2015-01-{day:02d}T00:00:00Z", "ann", "org/a", "refs/heads/m", 1, doc_id=id_)
+
+    path = f"{tmp_path}/docs"
+    archive_documents(spark, docs_frame(spark, [push(1, 1, "a"), push(2, 2, "b"), push(2, 2, "b"), push(3, None, "c"), push(4, 2, "d")]), path)
+    assert archived(spark, path) == ({"a": (1, 1, "sha1_0"), "b": (2, 2, "sha2_0"), "c": (3, None, "sha3_0"), "d": (4, 2, "sha4_0")}, 4)
+    later = docs_frame(spark, [push(5, 3, "a"), push(6, 1, "c"), push(0, 9, "d"), push(7, 7, "e")])
+    clear = tables._clear_partitions
+
+    def stopped(*args):
+        raise RuntimeError("made-up stop")
+
+    with monkeypatch.context() as patch:  # after the new rows were published, before old partitions are emptied
+        patch.setattr(tables, "_clear_partitions", stopped)
+        with pytest.raises(RuntimeError):
+            archive_documents(spark, later, path)
+    assert tables._clear_partitions is clear
+    want = {"a": (5, 3, "sha5_0"), "b": (2, 2, "sha2_0"), "c": (6, 1, "sha6_0"), "d": (4, 2, "sha4_0"), "e": (7, 7, "sha7_0")}
+    for batch in (docs_frame(spark, []), later):  # the next run finishes, and repeating changes nothing
+        archive_documents(spark, batch, path)
+        assert archived(spark, path) == (want, 5)
+
+
+def test_repair_stopped_before_the_marts_is_finished(spark, data_root, tmp_path, monkeypatch):
+    small, target = os.path.join(data_root, "sf0.001"), f"{tmp_path}/t"
+    whole = rows(repair.late_event_repair(spark, small))
+
+    def stopped(*args):
+        raise RuntimeError("made-up stop")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(repair, "_repair_mart", stopped)
+        with pytest.raises(RuntimeError):
+            repair.late_event_repair(spark, small, target=target)
+    assert rows(repair.late_event_repair(spark, small, target=target)) == whole and whole
+    state = rows(read_facts(spark, f"{target}/push_events", "push_events")), rows(spark.read.parquet(f"{target}/user_activity"))
+    assert rows(repair.late_event_repair(spark, small, target=target)) == []  # nothing is left to change
+    assert state == (rows(read_facts(spark, f"{target}/push_events", "push_events")),
+                     rows(spark.read.parquet(f"{target}/user_activity")))
+
+
+def test_late_reading_changes_only_its_own_day(spark, tmp_path):
+    tables_dir, target = f"{tmp_path}/in", f"{tmp_path}/t"
+
+    def arrive(*readings):  # made-up readings
+        frame = readings_frame(spark, [(str(i), "r", day, temp, "In") for i, (day, temp) in enumerate(readings)])
+        frame.write.mode("append").parquet(f"{tables_dir}/sensor_readings.parquet")
+        return {str(r[0]): tuple(r)[1:] for r in sensors.incremental_temperature_band(spark, tables_dir, target).collect()}
+
+    def counts():
+        return {(str(r[0]), r[1]): r[2] for r in spark.read.parquet(f"{target}/daily_temperature_counts")
+                .select("noted_date_dt", "temp", "readings").collect()}
+
+    assert arrive(("1-1-2019", 5), ("03-01-2019 10:00", 9), ("03-01-2019", 9), ("no date", 1), ("4-1-2019", None)) == {
+        "2019-01-01": (1, 1, 5, 5), "2019-01-03": (2, 3, 5, 9)}
+    before = counts()
+    assert arrive(("02-01-2019", -7)) == {
+        "2019-01-01": (1, 1, 5, 5), "2019-01-02": (1, 2, -7, 5), "2019-01-03": (2, 4, -7, 9)}
+    assert counts() == before | {("2019-01-02", -7): 1}
+
+
 SCHEMA = "room string, day date, n int, month date"
 
 

@@ -68,6 +68,16 @@ CASES = [
     ("marts", "repository_stats_backfill", "REPOSITORY_STATS_BACKFILL_SQL"),
     ("marts", "marts_daily", "MARTS_DAILY_SQL"),
     ("marts", "marts_catchup_after_stop", "MARTS_CATCHUP_AFTER_STOP_SQL"),
+    ("commits", "commit_history_extract", "COMMIT_HISTORY_SQL"),
+    ("commits", "repository_bus_factor", "REPOSITORY_BUS_FACTOR_SQL"),
+    ("commits", "commit_undercount_by_repository", "COMMIT_UNDERCOUNT_SQL"),
+    ("operations", "load_latency_by_hour", "LOAD_LATENCY_SQL"),
+    ("activity", "actor_weekly_retention", "ACTOR_WEEKLY_RETENTION_SQL"),
+    ("documents", "arrival_delay_percentiles", "ARRIVAL_DELAY_PERCENTILES_SQL"),
+    ("repositories", "pull_request_backlog_daily", "PULL_REQUEST_BACKLOG_SQL"),
+    ("repositories", "repository_engagement_mart", "REPOSITORY_ENGAGEMENT_SQL"),
+    ("archive", "event_document_archive", "EVENT_DOCUMENT_ARCHIVE_SQL"),
+    ("repair", "late_event_repair", "LATE_EVENT_REPAIR_SQL"),
 ]
 
 STREAM_CASES = [
@@ -79,6 +89,7 @@ STREAM_CASES = [
      "STREAMING_HOURLY_EVENT_COUNTS_SQL"),
     ("eventide.streaming.sensors", "streaming_room_daily_temperatures",
      "ROOM_DAILY_TEMPERATURES_SQL"),
+    ("eventide.streaming.sensors", "incremental_temperature_band", "INCREMENTAL_TEMPERATURE_BAND_SQL"),
     ("eventide.streaming.events", "streaming_user_activity_refresh",
      "STREAMING_USER_ACTIVITY_REFRESH_SQL"),
     ("eventide.streaming.events", "streaming_repository_stats_refresh",
