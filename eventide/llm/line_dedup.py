@@ -1,8 +1,7 @@
-"""Removal of repeated passages: overlapping windows of lines and sentences, found over the whole corpus."""
+"""Removal of repeated passages: overlapping windows of three lines or sentences, found over the whole corpus."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import reduce
 from operator import or_
 
@@ -12,10 +11,10 @@ from pyspark.sql import functions as F
 from eventide.session import run_folder
 from eventide.sources import read_table
 
-#: Lines or sentences per window.
-LINES = 3
-#: Characters that three sentences need to count as a passage, so that initials or common short sentences don't; words that make one of fewer.
-LEAST_CHARS, LONG_WORDS = 90, 50
+#: Lines, or sentences of lines, per window.
+UNITS = 3
+#: Words that make a passage of fewer.
+LONG_WORDS = 50
 
 #: What ends a sentence within a line.
 _ENDS = (". ", "! ", "? ", "… ", "。", "！", "？")
@@ -46,53 +45,33 @@ def _joined(pieces: Column) -> Column:
     return text
 
 
-def _windows(parts: str, length: int, counts: Callable[[list[Column]], Column]) -> Column:
-    """The windows of ``length`` parts, one for each part; null where there are too few or ``counts`` denies them."""
-    def window(_, at):
-        rows = [F.get(parts, at + k) for k in range(length)]
-        words = [row["text"] for row in rows]
-        return F.when(rows[-1].isNotNull() & counts(rows), F.struct(
-            rows[0]["at"].alias("start"), rows[-1]["last"].alias("end"),
-            F.xxhash64(*words).alias("h1"), F.xxhash64(F.lit(1), *words).alias("h2")))
-
-    return F.transform(parts, window)
-
-
 def passage_windows(docs: DataFrame) -> DataFrame:
-    """One row per window: its document, the numbers of its first and last piece of text and its 128-bit hash.
+    """One row per window: its document, the numbers of its first and last piece of text and its hash.
 
-    Windows are three lines of any length, three sentences of ``LEAST_CHARS`` together, and one or two sentences of ``LONG_WORDS``.
-    A line end ends a sentence too. Blank lines don't count and all are compared without white space around them.
+    A text is a row of units: its lines, and within a line its sentences. Every three units in a row are a window, however short, and so
+    are one or two with ``LONG_WORDS`` together. Blank lines and initials (one letter and a full stop within a line) are no
+    units. Units are compared without white space around them.
     """
-    pieces = docs.where("doc_id is not null and text is not null").select(
-        "doc_id", F.xxhash64("text").alias("version"), F.split("text", "\n", -1).alias("lines"), _pieces("text").alias("pieces"))
-    pieces = pieces.withColumn("ends", F.transform("pieces", _ends_line))
-    starts = pieces.withColumn("starts", F.filter(
-        F.sequence(F.lit(0), F.size("pieces") - 1), lambda i: (i == 0) | F.get("ends", i - 1)))
-
-    def line(text, k):
-        stop = F.coalesce(F.get("starts", k + 1), F.size("pieces"))
-        return F.struct(F.get("starts", k).alias("at"), (stop - 1).alias("last"), _bare(text).alias("text"))
-
-    def sentence(piece, i):
-        whole = ((i == 0) | F.get("ends", i - 1)) & F.get("ends", i)
-        return F.struct(i.alias("at"), i.alias("last"), _bare(piece).alias("text"), whole.alias("whole"),
-                        F.size(F.split(_bare(piece), " ")).alias("words"))
-
-    parts = starts.select("doc_id", "version", *(
-        F.filter(F.transform(column, part), lambda x: x["text"] != "").alias(column)
-        for column, part in (("lines", line), ("pieces", sentence)))).withColumnRenamed("pieces", "sentences")
-
-    def long(rows):
-        return sum(row["words"] for row in rows) >= LONG_WORDS
-
-    def three(rows):  # three whole lines are a window of lines already
-        return ~(rows[0]["whole"] & rows[1]["whole"] & rows[2]["whole"]) \
-            & (sum(F.length(row["text"]) for row in rows) >= LEAST_CHARS)
-
-    windows = F.concat(_windows("lines", LINES, lambda rows: F.lit(True)), _windows("sentences", 1, long),
-                       _windows("sentences", 2, long), _windows("sentences", LINES, three))
-    return parts.select("doc_id", "version", F.explode(F.filter(windows, lambda w: w.isNotNull())).alias("w")) \
+    def unit(piece, i):
+        bare = _bare(piece)
+        return F.struct(i.alias("at"), bare.alias("text"), F.size(F.split(bare, " ")).alias("words"),
+                        (_ends_line(piece) | (F.length(bare) > 2)).alias("counts"))
+
+    units = docs.where("doc_id is not null and text is not null").select(
+        "doc_id", F.hash("text").alias("version"),
+        F.filter(F.transform(_pieces("text"), unit), lambda x: (x["text"] != "") & x["counts"]).alias("units"))
+
+    def windows_from(first, k):
+        second, third = F.get("units", k + 1), F.get("units", k + 2)
+        alone = first["words"] >= LONG_WORDS
+        ends = [(alone, [first]), (~alone & (second["words"] < LONG_WORDS) & (first["words"] + second["words"] >= LONG_WORDS), [first, second]),
+                (third.isNotNull(), [first, second, third])]
+        return F.array(*(F.when(holds, F.struct(
+            first["at"].alias("start"), rows[-1]["at"].alias("end"), F.xxhash64(*(r["text"] for r in rows)).alias("h"),
+            F.hash(*(r["text"] for r in rows)).alias("check"))) for holds, rows in ends))
+
+    windows = F.flatten(F.transform("units", windows_from))
+    return units.select("doc_id", "version", F.explode(F.filter(windows, lambda w: w.isNotNull())).alias("w")) \
         .select("doc_id", "version", "w.*")
 
 
@@ -120,13 +99,17 @@ def remove_repeated_windows(docs: DataFrame) -> DataFrame:
     what counts as a passage; words shared only within sentences that differ stay.
     """
     spark, folder = docs.sparkSession, run_folder(docs.sparkSession, "line-windows")
-    passage_windows(docs).write.parquet(folder)
-    windows = spark.read.parquet(folder)
+    passage_windows(docs).write.parquet(f"{folder}/all")
+    windows = spark.read.parquet(f"{folder}/all")
+    # Few windows repeat, so all of them are first counted by one hash alone; the rest is looked at for those that do.
+    # The rebalanced sides have exchanges of their own, so adaptive execution can split a hot window.
+    often = windows.groupBy("h").agg(F.count("*").alias("n")).where("n > 1").select("h")
+    windows.join(often.hint("rebalance"), "h").write.parquet(f"{folder}/often")
+    windows = spark.read.parquet(f"{folder}/often")
     first = F.struct("doc_id", "start", "version")
-    repeated = windows.groupBy("h1", "h2").agg(F.min(first).alias("first"), F.max(first).alias("last")) \
-        .where("first <> last").select("h1", "h2", "first")
-    # the rebalanced side gives the join exchanges of its own, so adaptive execution can split a hot window
-    later = windows.join(repeated.hint("rebalance"), ["h1", "h2"]).where(first != F.col("first"))
+    repeated = windows.groupBy("h", "check").agg(F.min(first).alias("first"), F.max(first).alias("last")) \
+        .where("first <> last").select("h", "check", "first")
+    later = windows.join(repeated.hint("rebalance"), ["h", "check"]).where(first != F.col("first"))
 
     by_start = Window.partitionBy("doc_id", "version").orderBy("start")
     before = F.coalesce(F.max("end").over(by_start.rowsBetween(Window.unboundedPreceding, -1)), F.lit(-1))
@@ -139,7 +122,7 @@ def remove_repeated_windows(docs: DataFrame) -> DataFrame:
     columns = [F.col(f"docs.{c}") for c in docs.columns if c not in ("text", "lines_removed")]
     joined = docs.alias("docs").join(
         ranges.alias("r"), (F.col("docs.doc_id") == F.col("r.doc_id"))
-        & (F.xxhash64("docs.text") == F.col("r.version")), "left")
+        & (F.hash("docs.text") == F.col("r.version")), "left")
     changed = joined.select(*columns, "docs.text", "r.kept_ranges", "r.tail",
                             F.when(F.col("r.tail").isNotNull(), _pieces("docs.text")).alias("pieces"))
     last = F.struct(F.col("tail").alias("from"), (F.size("pieces") - F.col("tail")).alias("length"))

@@ -5,39 +5,28 @@ Everything runs as DataFrame expressions and Spark ML stages inside the JVM.
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Sequence
+from pathlib import Path
 
 from pyspark.ml import PipelineModel, Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import HashingTF, NGram
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.session import run_folder
 from eventide.sources import read_table
 
-#: Words in the names of sites that a text corpus should not take from, and in those of ordinary sites.
-BLOCKED_WORDS = """
-adult porn sex xxx cams escort dating nude casino poker slots bets betting jackpot lottery gamble win pills pharma
-viagra cialis steroids meds ads adserver banner popup track tracker clicks affiliate spam malware phishing warez crack
-keygen torrent payday loans replica cheap free farm bonus
-""".split()
-ORDINARY_WORDS = """
-news weather theatre museum library university school science nation station education northern mother fishing heritage
-garden engineering history health kitchen recipes travel city council music football culture gallery research journal
-books review photo cycling hiking radio energy climate forest farmers freedom winter window tracks reading thinking
-letter other winery bethany adventure madrid essay expert extra
-""".split()
-#: Frequent letter groups; names made of any two of them teach the model that such groups alone mean nothing.
-COMMON_LETTERS = """
-th he in er an re on at en nd ti es or te of ed is it al ar st to nt ng se ha as ou io le ve co me de hi ri ro ic ne ea ra ce
-ing ion tion ent ble the and wh ly sh
-""".split()
+#: Labelled addresses that the standard model learns from: invented, shaped like those of sites that a text corpus
+#: should not take from (gambling, adult, drug sales, pirated software, loans, advertising, fraud) and of ordinary ones.
+LABELLED_URLS = Path(__file__).with_name("labelled_urls.csv")
 #: Rules of the standard job: a site with its subdomains, and how its paths start.
 RULES = (("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"),
          ("block", "net/es/"), ("block", "net/fr/"))
 
-_FEATURES = 1 << 14
+_FEATURES = 1 << 18
 
 
 def host_of(url: str = "url") -> Column:
@@ -61,35 +50,43 @@ def rule_for(rules: Sequence[tuple[str, str]]) -> Column:
     return found
 
 
-def _grams(column: str, mark: str) -> Column:
-    """Runs of three and four characters of a column, with its start and end marked."""
-    text = F.concat(F.lit("^"), F.lower(column), F.lit("$"))
-    return F.flatten(F.array(*(F.transform(
-        F.sequence(F.lit(1), F.greatest(F.length(text) - (n - 1), F.lit(1))),
-        lambda i: F.concat(F.lit(mark), F.substring(text, i, F.lit(n)))) for n in (3, 4))))
+def _marked(grams: str, name: str) -> Column:
+    return F.transform(grams, lambda gram: F.concat(F.lit(name), gram))
 
 
 def with_grams(urls: DataFrame) -> DataFrame:
-    """Add ``grams``, the character n-grams of ``host`` and ``path``."""
-    return urls.withColumn("grams", F.concat(_grams("host", "h"), _grams("path", "p")))
+    """Add ``grams``, the runs of four and five characters of ``host`` and of ``path``, start and end marked.
+
+    The host's last label is left out: a small table can't show what ``.net`` or ``.org`` says about a site.
+    """
+    grams = []
+    for name, text in (("host", F.regexp_replace("host", r"\.[^.]*$", "")), ("path", F.col("path"))):
+        urls = urls.withColumn(f"_{name}", F.split(F.concat(F.lit("^"), F.lower(text), F.lit("$")), ""))
+        for n in (4, 5):
+            urls = NGram(n=n, inputCol=f"_{name}", outputCol=f"_{name}{n}").transform(urls)
+            grams.append(_marked(f"_{name}{n}", name))
+    return urls.withColumn("grams", F.concat(*grams)).drop(*[f"_{name}{n}" for name in ("host", "path") for n in ("", 4, 5)])
 
 
-def labelled_urls(spark: SparkSession) -> DataFrame:
-    """A small table of urls with ``label`` 1 (block) or 0: each word alone and joined with a neutral one."""
-    plain = [a + b for a in COMMON_LETTERS for b in COMMON_LETTERS]
-    words = spark.createDataFrame(
-        [(w, 1.0) for w in BLOCKED_WORDS] + [(w, 0.0) for w in ORDINARY_WORDS + plain], "word string, label double")
-    shapes = ("https://www.%s.com/en/1", "http://%s-site.org/de/20.html", "https://m.my-%s.net/", "http://blog.%s.example.org/fr/7",
-              "https://%s.info/es/315")
-    return words.select(F.explode(F.array(*(F.format_string(s, "word") for s in shapes))).alias("url"), "label")
+def labelled_urls(spark: SparkSession, path: Path = LABELLED_URLS) -> DataFrame:
+    """A small table of ``url`` and ``label``, 1 for block and 0 for allow."""
+    with open(path, encoding="utf-8", newline="") as file:
+        rows = [(row["url"], float(row["verdict"] == "block")) for row in csv.DictReader(file)]
+    return spark.createDataFrame(rows, "url string, label double")
 
 
 def train_url_filter(labelled: DataFrame) -> PipelineModel:
-    """Fit the regression on a table of ``url`` and ``label``."""
+    """Fit the regression on a table of ``url`` and ``label``.
+
+    The fitted model is written to the shared folder and read back, which leaves its training summary behind: that refers to
+    the session and can't be sent to tasks.
+    """
     data = with_grams(labelled.select("label", host_of().alias("host"), path_of().alias("path"))).coalesce(1)
     stages = [HashingTF(inputCol="grams", outputCol="features", numFeatures=_FEATURES, binary=True),
-              LogisticRegression(regParam=0.01, maxIter=40)]
-    return Pipeline(stages=stages).fit(data)
+              LogisticRegression(regParam=0.003, standardization=False)]
+    folder = run_folder(labelled.sparkSession, "url-filter")
+    Pipeline(stages=stages).fit(data).write().save(folder)
+    return PipelineModel.load(folder)
 
 
 def judge_urls(urls: DataFrame, model: PipelineModel, rules: Sequence[tuple[str, str]] = RULES) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import defaultdict
 
 import duckdb
@@ -136,3 +137,31 @@ def test_white_space_around_lines_does_not_count(spark):
     texts = ["one line\nand two\nand three\nown", "one line\r\nand two\r\nand three\r\nother", "\tone line\t\nand two \t\n\t\nand three\nlast"]
     rows = remove_repeated_windows(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
     assert [r["text"] for r in sorted(rows)] == [texts[0], "other", "last"]
+
+
+def test_windows_of_sentences_equal_brute_force(spark):
+    # Made-up texts of few short sentences, so that runs of three often repeat, within lines and over their ends.
+    rng = random.Random(6)
+    said = ["Yes.", "No!", "Who knows?", "A B.", "It rains today.", sentence(rng, 55) + "."]
+    texts = ["".join(rng.choice(said) + rng.choice([" ", " ", "\n", "\n\n"]) for _ in range(rng.randint(1, 9))).strip() for _ in range(60)]
+
+    def units(text):  # places count sentences, and blank lines too
+        return [(k, u) for k, u in enumerate(u for line in text.split("\n") for u in re.split(r"(?<=[.!?]) ", line)) if u]
+
+    places = defaultdict(list)
+    for i, text in enumerate(texts):
+        found = units(text)
+        for k, (at, unit) in enumerate(found):
+            for length in (1, 2, 3):
+                rows = found[k:k + length]
+                words = [len(u.split()) for _, u in rows]
+                if len(rows) == length and (length == 3 or (sum(words) >= 50 and (length == 1 or max(words) < 50))):
+                    places[tuple(u for _, u in rows)].append((i, at, rows[-1][0]))
+    cut = defaultdict(set)
+    for found in places.values():
+        for i, start, end in sorted(found)[1:]:
+            cut[i] |= set(range(start, end + 1))
+    want = {i: [u for k, u in units(text) if k not in cut[i]] for i, text in enumerate(texts)}
+    rows = remove_repeated_windows(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r["doc_id"]: [u for _, u in units(r["text"]) if u.strip()] for r in rows} == want
+    assert sum(map(bool, cut.values())) > 20

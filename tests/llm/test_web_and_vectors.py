@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from eventide.llm.html_extract import extract_main_text, main_text
@@ -32,6 +35,31 @@ def test_rules_come_before_the_model(spark, url_model):
     assert judge_urls(urls.limit(0), url_model).count() == 0
 
 
+def test_urls_are_judged_after_an_observation(spark, url_model):
+    # a session keeps what observes its metrics, and that can't be sent to tasks
+    seen = Observation("rows")
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    model = train_url_filter(labelled_urls(spark))
+    assert judge_urls(spark.createDataFrame([("http://free-casino.example.org/slots",)] * 2, "url string"), model).count() == 2
+    assert {r["verdict"] for r in judge_urls(spark.createDataFrame([("http://free-casino.example.org/slots",)] * 2, "url string"), model).collect()} == {"block"}
+
+
+def test_verdicts_on_urls_kept_from_training(spark):
+    fold = F.pmod(F.crc32(F.col("url").cast("binary")), F.lit(4))
+    right = total = 0
+    for kept in range(2):
+        labelled = labelled_urls(spark)
+        found = judge_urls(labelled.where(fold == kept), train_url_filter(labelled.where(fold != kept)), rules=()).collect()
+        right += sum((r["verdict"] == "block") == (r["label"] == 1) for r in found)
+        total += len(found)
+    assert total > 50 and right / total > 0.7  # always allowing would get 0.6
+
+
+def test_very_long_urls(spark, url_model):
+    urls = spark.createDataFrame([("http://a.example.org/" + "x" * 200_000,), ("http://" + "y" * 200_000,)], "url string")
+    assert sorted(len(r["host"]) for r in judge_urls(urls, url_model).collect()) == [13, 200_000]
+
+
 PAGE = """<html><body><nav><a href=x>Menu</a></nav><div class="post-12"><h1>Title &amp; more</h1><p>First  <b>bold</b>
 part<p>Second<br>line<script>if (a < b) "</p>"</script><aside>Side</aside></div><div id="comments"><p>Nice!</div><footer>End"""
 
@@ -43,6 +71,34 @@ def test_article_without_its_surroundings():
     assert main_text("<nav>Menu</nav>", None) == main_text("", None) == main_text(None, None) == ""
 
 
+@pytest.mark.parametrize("html,want", [  # invented pages
+    ("<p>The <span class=notice>notice</span> period is <b class=ad>two</b> <a class=share href=x>months</a>.", "The notice period is two months."),
+    ("<p>Text.<p><span class=ad>Buy now!</span><p><a class='share-buttons' href=x>Tweet</a><p>More.", "Text.\nMore."),
+    ("<article><p>Intro.<section class=related-work><p>Others did it.</section><div class=menu-plan><p>Monday: soup.</div>"
+     "<div class='ad-slot-2'>Buy!</div><div class=related-posts>Read on</div><div id=site-footer>Imprint</div>", "Intro.\nOthers did it.\nMonday: soup."),
+    ("<p>Let <math><mi>x</mi><mo>=</mo><mn>2</mn></math> be given.", "Let x=2 be given."),
+    ("<b <i <p>Text <b>goes</b> on", "Text goes on"),
+])
+def test_no_text_of_an_article_is_lost(html, want):
+    assert main_text(html, None) == want
+
+
+def test_long_article_beside_the_agreed_container():
+    article = "Words of the long story. " * 40
+    html = f"<div class=teaser><p>In short.</div><div class=longread><h1>Title</h1><p>{article}</div>"
+    assert main_text(html, "div.teaser") == f"Title\n{article.strip()}"
+
+
+@pytest.mark.parametrize("piece", ["<a ", "<div>x", "<b>", "<p class='", "</i><i>", "<!", "<div class=ad>y", "<li><ul>z"])
+def test_time_grows_with_the_page_only(piece):
+    def seconds(size):
+        start = time.process_time()
+        main_text(piece * (size // len(piece)), None)
+        return time.process_time() - start
+
+    assert seconds(1_000_000) < 5 * seconds(400_000) + 0.5
+
+
 def test_wrappers_of_the_page_are_no_surroundings():
     story = "<h1>Title</h1><p>" + "Words of the story. " * 9
     want = "Title\n" + ("Words of the story. " * 9).strip()
