@@ -119,3 +119,13 @@ def test_pipeline_stages_take_odd_rows(spark, documents, loose_rows, no_document
         assert stage(spark, loose_rows, tables).columns == loose_rows.columns
         assert stage(spark, no_documents, tables).count() == 0
     assert {r["doc_id"] for r in corpus_pipeline.keep_one_of_each_group(spark, loose_rows, tables).collect()} == {None, 3}
+
+
+def test_stages_keep_different_texts_under_one_id(spark):
+    # Made-up rows: one id with two unlike texts, one of them twice, and a column named like the score.
+    texts = ["the first text has its own words and goes on", "something else altogether stands in this second one"]
+    docs = spark.createDataFrame([(7, texts[0], "a", 1.0), (7, texts[1], "a", 1.0), (7, texts[1], "a", 1.0), (8, texts[0] + " now", "a", 1.0)],
+                                 "doc_id long, text string, source string, own_score double")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+    assert sorted(r["text"] for r in kept.collect()) == sorted(texts)
+    assert {r["text"] for r in corpus_pipeline.mix_to_weights(spark, kept, "").collect()} == set(texts)
