@@ -28,9 +28,8 @@ def _sized(docs: DataFrame, columns: list[str]) -> DataFrame:
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
     model = train_quality(docs, read_table(spark, tables_dir, "labels"))
-    scored = score_quality(docs.withColumnRenamed("score", "own_score"), model)
-    kept = scored.where(F.col("score") >= ACCEPTED).drop("score")
-    return kept.withColumnRenamed("own_score", "score").select(*docs.columns)
+    scored = score_quality(docs.select("text", F.struct(*docs.columns).alias("own")), model)
+    return scored.where(F.col("score") >= ACCEPTED).select("own.*")
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -38,14 +37,23 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     return _sized(remove_repeated_windows(docs), docs.columns)
 
 
+def _by_text(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``_key``, which tells apart different texts under one id; null without an id."""
+    return docs.withColumn("_key", F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id", "text")))
+
+
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group, and one row of a repeated id.
+    """Keep the document with the smallest id of each near-duplicate group, and one row of those equal in id and text.
 
-    Rows with a null id belong to no group and all stay.
+    Different texts under one id are documents of their own. Rows with a null id belong to no group and all stay.
     """
-    kept = near_duplicates(docs).where("kept and doc_id is not null").select("doc_id").distinct()
-    one = Window.partitionBy("doc_id").orderBy("text")
-    unique = docs.join(kept, "doc_id", "left_semi").withColumn("_copy", F.row_number().over(one)).where("_copy = 1")
+    keyed = _by_text(docs)
+    groups = near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text")).select(F.col("doc_id").alias("_key"), "component_id")
+    smallest = F.min(F.struct("doc_id", "_key"))["_key"].alias("_key")
+    kept = keyed.select("_key", "doc_id").where("_key is not null").join(groups.distinct(), "_key") \
+        .groupBy("component_id").agg(smallest).select("_key")
+    one = Window.partitionBy("_key").orderBy("text")
+    unique = keyed.join(kept, "_key", "left_semi").withColumn("_copy", F.row_number().over(one)).where("_copy = 1")
     return unique.select(*docs.columns).union(docs.where("doc_id is null"))
 
 
@@ -54,8 +62,10 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
     Rows with a null id cannot be matched to their share and enter once.
     """
-    copies = mix_sources(docs).where("copies > 0 and doc_id is not null").select("doc_id", "copies").dropDuplicates(["doc_id"])
-    repeated = docs.join(copies.withColumnRenamed("copies", "_copies"), "doc_id") \
+    keyed = _by_text(docs)
+    copies = mix_sources(keyed.select(F.col("_key").alias("doc_id"), "text", "source")).where("copies > 0 and doc_id is not null") \
+        .select(F.col("doc_id").alias("_key"), F.col("copies").alias("_copies")).dropDuplicates(["_key"])
+    repeated = keyed.join(copies, "_key") \
         .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns)
     return repeated.union(docs.where("doc_id is null"))
 
