@@ -11,7 +11,7 @@ JOB_MODULES = [
     "eventide.plans.documents", "eventide.plans.activity", "eventide.plans.quality",
     "eventide.plans.operations", "eventide.plans.sensors", "eventide.plans.classifier",
     "eventide.plans.export", "eventide.plans.commits", "eventide.plans.repositories", "eventide.plans.archive",
-    "eventide.plans.repair", "eventide.streaming.events", "eventide.streaming.sensors",
+    "eventide.plans.repair", "eventide.plans.erasure", "eventide.streaming.events", "eventide.streaming.sensors",
 ]
 
 

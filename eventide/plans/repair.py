@@ -10,7 +10,7 @@ the same rows, and its report still compares with the tables as they were before
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +30,7 @@ from eventide.plans.operations import late_events_missed_by_load
 from eventide.schemas import FACT_KEY, REPOSITORY_STATS_KEY, TABLE_SCHEMAS, USER_ACTIVITY_KEY
 from eventide.session import job_folder
 from eventide.sources import read_event_docs, read_table
-from eventide.sources.tables import read_parquet, replace_partitions, table_exists
+from eventide.sources.tables import build_once, open_journal, read_parquet, replace_partitions
 
 MART_KEYS = {"user_activity": USER_ACTIVITY_KEY, "repository_stats": REPOSITORY_STATS_KEY}
 
@@ -50,15 +50,6 @@ def keyed_changes(before: DataFrame, after: DataFrame, keys: Sequence[str], valu
         F.count_if(now.isNull()).alias("rows_removed")).where("rows_added + rows_changed + rows_removed > 0")
 
 
-def _once(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
-    """The journal entry at ``path``, built and written unless an earlier run finished it."""
-    if not table_exists(spark, f"{path}/_SUCCESS"):
-        rows = build()
-        rows.write.mode("overwrite").parquet(path)
-        return read_parquet(spark, path, rows.schema)
-    return spark.read.parquet(path)
-
-
 def _repair_facts(spark: SparkSession, docs: DataFrame, table: str, path: str, journal: str,
                   hours: Sequence[dt.datetime]) -> tuple[DataFrame, list[dt.date]]:
     """Reload ``hours`` of one fact table; returns its changes and the dates of the facts written."""
@@ -69,10 +60,10 @@ def _repair_facts(spark: SparkSession, docs: DataFrame, table: str, path: str, j
         ordered = rows.withColumn("_order", F.struct("_hour", "seq"))
         return latest_per_key(ordered, FACT_KEY, ["_order"], [*values, "seq"])
 
-    facts = _once(spark, f"{journal}/{table}", facts_to_write)
+    facts = build_once(spark, f"{journal}/{table}", facts_to_write)
     days = sorted(r[0] for r in facts.select(F.to_date("created_at")).distinct().collect())
     stored = read_facts(spark, path, table)
-    changes = _once(spark, f"{journal}/{table}_changes", lambda: keyed_changes(stored, facts, FACT_KEY, values, upsert=True))
+    changes = build_once(spark, f"{journal}/{table}_changes", lambda: keyed_changes(stored, facts, FACT_KEY, values, upsert=True))
     upsert_facts(spark, facts, table, path)
     return changes, days
 
@@ -82,10 +73,10 @@ def _repair_mart(spark: SparkSession, mart: str, path: str, facts: dict[str, str
     """Rebuild ``days`` of one mart from the repaired facts; returns its changes."""
     _, columns, _ = MART_BUILDERS[mart]
     pushes, prs = (read_facts(spark, facts[table], table) for table in ("push_events", "pull_request_events"))
-    rows = _once(spark, f"{journal}/{mart}", lambda: build_days(mart, pushes, prs, days))
+    rows = build_once(spark, f"{journal}/{mart}", lambda: build_days(mart, pushes, prs, days))
     published = read_parquet(spark, path, TABLE_SCHEMAS[mart]).where(F.col("event_date").isin(*[F.lit(d) for d in days]))
     keys = MART_KEYS[mart]
-    changes = _once(spark, f"{journal}/{mart}_changes",
+    changes = build_once(spark, f"{journal}/{mart}_changes",
                     lambda: keyed_changes(published, rows, keys, [c for c in columns if c not in keys]))
     replace_partitions(spark, rows, path, columns, "event_date", days)
     return changes
@@ -104,11 +95,8 @@ def late_event_repair(spark: SparkSession, tables_dir: str, first: dt.datetime =
     marts = {mart: f"{folder}/{mart}" for mart in MART_BUILDERS}
     for mart, path in marts.items():
         ensure_mart(spark, mart, path, read_table(spark, tables_dir, f"dm_{mart}"))
-    number = 0
-    while table_exists(spark, f"{folder}/repairs/{number:06d}/report/_SUCCESS"):
-        number += 1
-    journal = f"{folder}/repairs/{number:06d}"
-    due = _once(spark, f"{journal}/due", lambda: late_events_missed_by_load(spark, tables_dir, first, last)).collect()
+    journal = open_journal(spark, f"{folder}/repairs")
+    due = build_once(spark, f"{journal}/due", lambda: late_events_missed_by_load(spark, tables_dir, first, last)).collect()
     docs, changes, days = read_event_docs(spark, tables_dir), {}, set()
     for table, path in facts.items():
         hours = [r["interval_start"] for r in due if r["fact_table"] == table]
@@ -120,7 +108,7 @@ def late_event_repair(spark: SparkSession, tables_dir: str, first: dt.datetime =
             changes[mart] = _repair_mart(spark, mart, path, facts, journal, sorted(days))
     if not changes:
         changes["push_events"] = spark.createDataFrame([], "event_date date, rows_added bigint, rows_changed bigint, rows_removed bigint")
-    return _once(spark, f"{journal}/report", lambda: union_padded(*[
+    return build_once(spark, f"{journal}/report", lambda: union_padded(*[
         found.select(F.lit(table).alias("table_name"), "event_date", "rows_added", "rows_changed", "rows_removed")
         for table, found in changes.items()]))
 

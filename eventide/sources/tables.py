@@ -137,6 +137,23 @@ def write_sorted(df: DataFrame, path: str, order_by: Sequence[str], files: int |
     parts.sortWithinPartitions(*order_by).write.mode("overwrite").parquet(path)
 
 
+def build_once(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The journal entry at ``path``, built and written unless an earlier run finished it."""
+    if not table_exists(spark, f"{path}/_SUCCESS"):
+        rows = build()
+        rows.write.mode("overwrite").parquet(path)
+        return read_parquet(spark, path, rows.schema)
+    return spark.read.parquet(path)
+
+
+def open_journal(spark: SparkSession, folder: str) -> str:
+    """The first numbered journal of ``folder`` that has no finished ``report`` yet."""
+    number = 0
+    while table_exists(spark, f"{folder}/{number:06d}/report/_SUCCESS"):
+        number += 1
+    return f"{folder}/{number:06d}"
+
+
 def enforce_contract(df: DataFrame, not_null: Sequence[str], unique: Sequence[str] | None = None,
                      table: str = "table") -> DataFrame:
     """Fail the job on a NULL in ``not_null`` or a repeated ``unique`` key.
@@ -252,6 +269,20 @@ def _publish_merged(spark: SparkSession, pending: str, path: str, schema: Struct
     _mark_published(spark, pending)
 
 
+def rewrite_partitions(spark: SparkSession, rows: DataFrame, path: str, partition_by: str, values: Sequence) -> None:
+    """Put ``rows``, derived from the partitions ``values`` of the table at ``path``, in their place.
+
+    The rows are written whole beside the table first, so a stop while publishing loses none:
+    ``finish_publishing`` completes it. Partitions left without rows are emptied.
+    """
+    pending = f"{path.rstrip('/')}_pending/{uuid.uuid4().hex[:12]}"
+    spark.createDataFrame([(value,) for value in values], StructType([rows.schema[partition_by]])) \
+        .write.parquet(f"{pending}/{REPLACED}")
+    write_partitioned(clustered(rows, partition_by), pending, rows.columns, partition_by)
+    _publish_merged(spark, pending, path, rows.schema, partition_by)
+    _remove_own_folder(spark, pending)
+
+
 def replace_partitions(spark: SparkSession, df: DataFrame, path: str, columns: Sequence[str],
                        partition_by: str, dates: Iterable | None = None) -> list:
     """Publish ``df`` in place of its partitions of the table at ``path``.

@@ -78,6 +78,7 @@ CASES = [
     ("repositories", "repository_engagement_mart", "REPOSITORY_ENGAGEMENT_SQL"),
     ("archive", "event_document_archive", "EVENT_DOCUMENT_ARCHIVE_SQL"),
     ("repair", "late_event_repair", "LATE_EVENT_REPAIR_SQL"),
+    ("erasure", "user_erasure", "USER_ERASURE_SQL"),
 ]
 
 STREAM_CASES = [
