@@ -33,6 +33,9 @@ MARGIN = 0.2
 #: Longs in a parity bitmap. It tells apart sets of up to a few thousand shingles; larger ones rest on the estimate.
 PARITY_LONGS = 32
 
+#: Pairs that one copy of a text is confirmed against; a text with more pairs is sent once for each part of them.
+PAIRS_PER_TEXT = 512
+
 _SKETCH = "doc_id long, n_shingles long, digest binary, bands array<long>, bits array<long>, parity array<long>"
 
 
@@ -109,10 +112,19 @@ def _confirmed(frames: Iterator[pd.DataFrame], width: int, percent: int) -> Iter
 
 
 def _linked(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) whose full shingle sets are similar enough."""
+    """The pairs (``a``, ``b``) whose full shingle sets are similar enough; ``pairs`` is a stored table.
+
+    The pairs of a much-paired ``b`` are dealt to several parts by ``a``, so they don't meet in one task.
+    """
+    crowded = pairs.groupBy("b").count().where(F.col("count") > PAIRS_PER_TEXT) \
+        .select("b", F.ceil(F.col("count") / PAIRS_PER_TEXT).alias("parts"))
+    part = F.when(F.col("parts").isNull(), F.lit(0)).otherwise(F.pmod(F.xxhash64("a"), "parts")).cast("int")
     left = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
-    right = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b").mapInPandas(
+    right = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")) \
+        .join(pairs.select("b").distinct(), "b", "left_semi").join(crowded, "b", "left") \
+        .withColumn("part", F.explode(F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)).cast("int") - 1))).drop("parts")
+    dealt = pairs.join(crowded.hint("rebalance"), "b", "left").select("a", "b", part.alias("part"))
+    return dealt.join(left, "a").join(right, ["b", "part"]).select("a", "b", "text_a", "text_b").mapInPandas(
         partial(_confirmed, width=width, percent=percent), "a long, b long")
 
 
@@ -153,7 +165,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataF
     similar = _may_link(percent)
 
     def confirm(pairs: DataFrame, name: str) -> DataFrame:
-        _linked(pairs, texts, width, percent).write.parquet(f"{folder}/links-{name}")
+        pairs.write.parquet(f"{folder}/pairs-{name}")
+        _linked(spark.read.parquet(f"{folder}/pairs-{name}"), texts, width, percent).write.parquet(f"{folder}/links-{name}")
         return spark.read.parquet(f"{folder}/links-{name}")
 
     def placed(links: DataFrame) -> DataFrame:

@@ -16,12 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm.shingles import mix, text_groups, word_hashes
+from eventide.session import run_folder
 from eventide.sources import read_table
 
 #: Words in a passage.
 PASSAGE = 64
-#: Labelled documents, and evenly spread passages of each, that training uses at most.
-TRAINING_DOCS, TRAINING_PASSAGES = 4000, 24
+#: Training uses at most this many labelled documents, each whole, and at most this many passages of them in all.
+TRAINING_DOCS, TRAINING_PASSAGES = 4000, 300_000
 #: A document is accepted from this score on.
 ACCEPTED = 0.3
 
@@ -61,8 +62,11 @@ def passage_features(texts) -> Iterator[np.ndarray]:
         codes = _CLASS[np.frombuffer(data, np.uint8)]
         pairs = _PAIR_FEATURE[codes[:-1] * _CLASSES + codes[1:]]
         begin = starts[opens]
-        of_byte = np.searchsorted(begin, np.arange(len(pairs)), side="right") - 1
-        inside = of_byte >= 0
+        place = np.arange(len(pairs))
+        of_byte = np.searchsorted(begin, place, side="right") - 1
+        # a passage ends with its text; the last entry is for bytes before any word
+        stop = np.append(offsets[np.searchsorted(offsets, begin, side="right")] - 2, 0)
+        inside = place < stop[of_byte]
         found = np.bincount(of_byte[inside] * _PAIRS + pairs[inside], minlength=n * _PAIRS)[:n * _PAIRS]
         features = np.zeros((n, FEATURES), np.float32)
         if n:
@@ -139,11 +143,9 @@ def fit(bags: list[np.ndarray], labels: np.ndarray, epochs: int = 30, batch: int
 
 def _bags(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for frame in frames:
-        rows = []
-        for bag in passage_features(frame["text"]):
-            chosen = np.unique(np.linspace(0, len(bag) - 1, min(len(bag), TRAINING_PASSAGES)).astype(int))
-            rows.append(bag[chosen].astype(np.float16).tobytes())
-        yield pd.DataFrame({"doc_id": frame["doc_id"], "quality": frame["quality"], "bag": rows})
+        bags = list(passage_features(frame["text"]))
+        yield pd.DataFrame({"doc_id": frame["doc_id"], "quality": frame["quality"], "passages": [len(bag) for bag in bags],
+                            "bag": [bag.astype(np.float16).tobytes() for bag in bags]})
 
 
 def held_out(doc_id: str = "doc_id"):
@@ -154,15 +156,29 @@ def held_out(doc_id: str = "doc_id"):
 def train_quality(docs: DataFrame, labels: DataFrame) -> dict | None:
     """Fit on up to ``TRAINING_DOCS`` labelled documents that aren't held out, chosen by hash of the id.
 
-    Rows with a null id or label are ignored. Returns None if no document is labelled.
+    A document enters with all its passages, or not at all where those chosen before it leave too little of
+    ``TRAINING_PASSAGES``. Of different texts under one id, one is used. Rows with a null id or label are ignored.
+    Returns None if no document is labelled.
     """
     usable = labels.where("doc_id is not null and quality in (0, 1)").where(~held_out())
-    chosen = usable.select("doc_id", "quality").orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(TRAINING_DOCS)
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id") \
-        .mapInPandas(_bags, "doc_id long, quality int, bag binary").collect()
-    if not rows:
+    order = [F.xxhash64("doc_id"), "doc_id", "quality"]
+    chosen = usable.select("doc_id", "quality").distinct().orderBy(*order).limit(TRAINING_DOCS)
+    folder = run_folder(docs.sparkSession, "quality")
+    docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id") \
+        .mapInPandas(_bags, "doc_id long, quality int, passages long, bag binary") \
+        .groupBy("doc_id", "quality").agg(F.min(F.struct("passages", "bag")).alias("own")).select("doc_id", "quality", "own.*") \
+        .write.parquet(folder)
+    found = docs.sparkSession.read.parquet(folder)
+    left, fitting = TRAINING_PASSAGES, []
+    for row in found.select("doc_id", "quality", "passages").orderBy(*order).collect():  # TRAINING_DOCS rows at most
+        if row["passages"] <= left:
+            left -= row["passages"]
+            fitting.append((row["doc_id"], row["quality"]))
+    if not fitting:
         return None
-    rows.sort(key=lambda r: (r["doc_id"], r["quality"], r["bag"]))
+    fitting = docs.sparkSession.createDataFrame(fitting, "doc_id long, quality int")
+    rows = found.join(F.broadcast(fitting), ["doc_id", "quality"]).select("doc_id", "quality", "bag").collect()
+    rows.sort(key=lambda r: (r["doc_id"], r["quality"]))
     bags = [np.frombuffer(r["bag"], np.float16).reshape(-1, FEATURES).astype(np.float32) for r in rows]
     return fit(bags, np.array([r["quality"] for r in rows], np.float32))
 

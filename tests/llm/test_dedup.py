@@ -10,6 +10,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
+from eventide.llm import near_dedup
 from eventide.llm.components import connected_components
 from eventide.llm.exact_dedup import EXACT_DUPLICATES_SQL, exact_duplicates, misra_gries
 from eventide.llm.line_dedup import remove_repeated_windows
@@ -41,7 +42,8 @@ def test_near_duplicates_equal_brute_force(documents, texts):
     assert len(set(group)) < len(group) - 6
 
 
-def test_large_group_of_copies_around_the_limit(spark):
+def test_large_group_of_copies_around_the_limit(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "PAIRS_PER_TEXT", 7)  # so that the pairs of one text are dealt to many parts
     rng = random.Random(8)
     words = sentence(rng, 150).split()
     edited = [" ".join(f"new{rng.random()}" if rng.random() < share else w for w in words)

@@ -12,9 +12,10 @@ import pytest
 import tiktoken
 
 import corpus_pipeline
+from eventide.llm import quality
 from eventide.llm.byte_bpe import PATTERN, RANKS_FILE, ByteBpe, decode_documents, encode_documents, token_digests
 from eventide.llm.mixing import balance, mix_sources, source_targets
-from eventide.llm.quality import document_quality, held_out, score_quality, train_quality
+from eventide.llm.quality import document_quality, held_out, passage_features, score_quality, train_quality
 
 
 @pytest.fixture(scope="module")
@@ -69,6 +70,31 @@ def test_quality_without_labels_and_with_odd_texts(spark, documents, no_document
     assert score_quality(no_documents, model).count() == 0
 
 
+def test_features_do_not_depend_on_neighbours(texts):
+    alone = [next(passage_features([text])) for text in texts]
+    for order in (range(len(texts)), range(len(texts))[::-1]):
+        together = passage_features([texts[i] for i in order])
+        assert all(np.array_equal(found, alone[i]) for i, found in zip(order, together, strict=True))
+
+
+def test_training_takes_documents_whole(spark, monkeypatch):
+    texts = [(i, ("plain words here " if i % 2 else "Odd, (words); here! ") * (60 + i)) for i in range(8)]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(10)] * 2, "doc_id long, quality int")
+    long_text = (9, "end. " * 64 * 40)
+
+    def model(*more):
+        return train_quality(spark.createDataFrame([*texts, *more], "doc_id long, text string"), labels)
+
+    def same(a, b):
+        return all(np.array_equal(a[name], b[name]) for name in a)
+
+    without = model()
+    assert not same(model(long_text), model((9, long_text[1] + "Another (last) passage")))
+    assert same(model(long_text, long_text), model(long_text))
+    monkeypatch.setattr(quality, "TRAINING_PASSAGES", 39)
+    assert same(model(long_text), without)  # it has 40 passages, so it stays out
+
+
 def test_targets_share_excess_again():
     assert source_targets([100, 10, 90], [1, 2, 3]) == pytest.approx([42.5, 30, 127.5])
     assert source_targets([0, 0], [1, 2]) == [0, 0]
