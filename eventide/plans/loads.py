@@ -20,6 +20,7 @@ in.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import logging
 import uuid
 from collections.abc import Sequence
@@ -27,7 +28,7 @@ from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions import (
@@ -58,11 +59,17 @@ from eventide.schemas import (
 from eventide.session import job_folder, run_folder
 from eventide.sources import read_event_docs, read_table
 from eventide.sources.tables import (
+    close_swaps,
     enforce_contract,
     ensure_table,
+    finish_publishing,
     partition_columns,
     read_parquet,
+    swap_partition,
+    swaps_folder,
+    table_exists,
     upsert_by_key,
+    write_text,
 )
 
 ONE_HOUR = dt.timedelta(hours=1)
@@ -242,12 +249,12 @@ def stage_hours(spark: SparkSession, docs: DataFrame, table: str, work: str, hou
 
 
 def start_fact_tables(spark: SparkSession, tables_dir: str, folder: str,
-                  tables: Sequence[str]) -> dict[str, str]:
+                      tables: Sequence[str], granularity: str = "day") -> dict[str, str]:
     paths = {}
     for table in tables:
         paths[table] = fact_path(folder, table)
         ensure_fact_table(spark, table, paths[table],
-                          read_table(spark, tables_dir, FACT_TABLES[table].stored))
+                          read_table(spark, tables_dir, FACT_TABLES[table].stored), granularity)
     return paths
 
 
@@ -385,53 +392,14 @@ def sequential_hourly_replay(spark: SparkSession, tables_dir: str,
                              target: str | None = None) -> DataFrame:
     """State of both fact tables after each hour of a replay of the hourly loads.
 
-    With a ``target`` folder the tables last there and are written after every hour; a replay
-    that was stopped goes on after the last hour it finished (see ``replay_hours``).
-
-    Without one, nobody can read the tables between two hours, so the hours are loaded in one
-    pass (see ``load_hours``), which leaves the same tables; the row count after each
-    hour is the stored keys plus the new keys first loaded by that hour or an
-    earlier one, as a running sum over the hours.
+    Both tables are written after every hour (see ``replay_hours``). With a ``target`` folder they last
+    there, and a replay that was stopped goes on after the last hour it finished.
     """
-    if target:
-        paths = start_fact_tables(spark, tables_dir, target.rstrip("/"), list(FACT_TABLES))
-        report = replay_hours(spark, read_event_docs(spark, tables_dir), paths, hours_between(first, last),
-                              f"{target.rstrip('/')}/replay_progress")
-        return report.where(F.col("interval_start").between(ntz(first), ntz(last)))
-    folder = run_folder(spark, "sequential_hourly_replay")
-    paths = start_fact_tables(spark, tables_dir, folder, list(FACT_TABLES))
-    docs = read_event_docs(spark, tables_dir)
-    hours = hours_between(first, last)
-    per_table = {}
-    for table, path in paths.items():
-        stored_keys = read_table(spark, tables_dir, FACT_TABLES[table].stored).select(*FACT_KEY)
-        report = load_hours(spark, docs, table, path, folder, hours)
-        staged = spark.read.parquet(f"{folder}/{table}_batch_rows")
-        loaded_hours = report.where("status = 'loaded'").select(F.col("interval_start")
-                                                                .alias("_hour"))
-        first_loads = (
-            staged.where(~F.col("_broken")).join(loaded_hours, "_hour", "left_semi")
-            .groupBy(*FACT_KEY).agg(F.min("_hour").alias("interval_start"))
-            .join(stored_keys, FACT_KEY, "left_anti")
-            .groupBy("interval_start").agg(F.count(F.lit(1)).alias("_new"))
-        )
-        running = Window.orderBy("interval_start").rowsBetween(Window.unboundedPreceding,
-                                                               Window.currentRow)
-        stored_rows = stored_keys.count()
-        per_table[table] = (
-            report.join(first_loads, "interval_start", "left")
-            .select(
-                "interval_start", "status",
-                (F.lit(stored_rows) + F.sum(F.coalesce("_new", F.lit(0))).over(running))
-                .cast("long").alias("rows"),
-            )
-        )
-    push = per_table["push_events"].select(
-        "interval_start", F.col("status").alias("push_status"), F.col("rows").alias("push_rows"))
-    prs = per_table["pull_request_events"].select(
-        "interval_start", F.col("status").alias("pr_status"), F.col("rows").alias("pr_rows"))
-    return push.join(prs, "interval_start").select(
-        "interval_start", "push_status", "pr_status", "push_rows", "pr_rows")
+    folder = job_folder(spark, "sequential_hourly_replay", target)
+    paths = start_fact_tables(spark, tables_dir, folder, list(FACT_TABLES), "hour")
+    report = replay_hours(spark, read_event_docs(spark, tables_dir), paths, hours_between(first, last),
+                          f"{folder}/replayed_hours")
+    return report.where(F.col("interval_start").between(ntz(first), ntz(last)))
 
 
 def event_backfill_full(spark: SparkSession, tables_dir: str,
@@ -705,38 +673,101 @@ FROM ({sides["push"]}) p JOIN ({sides["pr"]}) r ON p.h = r.h
 SEQUENTIAL_HOURLY_REPLAY_SQL = _replay_sql()
 
 
+#: Facts of one hour that a replay writes to one file, about.
+ROWS_PER_FILE = 4_000_000
 REPLAY_PROGRESS_SCHEMA = (
     "interval_start timestamp_ntz, push_status string, pr_status string, push_rows bigint, "
     "pr_rows bigint"
 )
 
 
+@dataclass(frozen=True)
+class HourlyVersions:
+    """What each hour of a replay leaves in one fact table, written beside it in ``folder``."""
+
+    folder: str
+    partition: str
+    status: dict[dt.datetime, str]
+    #: Rows of every partition that an hour touches, once that hour is loaded.
+    touched: dict[str, dict[str, int]]
+    #: Rows of every partition before the first hour.
+    stored: dict[str, int]
+
+
+def _hour_name(hour: dt.datetime) -> str:
+    return f"{hour:%Y-%m-%dT%H}"
+
+
+def stage_versions(spark: SparkSession, docs: DataFrame, table: str, path: str,
+                   hours: Sequence[dt.datetime]) -> HourlyVersions:
+    """Write, in one pass over ``docs``, each touched partition as it will be after each of the hours.
+
+    An hour touches its own partition and, by a time exactly on the next hour, that hour's. So in a table
+    with hour partitions a fact is written twice at most; with day partitions, up to 25 times.
+    """
+    spec, partition, folder = FACT_TABLES[table], fact_partition(spark, path), swaps_folder(path)
+    report, good = stage_hours(spark, docs, table, f"{folder}/batch", hours)
+    loaded = with_partition(good.select("_hour", *spec.columns, "seq"), partition)
+    schema = loaded.drop("_hour").schema
+    finish_publishing(spark, path, schema, partition)
+    facts = read_parquet(spark, path, schema)
+    # at most two partitions an hour, or the day and the next: small enough to broadcast
+    versions = loaded.select(F.date_format("_hour", "yyyy-MM-dd'T'HH").alias("load_hour"),
+                             F.col("_hour").alias("_until"), partition).distinct()
+    rows = facts.withColumn("_hour", F.lit(None).cast("timestamp_ntz")).unionByName(loaded) \
+        .join(F.broadcast(versions), partition).where("_hour is null or _hour <= _until") \
+        .withColumn("_seq", F.col("seq"))
+    merged = latest_per_key(rows, ["load_hour", partition, *FACT_KEY], ["_hour", "_seq"],
+                            [c for c in (*spec.columns, "seq") if c not in FACT_KEY])
+    # A task writes the folders of about eight hours; an hour with many rows is dealt to several tasks.
+    outcomes = report.select("interval_start", "status", "batch_docs").collect()
+    parts = 1 + max(r["batch_docs"] for r in outcomes) // ROWS_PER_FILE
+    merged.select(*spec.columns, "seq", "load_hour", partition) \
+        .repartition(1 + len(hours) * parts // 8, "load_hour", partition, F.pmod(F.xxhash64(*FACT_KEY), F.lit(parts))) \
+        .write.partitionBy("load_hour", partition).parquet(f"{folder}/versions")
+    written = read_parquet(spark, f"{folder}/versions", merged.schema)
+    touched: dict[str, dict[str, int]] = {}
+    for hour, value, count in written.groupBy("load_hour", partition).count().collect():
+        touched.setdefault(hour, {})[str(value)] = count
+    return HourlyVersions(folder, partition, {r["interval_start"]: r["status"] for r in outcomes}, touched,
+                          {str(value): count for value, count in facts.groupBy(partition).count().collect()})
+
+
 def replay_hours(spark: SparkSession, docs: DataFrame, paths: dict[str, str],
                  hours: Sequence[dt.datetime], progress_path: str) -> DataFrame:
     """Load hours strictly one after another, writing both fact tables after each hour.
 
-    For callers that need every intermediate state (for example to publish
-    after each hour). Each finished hour appends one row to the progress
-    table at ``progress_path``; a rerun skips the hours already recorded, so a
-    stopped replay resumes after the last finished hour. An hour interrupted
-    before its progress row is simply loaded again, which upserts cannot
-    double. ``paths`` maps ``push_events`` and ``pull_request_events`` to
-    their tables. Returns the progress table.
+    What every hour leaves in the partitions it touches is worked out in one pass (see ``stage_versions``).
+    Then each hour in turn moves its partitions into the tables, which takes no Spark job, and adds one
+    row to the progress table at ``progress_path``, a folder of JSON files. A rerun skips the hours recorded
+    there and works out the others anew from the tables as they are, so a stopped replay
+    goes on after its last finished hour; an hour that was interrupted is loaded again, which changes
+    nothing twice. Replaced partitions stay beside their table, under ``<table>_swaps``, until its owner
+    removes them. ``paths`` maps ``push_events`` and ``pull_request_events`` to their tables. Returns the
+    progress table.
     """
-    from eventide.sources.tables import table_exists
-
-    done = set()
-    if table_exists(spark, progress_path):
-        done = {r[0] for r in read_parquet(spark, progress_path, REPLAY_PROGRESS_SCHEMA)
-                .select("interval_start").collect()}
-    for hour in sorted(set(hours) - done):
-        statuses = {table: load_hour(spark, docs, table, path, hour)[0]
-                    for table, path in paths.items()}
-        rows = {table: read_facts(spark, path, table).count()
-                for table, path in paths.items()}
-        spark.createDataFrame(
-            [(hour, statuses["push_events"], statuses["pull_request_events"],
-              rows["push_events"], rows["pull_request_events"])],
-            REPLAY_PROGRESS_SCHEMA,
-        ).write.mode("append").parquet(progress_path)
-    return read_parquet(spark, progress_path, REPLAY_PROGRESS_SCHEMA)
+    def progress() -> DataFrame:
+        if not table_exists(spark, progress_path):
+            return spark.createDataFrame([], REPLAY_PROGRESS_SCHEMA)
+        return spark.read.schema(REPLAY_PROGRESS_SCHEMA).json(progress_path)
+
+    pending = sorted(set(hours) - {r[0] for r in progress().select("interval_start").collect()})
+    if not pending:
+        return progress()
+    staged = {table: stage_versions(spark, docs, table, path, pending) for table, path in paths.items()}
+    rows = {table: dict(versions.stored) for table, versions in staged.items()}
+    totals = {table: sum(counts.values()) for table, counts in rows.items()}
+    for hour in pending:
+        name = _hour_name(hour)
+        for table, versions in staged.items():
+            for value, count in sorted(versions.touched.get(name, {}).items()):
+                swap_partition(spark, versions.folder, f"load_hour={name}", f"{versions.partition}={value}", paths[table])
+                totals[table] += count - rows[table].get(value, 0)
+                rows[table][value] = count
+        write_text(spark, f"{progress_path}/{name}.json", json.dumps({
+            "interval_start": hour.isoformat(),
+            "push_status": staged["push_events"].status[hour], "pr_status": staged["pull_request_events"].status[hour],
+            "push_rows": totals["push_events"], "pr_rows": totals["pull_request_events"]}))
+    for versions in staged.values():
+        close_swaps(spark, versions.folder)
+    return progress()

@@ -7,6 +7,8 @@ built from Spark's file commit protocol:
   partitions are first written whole to a folder beside the table and published
   from there. If a run stops while publishing, the next upsert publishes them
   again before it starts, so no stored row is lost.
+* ``swap_partition`` moves a finished partition folder into the table without a Spark job. If a run stops
+  between its two moves, the next upsert or replay moves the new folder in.
 * ``replace_partitions`` publishes staged partitions with dynamic partition
   overwrite, so a failed write leaves the old partitions readable, and clears
   requested partitions that came out empty with a static partition overwrite.
@@ -191,6 +193,16 @@ def _remove_own_folder(spark: SparkSession, path: str) -> None:
         pass
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write one small file, such as a line of a progress table, where Spark can read it."""
+    hadoop_path, fs = _hadoop_path(spark, path)
+    out = fs.create(hadoop_path, True)
+    try:
+        out.write(bytearray(text.encode()))
+    finally:
+        out.close()
+
+
 def _partition_literal(value) -> str:
     if value is None:
         return "NULL"
@@ -241,11 +253,63 @@ def _mark_published(spark: SparkSession, pending: str) -> None:
     fs.create(hadoop_path, True).close()
 
 
+def _move(fs, source, target) -> None:
+    if not fs.rename(source, target):
+        raise OSError(f"could not move {source} to {target}")
+
+
+def swaps_folder(path: str) -> str:
+    """A new folder beside the table at ``path`` for partitions to be moved in by ``swap_partition``."""
+    return f"{path.rstrip('/')}_swaps/{uuid.uuid4().hex[:12]}"
+
+
+def swap_partition(spark: SparkSession, swaps: str, step: str, partition: str, path: str) -> None:
+    """Move ``versions/step/partition`` of the folder ``swaps`` into the table at ``path``.
+
+    The partition's earlier folder moves to ``replaced/step`` in ``swaps``. A version that has been moved
+    in already is left alone, so a swap may be repeated.
+    """
+    to_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    version = to_path(f"{swaps}/versions/{step}/{partition}")
+    fs = version.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(version):
+        return
+    current = to_path(f"{path.rstrip('/')}/{partition}")
+    if fs.exists(current):
+        aside = to_path(f"{swaps}/replaced/{step}")
+        fs.mkdirs(aside)
+        _move(fs, current, to_path(aside, partition))
+    _move(fs, version, current)
+
+
+def close_swaps(spark: SparkSession, swaps: str) -> None:
+    """Mark all swaps of a folder as done and remove what was staged for them; replaced partitions stay."""
+    _mark_published(spark, swaps)
+    _remove_own_folder(spark, f"{swaps}/batch")
+    _remove_own_folder(spark, f"{swaps}/versions")
+
+
+def finish_swaps(spark: SparkSession, path: str) -> None:
+    """Move in the partition whose earlier folder a stopped run had only moved out."""
+    folder, fs = _hadoop_path(spark, f"{path.rstrip('/')}_swaps")
+    if not fs.exists(folder):
+        return
+    for run in fs.listStatus(folder):
+        swaps = run.getPath().toString()
+        if table_exists(spark, f"{swaps}/{PUBLISHED}"):
+            continue
+        replaced, _ = _hadoop_path(spark, f"{swaps}/replaced/*/*")
+        for old in fs.globStatus(replaced) or []:
+            swap_partition(spark, swaps, old.getPath().getParent().getName(), old.getPath().getName(), path)
+        _mark_published(spark, swaps)
+
+
 def finish_publishing(spark: SparkSession, path: str, schema: StructType, partition_by: str) -> int:
     """Publish merged partitions that a stopped run left written but not fully published.
 
     Returns how many such folders there were. They are marked, not removed.
     """
+    finish_swaps(spark, path)
     hadoop_path, fs = _hadoop_path(spark, f"{path.rstrip('/')}_pending")
     if not fs.exists(hadoop_path):
         return 0

@@ -83,26 +83,36 @@ def test_backfill_reports_failed_hours_in_its_target(spark, part_files, tmp_path
     assert report.count() == 4 and "status" in report.columns
 
 
-def test_stopped_replay_goes_on_after_its_last_hour(spark, part_files, tmp_path, monkeypatch):
+@pytest.mark.parametrize("moves", [5, 6, 7])
+def test_stopped_replay_goes_on_after_its_last_hour(spark, part_files, tmp_path, monkeypatch, moves):
     from eventide.plans import loads
+    from eventide.sources import tables
 
-    load, loaded = loads.load_hour, []
+    move, moved, staged, stage = tables._move, [], [], loads.stage_versions
 
-    def stopping(spark, docs, table, path, start):
-        if len(loaded) == 5:  # within the third hour
-            loaded.append(None)
+    def stopping(*args):
+        if len(moved) == moves:  # between two tables, or with a partition moved out and none in its place
+            moved.append(None)
             raise RuntimeError("made-up stop")
-        loaded.append(start)
-        return load(spark, docs, table, path, start)
+        moved.append(args)
+        move(*args)
 
-    monkeypatch.setattr(loads, "load_hour", stopping)
+    def noting(spark, docs, table, path, hours):
+        staged.append(hours)
+        return stage(spark, docs, table, path, hours)
+
+    monkeypatch.setattr(tables, "_move", stopping)
+    monkeypatch.setattr(loads, "stage_versions", noting)
     first = dt.datetime(2015, 1, 12, 9)
-    span = first, first + dt.timedelta(hours=3)
+    span = first, first + dt.timedelta(hours=7)
     with pytest.raises(RuntimeError):
         sequential_hourly_replay(spark, part_files, *span, f"{tmp_path}/t")
+    finished = spark.read.json(f"{tmp_path}/t/replayed_hours").count()
     found = rows(sequential_hourly_replay(spark, part_files, *span, f"{tmp_path}/t"))
-    assert min(loaded[6:]) == first + dt.timedelta(hours=2)
-    assert found == rows(sequential_hourly_replay(spark, part_files, *span)) and len(found) == 4
+    assert 0 < finished < 8 and staged[-1][0] == first + dt.timedelta(hours=finished)
+    assert found == rows(sequential_hourly_replay(spark, part_files, *span)) and len(found) == 8
+    whole = push_events_backfill(spark, part_files, *span)
+    assert rows(read_facts(spark, f"{tmp_path}/t/push_events", "push_events").select(*whole.columns)) == rows(whole)
 
 
 def test_older_document_in_a_later_batch_loses(spark, tmp_path):
