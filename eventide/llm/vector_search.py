@@ -1,12 +1,16 @@
 """Approximate nearest neighbours by inner product, over one robustly pruned directed graph per shard.
 
-Vectors are dealt to shards of bounded size. In a shard, points are added in batches: a greedy beam search over the graph so far
-proposes neighbours, and pruning keeps those that no closer kept neighbour already leads to. Queries then run a beam search in every
-shard. One added coordinate turns the largest inner product into the smallest distance.
+Vectors are dealt to shards that grow with the square root of the table, up to a bound. In a shard, points are added in batches: a
+greedy beam search over the graph so far proposes neighbours, and pruning keeps those that no closer kept neighbour already leads to.
+Queries then run a beam search in every shard: a task reads a shard's graph once, and the queries stream past it. One added
+coordinate turns the largest inner product into the smallest distance.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -15,8 +19,8 @@ from pyspark.sql import functions as F
 from eventide.session import run_folder
 from eventide.sources import read_table
 
-#: Vectors in a shard, and queries searched with it in one task, at most about this many.
-SHARD, QUERIES = 8192, 4096
+#: Vectors in a shard: about the root of the table's rows times the first number, and about the second at most.
+SHARD_GROWTH, LARGEST_SHARD = 2048, 32768
 #: Edges of a node; width of the beam when building and when searching; how much longer a detour may be to prune an edge.
 EDGES, BUILD_BEAM, SEARCH_BEAM, RELAX = 32, 64, 96, 1.2
 
@@ -141,26 +145,49 @@ def _raised(vectors: np.ndarray) -> np.ndarray:
     return np.column_stack((vectors, np.sqrt(squares.max() - squares))).astype(np.float32)
 
 
-def _search_shard(index: pd.DataFrame, queries: pd.DataFrame, k: int) -> pd.DataFrame:
-    columns = ["query_id", "vec_id", "score"]
-    if not len(index) or not len(queries):
-        return pd.DataFrame({c: [] for c in columns}).astype({"query_id": "int64", "vec_id": "int64"})
-    index = index.sort_values("node")
-    vectors, asked = np.stack(index["embedding"]), np.stack(queries["embedding"])
-    edges, start = np.stack(index["edges"]), int(index["start"].to_numpy().argmax())
-    ids, points, own = index["ids"].tolist(), _raised(vectors), queries["vec_id"].to_numpy()
-    out = []
-    for at in range(0, len(asked), _BATCH):
-        part = asked[at:at + _BATCH]
-        met = beam_search(points, edges, start, np.column_stack((part, np.zeros(len(part), np.float32))),
-                          max(SEARCH_BEAM, 2 * k))
-        scores = np.zeros(met.shape)
-        for d in range(vectors.shape[1]):  # in order, so that equal vectors have equal scores everywhere
-            scores += vectors[met, d].astype(np.float64) * part[:, d, None].astype(np.float64)
-        for query, nodes, values in zip(own[at:at + _BATCH], met, scores):
-            found = [(-v, i) for node, v in zip(nodes, values) if node >= 0 for i in ids[node][:k + 1] if i != query]
-            out += [(query, i, -v) for v, i in sorted(found)[:k]]
-    return pd.DataFrame(out, columns=columns)
+_ROW = ("shard", "block", "node", "embedding", "ids", "edges", "start")
+_FOUND = "query_id long, vec_id long, score double"
+
+
+class _Shard:
+    """A shard's graph in memory, made from its index rows in the order of their nodes."""
+
+    def __init__(self, index: pd.DataFrame):
+        self.vectors, self.edges = np.stack(index["embedding"]), np.stack(index["edges"])
+        self.ids, self.start = index["ids"].tolist(), int(index["start"].to_numpy(bool).argmax())
+        self.points = _raised(self.vectors)
+
+    def search(self, queries: pd.DataFrame, k: int) -> pd.DataFrame:
+        """The ``k`` nearest vectors met for each query, other than its own row."""
+        asked, own, out = np.stack(queries["embedding"]), [i[0] for i in queries["ids"]], []
+        for at in range(0, len(asked), _BATCH):
+            part = asked[at:at + _BATCH]
+            met = beam_search(self.points, self.edges, self.start, np.column_stack((part, np.zeros(len(part), np.float32))),
+                              max(SEARCH_BEAM, 2 * k))
+            scores = np.zeros(met.shape)
+            for d in range(part.shape[1]):  # in order, so that equal vectors have equal scores everywhere
+                scores += self.vectors[met, d].astype(np.float64) * part[:, d, None].astype(np.float64)
+            for query, nodes, values in zip(own[at:at + _BATCH], met, scores):
+                found = [(-v, i) for node, v in zip(nodes, values) if node >= 0 for i in self.ids[node][:k + 1] if i != query]
+                out += [(query, i, -v) for v, i in sorted(found)[:k]]
+        return pd.DataFrame(out, columns=["query_id", "vec_id", "score"]).astype(
+            {"query_id": "int64", "vec_id": "int64", "score": "float64"})
+
+
+def _search(frames: Iterator[pd.DataFrame], k: int) -> Iterator[pd.DataFrame]:
+    """Search shards in rows sorted by shard and block, where a shard's index comes before its queries (without a node)."""
+    place, index, shard = None, [], None
+    for frame in frames:
+        for key, rows in frame.groupby(["shard", "block"]):
+            if key != place:
+                place, index, shard = key, [], None
+            asked = rows["node"].isna()
+            if not asked.all():
+                index.append(rows[~asked])
+            if asked.any():
+                if shard is None:
+                    shard, index = _Shard(pd.concat(index)), []
+                yield shard.search(rows[asked], k)
 
 
 def _usable(vector: str) -> Column:
@@ -177,7 +204,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20) -> Dat
     non-finite component, vectors of another length than most, and null ids take no part. Of rows repeated under
     one id, the smallest vector counts. An empty table gives an empty result.
 
-    Memory per task is bounded by ``SHARD`` vectors and ``QUERIES`` queries. Equal vectors share a node of the graph.
+    Memory per task is bounded by ``LARGEST_SHARD`` vectors; queries stream past them. A shard is sent once for every as many queries as
+    it has vectors, so copies of the index never outweigh the queries. Equal vectors share a node of the graph.
     """
     spark, folder = vectors.sparkSession, run_folder(vectors.sparkSession, "vectors")
     usable = vectors.select("vec_id", F.col("embedding").cast("array<float>").alias("embedding"), is_query.alias("asked")) \
@@ -185,7 +213,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20) -> Dat
     sizes = usable.groupBy(F.size("embedding").alias("length")).agg(
         F.count("*").alias("n"), F.count_if("asked").alias("asked")).orderBy(F.desc("n"), "length").first()
     length, n, asked = sizes or (0, 1, 0)
-    shards, blocks = -(-n // SHARD), max(1, -(-asked // QUERIES))
+    size = min(LARGEST_SHARD, math.isqrt(SHARD_GROWTH * n) + 1)
+    shards, blocks = -(-n // size), max(1, -(-asked // size))
     # one row per id, the same for the index and the queries
     usable = usable.where(F.size("embedding") == length).groupBy("vec_id").agg(
         F.min("embedding").alias("embedding"), F.max("asked").alias("asked"))
@@ -196,14 +225,11 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20) -> Dat
     index = spark.read.parquet(folder).withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
     every_shard = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long")))
     queries = usable.where("asked").select(
-        "vec_id", "embedding", F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(blocks)).cast("int").alias("block"),
-        every_shard.alias("shard"))
-
-    def search(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        return _search_shard(left, right, k)
-
-    found = index.groupBy("shard", "block").cogroup(queries.groupBy("shard", "block")).applyInPandas(
-        search, "query_id long, vec_id long, score double").dropDuplicates(["query_id", "vec_id"])
+        every_shard.alias("shard"), F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(blocks)).cast("int").alias("block"),
+        "embedding", F.array("vec_id").alias("ids"))
+    found = index.unionByName(queries, allowMissingColumns=True).select(*_ROW) \
+        .repartition(shards * blocks, "shard", "block").sortWithinPartitions("shard", "block", F.asc_nulls_last("node")) \
+        .mapInPandas(lambda frames: _search(frames, k), _FOUND)
     nearest = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= k) \
         .select("query_id", "rank", "vec_id", "score")
