@@ -218,8 +218,9 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20) -> Dat
     # one row per id, the same for the index and the queries
     usable = usable.where(F.size("embedding") == length).groupBy("vec_id").agg(
         F.min("embedding").alias("embedding"), F.max("asked").alias("asked"))
+    # Shards are few bytes but long work: more partitions than shards keep most of them in tasks of their own.
     index = usable.select("vec_id", "embedding", F.pmod(F.xxhash64("vec_id"), F.lit(shards)).alias("shard")) \
-        .groupBy("shard").applyInPandas(_index_shard, "shard long, node int, embedding array<float>, ids array<long>, "
+        .repartition(4 * shards, "shard").groupBy("shard").applyInPandas(_index_shard, "shard long, node int, embedding array<float>, ids array<long>, "
                                                       "edges array<int>, start boolean")
     index.write.parquet(folder)
     index = spark.read.parquet(folder).withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
@@ -228,7 +229,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20) -> Dat
         every_shard.alias("shard"), F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(blocks)).cast("int").alias("block"),
         "embedding", F.array("vec_id").alias("ids"))
     found = index.unionByName(queries, allowMissingColumns=True).select(*_ROW) \
-        .repartition(shards * blocks, "shard", "block").sortWithinPartitions("shard", "block", F.asc_nulls_last("node")) \
+        .repartition(4 * shards * blocks, "shard", "block").sortWithinPartitions("shard", "block", F.asc_nulls_last("node")) \
         .mapInPandas(lambda frames: _search(frames, k), _FOUND)
     nearest = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= k) \
