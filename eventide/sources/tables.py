@@ -3,7 +3,7 @@
 Parquet has no MERGE, key constraints or transactions, so the guarantees are
 built from Spark's file commit protocol:
 
-* ``upsert_by_key`` rewrites only the partitions a batch touches. The merged
+* ``upsert_by_key`` rewrites only the partitions a batch touches. If these hold rows, the merged
   partitions are first written whole to a folder beside the table and published
   from there. If a run stops while publishing, the next upsert publishes them
   again before it starts, so no stored row is lost.
@@ -34,6 +34,8 @@ from eventide.operators import latest_per_key
 PUBLISHED = "_PUBLISHED"
 #: Beside merged partitions, the list of partitions that they replace.
 REPLACED = "_replaced"
+#: About so many rows of one partition are merged by a task, which writes them as one file.
+ROWS_PER_FILE = 250_000
 
 
 def _hadoop_path(spark: SparkSession, path: str):
@@ -400,6 +402,25 @@ def _clear_partitions(spark: SparkSession, like: DataFrame, path: str, columns:
         spark.catalog.dropTempView(source)
 
 
+def _latest_across_partitions(both: DataFrame, keys: Sequence[str], columns: Sequence[str], partition_by: str) -> DataFrame:
+    """The latest row of each key (by ``_newer``, then ``_batch``), whose rows may lie in several partitions.
+
+    Across partitions only keys, order and partition are compared, and each partition that a key leaves gets a mark.
+    Whole rows are shuffled once, to the task that writes them, and meet the marks there.
+    """
+    held = both.groupBy(*keys).agg(F.max(F.struct("_newer", "_batch", partition_by))[partition_by].alias("_latest"),
+                                   F.collect_set(F.struct(partition_by)).alias("_held")).where(F.size("_held") > 1)
+    marks = held.select(*keys, "_latest", F.explode("_held").alias("_held")).select(
+        *keys, "_latest", F.col(f"_held.{partition_by}").alias(partition_by), F.lit(1).alias("_left")) \
+        .where(~F.col(partition_by).eqNullSafe(F.col("_latest"))).drop("_latest")
+    largest = both.groupBy(partition_by).count().agg(F.max("count")).first()[0] or 1
+    files = F.lit(-(-largest // ROWS_PER_FILE))
+    dealt = both.withColumn("_left", F.lit(0)).unionByName(marks, allowMissingColumns=True) \
+        .withColumn("_file", F.pmod(F.xxhash64(*keys), files)).repartition(partition_by, "_file")
+    values = ["_left", "_newer", "_batch", *[c for c in columns if c not in keys]]
+    return latest_per_key(dealt, [partition_by, "_file", *keys], [], values).where("_left = 0").select(*columns, partition_by)
+
+
 def upsert_by_key(spark: SparkSession, batch: DataFrame, path: str, keys: Sequence[str],
                   columns: Sequence[str], partition_by: str,
                   abort_if: Callable[[], bool] | None = None,
@@ -430,14 +451,24 @@ def upsert_by_key(spark: SparkSession, batch: DataFrame, path: str, keys: Sequen
             held = read_parquet(spark, path, rows.schema).join(staged.select(*keys), keys, "left_semi")
             touched = sorted({*touched, *[r[0] for r in held.select(partition_by).distinct().collect()]},
                              key=lambda value: (value is None, value))
-            spark.createDataFrame([(value,) for value in touched], StructType([rows.schema[partition_by]])) \
-                .write.parquet(f"{pending}/{REPLACED}")
         stored = read_parquet(spark, path, rows.schema).where(in_partitions(partition_by, touched)) \
             .withColumn("_batch", F.lit(0))
-        both = stored.unionByName(staged).withColumn("_newer", F.col(newer_by) if newer_by else F.lit(0))
-        values = [c for c in (*columns, partition_by) if c not in keys]
-        merged = latest_per_key(both, keys, ["_newer", "_batch"], values).select(*columns, partition_by)
-        write_partitioned(clustered(merged, partition_by), pending, rows.columns, partition_by)
+        new = stored.isEmpty()
+        both = (staged if new else stored.unionByName(staged)) \
+            .withColumn("_newer", F.col(newer_by) if newer_by else F.lit(0))
+        if keys_move:
+            merged = _latest_across_partitions(both, keys, columns, partition_by)
+        else:
+            values = [c for c in (*columns, partition_by) if c not in keys]
+            merged = clustered(latest_per_key(both, keys, ["_newer", "_batch"], values).select(*columns, partition_by),
+                               partition_by)
+        if new:  # no stored row can be lost
+            _publish(merged, path, partition_by)
+            return written, touched
+        if keys_move:
+            spark.createDataFrame([(value,) for value in touched], StructType([rows.schema[partition_by]])) \
+                .write.parquet(f"{pending}/{REPLACED}")
+        write_partitioned(merged, pending, rows.columns, partition_by)
         _publish_merged(spark, pending, path, rows.schema, partition_by)
         _remove_own_folder(spark, pending)
         return written, touched

@@ -196,6 +196,27 @@ def test_archived_document_moves_with_its_date(spark, tmp_path, monkeypatch):
         assert archived(spark, path) == (want, 5)
 
 
+def test_new_archive_shuffles_whole_documents_once(spark, tmp_path, monkeypatch):
+    merged, publish = [], tables._publish
+
+    def seen(rows, path, partition_by):
+        merged.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        publish(rows, path, partition_by)
+
+    def beside(*args):
+        raise AssertionError("a new archive needs no copy beside it")
+
+    monkeypatch.setattr(tables, "_publish", seen)
+    monkeypatch.setattr(tables, "_publish_merged", beside)
+    monkeypatch.setattr(tables, "ROWS_PER_FILE", 2)
+    made_up = [doc(seq, "PushEvent", f"2015-01-{1 + seq % 3:02d}T00:00:00Z", "ann", "org/a", "refs/heads/m", 1, doc_id=str(seq % 8))
+               for seq in range(20)]
+    archive_documents(spark, docs_frame(spark, made_up), f"{tmp_path}/docs")
+    found, n = archived(spark, f"{tmp_path}/docs")
+    assert n == 8 and {k: v[:2] for k, v in found.items()} == {str(seq % 8): (seq, 1 + seq % 3) for seq in range(12, 20)}
+    assert len(merged) == 1 and merged[0].count("Repartition") == 1 and "Rebalance" not in merged[0]
+
+
 def test_repair_stopped_before_the_marts_is_finished(spark, data_root, tmp_path, monkeypatch):
     small, target = os.path.join(data_root, "sf0.001"), f"{tmp_path}/t"
     whole = rows(repair.late_event_repair(spark, small))
