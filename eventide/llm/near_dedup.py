@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from eventide.llm.components import connected_components
 from eventide.llm.shingles import constants, mix, shingle_sets
-from eventide.session import run_folder
+from eventide.session import run_folder, small_batches
 from eventide.sources import read_table
 
 #: A pair of similarity 0.75 misses every band with probability (1 - 0.75**5)**40, about 2 in 100,000.
@@ -143,7 +143,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataF
     """
     spark, folder = docs.sparkSession, run_folder(docs.sparkSession, "near-duplicates")
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    docs.mapInPandas(partial(_sketches, width=width), _SKETCH).write.parquet(f"{folder}/sketches")
+    with small_batches(spark):
+        docs.mapInPandas(partial(_sketches, width=width), _SKETCH).write.parquet(f"{folder}/sketches")
     sketches = spark.read.parquet(f"{folder}/sketches")
     usable = sketches.where("doc_id is not null and digest is not null")
     first = usable.groupBy("digest").agg(F.min("doc_id").alias("first_id"))
@@ -166,7 +167,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataF
 
     def confirm(pairs: DataFrame, name: str) -> DataFrame:
         pairs.write.parquet(f"{folder}/pairs-{name}")
-        _linked(spark.read.parquet(f"{folder}/pairs-{name}"), texts, width, percent).write.parquet(f"{folder}/links-{name}")
+        with small_batches(spark):
+            _linked(spark.read.parquet(f"{folder}/pairs-{name}"), texts, width, percent).write.parquet(f"{folder}/links-{name}")
         return spark.read.parquet(f"{folder}/links-{name}")
 
     def placed(links: DataFrame) -> DataFrame:

@@ -10,9 +10,14 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+#: Text is sent to Python in batches of about this size.
+BATCH_BYTES = 4 << 20
+
 
 def build_session(master: str = "local[*]", app_name: str = "eventide",
                   shuffle_partitions: int = 8) -> SparkSession:
@@ -60,3 +65,15 @@ def job_folder(spark: SparkSession, job: str, target: str | None = None) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new, empty folder for one run of ``job`` under the shared folder."""
     return f"{shared_folder(spark)}/eventide/{job}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Jobs run inside send rows to Python by ``BATCH_BYTES``: by number of rows alone, long texts fill a task's memory."""
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, str(BATCH_BYTES))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)

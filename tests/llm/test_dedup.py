@@ -167,3 +167,18 @@ def test_windows_of_sentences_equal_brute_force(spark):
     rows = remove_repeated_windows(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
     assert {r["doc_id"]: [u for _, u in units(r["text"]) if u.strip()] for r in rows} == want
     assert sum(map(bool, cut.values())) > 20
+
+
+def test_long_texts_reach_python_in_small_batches(spark, monkeypatch):
+    sketches, setting = near_dedup._sketches, "spark.sql.execution.arrow.maxBytesPerBatch"
+
+    def bounded(frames, width):
+        for frame in frames:
+            assert frame["text"].str.len().sum() < 6 << 20
+            yield from sketches(iter([frame]), width)
+
+    monkeypatch.setattr(near_dedup, "_sketches", bounded)
+    before = spark.conf.get(setting)
+    docs = spark.range(0, 12, 1, 1).selectExpr("id as doc_id", "repeat(concat('word', id, ' '), 200000) as text")
+    assert near_dedup.near_duplicates(docs).where("kept").count() == 12
+    assert spark.conf.get(setting) == before
